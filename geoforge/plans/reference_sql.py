@@ -46,7 +46,7 @@ def _keys(prefix: str = "") -> str:
 
 _FIELDS = ["username", "address", "address2", "city", "state", "zip", "country"]
 _UNQUOTE = "(?s)^\"((?:[^\"]|\"\")*)\"(.*)$"
-_SPLIT = "list_transform(regexp_extract_all(',' || {l}, ',(\"(?:[^\"]|\"\")*\"[^,]*|[^,]*)', 1), x -> " \
+_SPLIT = "list_transform(regexp_extract_all(',' || {l}, ',(\"(?:[^\"]|\"\")*\"[^,]*|[^,]*)', 1), lambda x: " \
     f"CASE WHEN regexp_matches(x, '{_UNQUOTE}') THEN replace(regexp_extract(x, '{_UNQUOTE}', 1), '\"\"', '\"') " \
     f"|| regexp_extract(x, '{_UNQUOTE}', 2) ELSE x END)"
 
@@ -105,3 +105,314 @@ _PREFIX = f"WITH {PARSED_CTE},{GAZETTEER_CTE},{MATCHED_CTE}\n"
 
 GEOCODED_LINES = _PREFIX + f"""
 SELECT line_id, source, line_no, {", ".join(_FIELDS)}, lat, lng, status FROM geocoded"""
+
+_PARSED_ONLY = f"WITH {PARSED_CTE}\n"
+
+SCANNED_LINES = _PARSED_ONLY + f"""
+SELECT line_id, source, line_no, n_fields, {", ".join(_FIELDS)} FROM parsed"""
+
+NON_BLANK_LINES = _PARSED_ONLY + """
+SELECT line_id, source, line_no, exported_at, received_at, line FROM parsed"""
+
+PROJECTED_FIELDS = _PARSED_ONLY + f"""
+SELECT line_id, {", ".join(_FIELDS)}, n_fields >= 7 AS well_formed FROM parsed"""
+
+LOCATION_STRINGS = _PARSED_ONLY + """
+SELECT line_id, address || ', ' || city || ' ' || state || ' ' || zip || ' ' || country AS location
+FROM parsed WHERE n_fields >= 7"""
+
+ADDRESS_KEYS = _PARSED_ONLY + f"""
+SELECT line_id, k_address, k_city, k_state, k_zip, k_country FROM keyed WHERE n_fields >= 7"""
+
+LOOKUP_MATCHES = _PREFIX + """
+SELECT line_id, matched_by, lat, lng FROM geocoded WHERE n_fields >= 7"""
+
+NINE_FIELD_RECORDS = _PREFIX + f"""
+SELECT line_id, {", ".join(_FIELDS)}, lat, lng FROM geocoded WHERE status = 'ok'"""
+
+REJECTED_LINES = _PREFIX + """
+SELECT line_id, source, line_no, line, status,
+       CASE WHEN status = 'malformed' THEN 'fewer than 7 fields' ELSE 'no gazetteer match' END AS error
+FROM geocoded WHERE status <> 'ok'"""
+
+LINES_BEFORE_FIRST_FAILURE = _PREFIX + """
+, firsts AS (
+  SELECT source, min(line_no * 0) AS _z, arg_min(line_no, (line_no, line_id)) AS f_no,
+         arg_min(line_id, (line_no, line_id)) AS f_id
+  FROM geocoded WHERE status <> 'ok' GROUP BY source
+)
+SELECT g.line_id, g.source, g.line_no, g.username, g.lat, g.lng
+FROM geocoded g LEFT JOIN firsts f USING (source)
+WHERE f.f_no IS NULL OR g.line_no < f.f_no OR (g.line_no = f.f_no AND g.line_id < f.f_id)"""
+
+SOURCE_MATCH_RATES = _PREFIX + """
+SELECT source, count(*) AS lines, count(*) FILTER (WHERE status = 'ok') AS ok,
+       count(*) FILTER (WHERE status = 'not_found') AS not_found,
+       count(*) FILTER (WHERE status = 'malformed') AS malformed,
+       (count(*) FILTER (WHERE status = 'ok'))::DOUBLE / count(*) AS ok_rate
+FROM geocoded GROUP BY source"""
+
+STATE_COVERAGE = _PREFIX + """
+SELECT k_state, count(*) AS lines, count(*) FILTER (WHERE status = 'ok') AS ok,
+       count(*) FILTER (WHERE matched_by = 'zip') AS by_zip, count(*) FILTER (WHERE matched_by = 'city') AS by_city,
+       (count(*) FILTER (WHERE status = 'ok'))::DOUBLE / count(*) AS ok_rate
+FROM geocoded WHERE n_fields >= 7 GROUP BY k_state"""
+
+TOP_UNRESOLVED = _PREFIX + """
+, c AS (SELECT k_address, k_zip, k_city, k_state, count(*) AS lines FROM geocoded WHERE status = 'not_found'
+        GROUP BY ALL)
+SELECT * FROM (
+  SELECT CAST(row_number() OVER (ORDER BY lines DESC, k_address::BLOB, k_zip::BLOB, k_city::BLOB, k_state::BLOB) AS INTEGER) AS rank,
+         k_address, k_zip, k_city, k_state, lines FROM c) WHERE rank <= 100"""
+
+DENSITY_CELLS = _PREFIX + """
+SELECT floor(lat * 100) / 100 AS cell_lat, floor(lng * 100) / 100 AS cell_lng, count(*) AS lines,
+       count(DISTINCT username) AS users
+FROM geocoded WHERE status = 'ok' GROUP BY ALL"""
+
+DAILY_UPLOADS = _PREFIX + """
+, nb AS (SELECT CAST(received_at AT TIME ZONE 'UTC' AS DATE) AS day,
+           count(*) FILTER (WHERE status = 'malformed') AS malformed, count(*) FILTER (WHERE status = 'ok') AS ok
+         FROM geocoded GROUP BY 1),
+allrows AS (SELECT CAST(received_at AT TIME ZONE 'UTC' AS DATE) AS day, count(DISTINCT source) AS files, count(*) AS lines,
+                   count(*) FILTER (WHERE regexp_full_match(regexp_replace(line, '\\r$', ''), '[\\s\\v]*')) AS blank
+            FROM address_lines GROUP BY 1)
+SELECT a.day, a.files, a.lines, a.blank, coalesce(nb.malformed, 0) AS malformed, coalesce(nb.ok, 0) AS ok
+FROM allrows a LEFT JOIN nb USING (day)"""
+
+LOCATION_COUNTS = LOCATION_STRINGS.replace(
+    "SELECT line_id, address || ', ' || city || ' ' || state || ' ' || zip || ' ' || country AS location",
+    "SELECT address || ', ' || city || ' ' || state || ' ' || zip || ' ' || country AS location, "
+    "count(*) AS lines, min(line_id) AS first_line_id",
+) + " GROUP BY 1"
+
+_ANSWERS_CTE = """
+calls AS (SELECT DISTINCT ON (call_id) * FROM provider_log ORDER BY call_id),
+ok_best AS (SELECT location, arg_max({'place': place, 'lat': lat, 'lng': lng}, (requested_at, call_id)) AS a
+            FROM calls WHERE status = 'OK' GROUP BY location),
+ok_ans AS (SELECT location, a.place AS place, a.lat AS lat, a.lng AS lng FROM ok_best),
+last_ans AS (SELECT location, arg_max(status, (requested_at, call_id)) AS last_status FROM calls GROUP BY location)"""
+
+CACHED_ANSWERS = _PARSED_ONLY + "," + _ANSWERS_CTE + """,
+loc AS (SELECT line_id, address || ', ' || city || ' ' || state || ' ' || zip || ' ' || country AS location
+        FROM parsed WHERE n_fields >= 7)
+SELECT l.line_id, l.location,
+  CASE WHEN o.location IS NOT NULL THEN 'cached' WHEN a.location IS NOT NULL THEN 'failed_before' ELSE 'uncached' END AS status,
+  CASE WHEN o.location IS NOT NULL THEN 'OK' ELSE a.last_status END AS provider_status,
+  o.place, o.lat, o.lng
+FROM loc l LEFT JOIN ok_ans o USING (location) LEFT JOIN last_ans a USING (location)"""
+
+UNCACHED_LOCATIONS = _PARSED_ONLY + "," + _ANSWERS_CTE + """,
+loc AS (SELECT address || ', ' || city || ' ' || state || ' ' || zip || ' ' || country AS location, count(*) AS lines
+        FROM parsed WHERE n_fields >= 7 GROUP BY 1)
+SELECT l.location, l.lines, a.location IS NOT NULL AS tried, a.last_status
+FROM loc l LEFT JOIN last_ans a USING (location)
+WHERE l.location NOT IN (SELECT location FROM ok_ans)"""
+
+PROVIDER_DAILY_STATUS = """
+WITH calls AS (SELECT DISTINCT ON (call_id) * FROM provider_log ORDER BY call_id),
+per AS (SELECT CAST(requested_at AT TIME ZONE 'UTC' AS DATE) AS day, status, count(*) AS calls,
+               avg(latency_ms)::DOUBLE AS mean_latency_ms FROM calls GROUP BY 1, 2)
+SELECT day, status, calls, calls / sum(calls) OVER (PARTITION BY day) AS share, mean_latency_ms FROM per"""
+
+BUSY_SECONDS = """
+WITH calls AS (SELECT DISTINCT ON (call_id) * FROM provider_log ORDER BY call_id)
+SELECT date_trunc('second', requested_at) AS second, count(*) AS calls FROM calls GROUP BY 1 HAVING count(*) > 20"""
+
+LATE_LINES = """
+SELECT CAST(exported_at AT TIME ZONE 'UTC' AS DATE) AS day, count(*) AS lines,
+       count(*) FILTER (WHERE epoch_us(received_at) - epoch_us(exported_at) > 86400000000::BIGINT) AS late,
+       max((epoch_us(received_at) - epoch_us(exported_at)) / 3600000000.0) AS max_delay_hours
+FROM address_lines GROUP BY 1"""
+
+REPEATED_UPLOADS = """
+WITH g AS (SELECT source, line_no, line, count(*) AS n FROM address_lines GROUP BY ALL)
+SELECT s.source, max(g.n) AS copies, count(*) FILTER (WHERE g.n > 1) AS repeated_lines,
+       min(a.received_at) AS first_received, max(a.received_at) AS last_received
+FROM g JOIN (SELECT source, min(received_at) AS received_at FROM address_lines GROUP BY 1
+             UNION ALL SELECT source, max(received_at) FROM address_lines GROUP BY 1) a USING (source)
+JOIN (SELECT DISTINCT source FROM address_lines) s USING (source)
+GROUP BY s.source HAVING count(*) FILTER (WHERE g.n > 1) > 0"""
+
+_CHANGES_CTE = """
+ch AS (
+  SELECT * REPLACE (lower(trim(op)) AS op) FROM (SELECT DISTINCT ON (change_id) * FROM address_changes ORDER BY change_id)
+  WHERE lower(trim(op)) IN ('upsert', 'delete') AND member_id IN (SELECT member_id FROM members)
+)"""
+
+CURRENT_ADDRESSES = "WITH " + _CHANGES_CTE + """,
+w AS (SELECT *, row_number() OVER (PARTITION BY member_id ORDER BY changed_at DESC, change_id DESC) AS _r FROM ch)
+SELECT member_id, address, address2, city, state, zip, country, change_id, changed_at FROM w
+WHERE _r = 1 AND op = 'upsert'"""
+
+ADDRESS_HISTORY = "WITH " + _CHANGES_CTE + """,
+h AS (SELECT *, lead(changed_at) OVER (PARTITION BY member_id ORDER BY changed_at, change_id) AS valid_to FROM ch)
+SELECT member_id, change_id, address, address2, city, state, zip, country, changed_at AS valid_from, valid_to,
+       valid_to IS NULL AS is_current FROM h WHERE op = 'upsert'"""
+
+USERNAME_COLLISIONS = """
+SELECT username, count(*) AS accounts, list_sort(list(member_id)) AS member_ids FROM members
+GROUP BY username HAVING count(*) >= 2"""
+
+EMAIL_CHECKS = """
+WITH r AS (SELECT member_id, CASE
+    WHEN email IS NULL OR regexp_replace(email, '^[\\s\\v]+|[\\s\\v]+$', '', 'g') = '' THEN 'missing'
+    WHEN NOT contains(email, '@') THEN 'no_at'
+    WHEN email <> regexp_replace(email, '^[\\s\\v]+|[\\s\\v]+$', '', 'g') THEN 'padded'
+    WHEN lower(regexp_extract(email, '^(.*)@', 1)) <> lower(username) THEN 'not_username' END AS reason
+  FROM members)
+SELECT member_id, reason IS NULL AS valid, reason FROM r"""
+
+SHARED_EMAILS = """
+WITH m AS (SELECT member_id, created_at, lower(regexp_replace(email, '^[\\s\\v]+|[\\s\\v]+$', '', 'g')) AS email FROM members)
+SELECT email, count(DISTINCT member_id) AS accounts, list_sort(list(DISTINCT member_id)) AS member_ids,
+       min(created_at) AS first_created
+FROM m WHERE email IS NOT NULL AND contains(email, '@') GROUP BY email HAVING count(DISTINCT member_id) >= 2"""
+
+LATEST_USER_LINES = _PARSED_ONLY + """
+, w AS (SELECT *, row_number() OVER (PARTITION BY username ORDER BY exported_at DESC, received_at DESC, line_id DESC) AS _r
+        FROM parsed WHERE n_fields >= 7)
+SELECT username, line_id, address, address2, city, state, zip, country FROM w WHERE _r = 1"""
+
+LINE_MEMBER_CANDIDATES = _PARSED_ONLY + """
+, m AS (SELECT username, count(*) AS c, min(member_id) AS one FROM members GROUP BY username)
+SELECT p.line_id, coalesce(m.c, 0) AS candidates, CASE WHEN m.c = 1 THEN m.one END AS member_id
+FROM parsed p LEFT JOIN m USING (username) WHERE p.n_fields >= 7"""
+
+DEDUPED_GAZETTEER = "WITH " + GAZETTEER_CTE + """
+SELECT k_address, k_city, k_state, k_zip, k_country, arg_min(lat, (lat, lng)) AS lat, arg_min(lng, (lat, lng)) AS lng,
+       count(DISTINCT gaz_id) AS n_rows, count(DISTINCT (lat, lng)) AS n_points
+FROM _gaz GROUP BY ALL"""
+
+GAZETTEER_CHECKS = f"""
+WITH g AS (SELECT DISTINCT ON (gaz_id) * FROM gazetteer ORDER BY gaz_id),
+k AS (SELECT gaz_id, lat, lng, {_keys()} FROM g),
+r AS (SELECT gaz_id, CASE
+   WHEN lat IS NULL OR lng IS NULL THEN 'no_coordinates'
+   WHEN lat = 0 AND lng = 0 THEN 'zero'
+   WHEN lat NOT BETWEEN -90 AND 90 OR lng NOT BETWEEN -180 AND 180 THEN 'out_of_range'
+   WHEN k_address = '' THEN 'no_address'
+   WHEN k_zip = '' AND (k_city = '' OR k_state = '') THEN 'no_place' END AS reason FROM k)
+SELECT gaz_id, reason IS NULL AS valid, reason FROM r"""
+
+MISSING_ZIP_FILLS = f"WITH {PARSED_CTE},{GAZETTEER_CTE}" + """
+, tz AS (SELECT k_city, k_state, k_zip, count(DISTINCT gaz_id) AS n FROM _gaz
+         WHERE k_zip <> '' AND k_city <> '' AND k_state <> '' GROUP BY ALL),
+best AS (SELECT k_city, k_state, k_zip AS zip_filled FROM (
+          SELECT *, row_number() OVER (PARTITION BY k_city, k_state ORDER BY n DESC, k_zip) AS _r FROM tz) WHERE _r = 1)
+SELECT k.line_id, k.k_city, k.k_state, b.zip_filled
+FROM keyed k LEFT JOIN best b USING (k_city, k_state) WHERE k.n_fields >= 7 AND k.k_zip = ''"""
+
+LINE_CHECKS = f"""
+WITH _raw AS (SELECT *, regexp_replace(line, '\\r$', '') AS _l FROM address_lines),
+_s AS (SELECT *, {_SPLIT.format(l='_l')} AS _f, regexp_full_match(_l, '[\\s\\v]*') AS _blank FROM _raw),
+p AS (SELECT *, len(_f) AS n, {", ".join(f"coalesce(_f[{i + 1}], '') AS {c}" for i, c in enumerate(_FIELDS))} FROM _s),
+k AS (SELECT *, {_keys()} FROM p),
+r AS (SELECT line_id, source, line_no, CASE WHEN _blank THEN 'blank' WHEN n < 7 THEN 'short'
+        WHEN k_address = '' THEN 'no_address' WHEN NOT regexp_full_match(k_zip, '[0-9]{{5}}') THEN 'bad_zip'
+        WHEN k_state = '' THEN 'no_state' END AS reason FROM k)
+SELECT line_id, source, line_no, reason IS NULL AS valid, reason FROM r"""
+
+_STRIP = "regexp_replace({x}, '^[\\s\\v]+|[\\s\\v]+$', '', 'g')"
+
+NAME_POOL_LINES = f"SELECT pos, {_STRIP.format(x='name')} AS name FROM name_pool"
+
+ADDRESS_POOL_FIELDS = f"""
+WITH s AS (SELECT pos, {_SPLIT.format(l=_STRIP.format(x='line'))} AS _f FROM address_pool)
+SELECT pos, {", ".join(f"coalesce(_f[{i + 1}], '') AS {c}" for i, c in enumerate(_FIELDS[1:]))} FROM s"""
+
+STRIPPED_POOL_LINES = f"""
+SELECT 'name' AS pool, pos, {_STRIP.format(x='name')} AS text FROM name_pool
+UNION ALL SELECT 'address', pos, {_STRIP.format(x='line')} FROM address_pool"""
+
+
+def _draw(tag: str, size: str) -> str:
+    h = f"CAST(('0x' || substr(md5('42:{tag}:' || CAST(r.row_id AS VARCHAR)), 1, 15)) AS BIGINT)"
+    return f"({h} % ({size} - 1) + 1)"
+
+
+# Draws for N = number of members, seed 42, as the batch jobs use.
+_DRAWS_CTE = f"""
+sizes AS (SELECT (SELECT count(*) FROM name_pool) AS ns, (SELECT count(*) FROM address_pool) AS as_),
+r AS (SELECT range AS row_id FROM range((SELECT count(*) FROM members))),
+d AS (SELECT r.row_id, {_draw('first', 'ns')} AS first_pos, {_draw('last', 'ns')} AS last_pos,
+             {_draw('address', 'as_')} AS addr_pos FROM r, sizes),
+np AS ({NAME_POOL_LINES}),
+ap AS ({ADDRESS_POOL_FIELDS.strip()}),
+gen AS (SELECT d.*, f.name AS first_name, l.name AS last_name, left(f.name, 1) || l.name AS username,
+               ap.* EXCLUDE (pos)
+        FROM d JOIN np f ON f.pos = d.first_pos JOIN np l ON l.pos = d.last_pos JOIN ap ON ap.pos = d.addr_pos)"""
+
+NAME_PAIR_DRAWS = f"WITH {_DRAWS_CTE}\nSELECT row_id, first_pos, last_pos, first_name, last_name FROM gen"
+
+ADDRESS_DRAWS = f"WITH {_DRAWS_CTE}\nSELECT row_id, addr_pos, {', '.join(_FIELDS[1:])} FROM gen"
+
+GENERATED_MEMBERS = f"""WITH {_DRAWS_CTE}
+SELECT row_id, username, first_name, last_name, 'changeme' AS password, true AS active, username || '@test.com' AS email,
+       {', '.join(_FIELDS[1:])} FROM gen"""
+
+GENERATED_AND_GEOCODED = f"WITH {_DRAWS_CTE},{GAZETTEER_CTE}" + f"""
+, k AS (SELECT *, {_keys()} FROM gen)
+SELECT k.row_id, k.username, {', '.join('k.' + c for c in _FIELDS[1:])},
+  CASE WHEN z.lat IS NOT NULL OR c.lat IS NOT NULL THEN 'ok' ELSE 'not_found' END AS status,
+  coalesce(z.lat, c.lat) AS lat, CASE WHEN z.lat IS NOT NULL THEN z.lng ELSE c.lng END AS lng
+FROM k
+LEFT JOIN zp z ON k.k_address <> '' AND z.k_address = k.k_address AND z.k_zip = k.k_zip AND z.k_country = k.k_country
+LEFT JOIN cp c ON k.k_address <> '' AND c.k_address = k.k_address AND c.k_city = k.k_city
+              AND c.k_state = k.k_state AND c.k_country = k.k_country"""
+
+MEMBER_CURRENT_GEOCODES = f"WITH {_CHANGES_CTE},{GAZETTEER_CTE}" + f"""
+, w AS (SELECT *, row_number() OVER (PARTITION BY member_id ORDER BY changed_at DESC, change_id DESC) AS _r FROM ch),
+cur AS (SELECT * FROM w WHERE _r = 1 AND op = 'upsert'),
+k AS (SELECT member_id, {_keys()} FROM cur)
+SELECT k.member_id, CASE WHEN z.lat IS NOT NULL OR c.lat IS NOT NULL THEN 'ok' ELSE 'not_found' END AS status,
+  coalesce(z.lat, c.lat) AS lat, CASE WHEN z.lat IS NOT NULL THEN z.lng ELSE c.lng END AS lng
+FROM k
+LEFT JOIN zp z ON k.k_address <> '' AND z.k_address = k.k_address AND z.k_zip = k.k_zip AND z.k_country = k.k_country
+LEFT JOIN cp c ON k.k_address <> '' AND c.k_address = k.k_address AND c.k_city = k.k_city
+              AND c.k_state = k.k_state AND c.k_country = k.k_country"""
+
+# Query name -> reference SQL, for the jobs whose result SQL can state exactly.
+BY_QUERY = {
+    "geocode_table": GEOCODED_LINES,
+    "scan_address_csv": SCANNED_LINES,
+    "filter_blank_rows": NON_BLANK_LINES,
+    "project_address_fields": PROJECTED_FIELDS,
+    "location_string": LOCATION_STRINGS,
+    "normalize_address_keys": ADDRESS_KEYS,
+    "geocode_lookup": LOOKUP_MATCHES,
+    "append_coordinates": NINE_FIELD_RECORDS,
+    "geocode_rejects": REJECTED_LINES,
+    "stop_at_first_failure": LINES_BEFORE_FIRST_FAILURE,
+    "match_rate_by_source": SOURCE_MATCH_RATES,
+    "coverage_by_state": STATE_COVERAGE,
+    "top_unresolved_addresses": TOP_UNRESOLVED,
+    "density_grid": DENSITY_CELLS,
+    "daily_upload_summary": DAILY_UPLOADS,
+    "distinct_locations": LOCATION_COUNTS,
+    "geocode_from_provider_log": CACHED_ANSWERS,
+    "provider_cache_gap": UNCACHED_LOCATIONS,
+    "provider_status_daily": PROVIDER_DAILY_STATUS,
+    "provider_rate_audit": BUSY_SECONDS,
+    "late_lines_report": LATE_LINES,
+    "duplicate_uploads": REPEATED_UPLOADS,
+    "apply_address_changes": CURRENT_ADDRESSES,
+    "address_history_scd2": ADDRESS_HISTORY,
+    "username_collisions": USERNAME_COLLISIONS,
+    "member_email_check": EMAIL_CHECKS,
+    "duplicate_member_accounts": SHARED_EMAILS,
+    "latest_line_per_user": LATEST_USER_LINES,
+    "match_lines_to_members": LINE_MEMBER_CANDIDATES,
+    "dedupe_gazetteer": DEDUPED_GAZETTEER,
+    "validate_gazetteer": GAZETTEER_CHECKS,
+    "fill_missing_zip": MISSING_ZIP_FILLS,
+    "validate_address_lines": LINE_CHECKS,
+    "scan_name_pool": NAME_POOL_LINES,
+    "scan_address_pool": ADDRESS_POOL_FIELDS,
+    "strip_pool_lines": STRIPPED_POOL_LINES,
+    "sample_name_pairs": NAME_PAIR_DRAWS,
+    "sample_addresses": ADDRESS_DRAWS,
+    "generate_members": GENERATED_MEMBERS,
+    "generate_and_geocode": GENERATED_AND_GEOCODED,
+    "geocode_member_addresses": MEMBER_CURRENT_GEOCODES,
+}
