@@ -7,6 +7,13 @@ from pyspark.sql import SparkSession
 from geoforge.session import RECOMMENDED_CONF
 
 
+_HERE = os.path.dirname(os.path.abspath(__file__))
+# Python workers import the library and test helpers by module name.
+os.environ["PYTHONPATH"] = os.pathsep.join(
+    [os.path.dirname(_HERE), _HERE] + ([os.environ["PYTHONPATH"]] if os.environ.get("PYTHONPATH") else [])
+)
+
+
 @pytest.fixture(scope="session")
 def spark():
     builder = SparkSession.builder.master("local[*]").config("spark.sql.shuffle.partitions", "8")
