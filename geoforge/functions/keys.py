@@ -9,6 +9,8 @@ United States become USA.
 
 from __future__ import annotations
 
+import string
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -39,9 +41,20 @@ def _suffix_map() -> Column:
     return F.create_map(*[F.lit(x) for kv in STREET_SUFFIXES.items() for x in kv])
 
 
+def upper_text(c: Column) -> Column:
+    """Upper-case; pure ASCII text (nearly all addresses) takes a fast letter mapping.
+
+    For ASCII text, mapping a-z to A-Z is exactly what ``upper`` does, and it
+    avoids the much slower full Unicode case mapping.
+    """
+    return F.when(c.rlike(r"\A[\x00-\x7f]*\z"), F.translate(c, string.ascii_lowercase, string.ascii_uppercase)).otherwise(
+        F.upper(c)
+    )
+
+
 def norm_text(c: Column) -> Column:
     """Upper-case, collapse white space, trim; null becomes ''."""
-    return collapse_ws(F.upper(F.coalesce(c, F.lit(""))))
+    return collapse_ws(upper_text(F.coalesce(c, F.lit(""))))
 
 
 def key_address(c: Column) -> Column:
@@ -62,13 +75,27 @@ def key_country(c: Column) -> Column:
 
 
 def with_keys(df: DataFrame, address="address", city="city", state="state", zip_="zip", country="country") -> DataFrame:
-    """Add the five key columns k_address, k_city, k_state, k_zip, k_country."""
-    return df.withColumns(
+    """Add the five key columns k_address, k_city, k_state, k_zip, k_country.
+
+    Each field is normalised once in its own projection; the suffix, ZIP and
+    country rules then work on the normalised text.
+    """
+    normed = df.withColumns(
         {
-            "k_address": key_address(F.col(address)),
+            "_na": norm_text(F.col(address)),
             "k_city": norm_text(F.col(city)),
             "k_state": norm_text(F.col(state)),
-            "k_zip": key_zip(F.col(zip_)),
-            "k_country": key_country(F.col(country)),
+            "_nz": F.substring_index(norm_text(F.col(zip_)), "-", 1),
+            "_nc": norm_text(F.col(country)),
         }
     )
+    a, z, c = F.col("_na"), F.col("_nz"), F.col("_nc")
+    last = F.substring_index(a, " ", -1)
+    prefix = F.substring(a, F.lit(1), F.length(a) - F.length(last))
+    return normed.withColumns(
+        {
+            "k_address": F.concat(prefix, F.coalesce(F.try_element_at(_suffix_map(), last), last)),
+            "k_zip": F.when(z.rlike(r"\A[0-9]{1,4}\z"), F.lpad(z, 5, "0")).otherwise(z),
+            "k_country": F.when(c.isin(*USA_SPELLINGS), F.lit("USA")).otherwise(c),
+        }
+    ).drop("_na", "_nz", "_nc")

@@ -37,7 +37,7 @@ def strip_ws(c: Column) -> Column:
 
 def collapse_ws(c: Column) -> Column:
     """Turn every run of white space into one space and trim both ends."""
-    return strip_ws(F.regexp_replace(c, rf"{WS}+", " "))
+    return F.trim(F.regexp_replace(c, rf"{WS}+", " "))
 
 
 def csv_fields(line: Column) -> Column:
@@ -48,6 +48,7 @@ def csv_fields(line: Column) -> Column:
     other character, white space included, is kept.  The field count is the
     array size, so ``a,b,,,`` has five fields and an empty line has one.
     """
+    plain = F.split(line, ",", -1)
     raw = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD_AFTER_COMMA), 1)
 
     def unquote(x: Column) -> Column:
@@ -59,7 +60,8 @@ def csv_fields(line: Column) -> Column:
             ),
         ).otherwise(x)
 
-    return F.transform(raw, unquote)
+    # Lines without a quote (nearly all) split on commas directly.
+    return F.when(line.contains('"'), F.transform(raw, unquote)).otherwise(plain)
 
 
 def field(fields: Column, i: int) -> Column:

@@ -24,6 +24,10 @@ def usable_gazetteer(gaz: DataFrame) -> DataFrame:
     return gazetteer_keys(gaz.filter(usable_coordinates(F.col("lat"), F.col("lng"))))
 
 
+def _usable_keyed(gaz: DataFrame) -> DataFrame:
+    return gaz if "k_address" in gaz.columns else usable_gazetteer(gaz)
+
+
 def dedupe_gazetteer(gaz: DataFrame) -> DataFrame:
     """One row per key: smallest (lat, lng), distinct entries and distinct points."""
     g = usable_gazetteer(gaz)
@@ -76,15 +80,32 @@ def gazetteer_conflicts(gaz: DataFrame, threshold_m: float = 50.0) -> DataFrame:
     )
 
 
+def lookup_points(gaz: DataFrame) -> DataFrame:
+    """Both lookup sides from one keyed scan: (rule, k_address, k2, k3, k_country) -> smallest point.
+
+    rule 'zip' keys on (address, ZIP, country) with k3 = ''; rule 'city' on
+    (address, city, state, country).  Rows with an empty key part are left out.
+    """
+    g = _usable_keyed(gaz).filter("k_address != '' AND k_country != ''")
+    sides = F.explode(F.array(
+        F.when(F.col("k_zip") != "", F.struct(F.lit("zip").alias("rule"), F.col("k_zip").alias("k2"), F.lit("").alias("k3"))),
+        F.when((F.col("k_city") != "") & (F.col("k_state") != ""),
+               F.struct(F.lit("city").alias("rule"), F.col("k_city").alias("k2"), F.col("k_state").alias("k3"))),
+    ))
+    keyed = g.select("k_address", "k_country", "lat", "lng", sides.alias("_s")).filter(F.col("_s").isNotNull())
+    return keyed.groupBy("_s.rule", "k_address", "_s.k2", "_s.k3", "k_country").agg(
+        F.min(F.struct("lat", "lng")).alias("_pt")
+    )
+
+
 def zip_points(gaz: DataFrame) -> DataFrame:
     """Lookup side for the ZIP rule: (k_address, k_zip, k_country) -> smallest point."""
-    g = usable_gazetteer(gaz).filter("k_address != '' AND k_zip != '' AND k_country != ''")
-    return g.groupBy("k_address", "k_zip", "k_country").agg(F.min(F.struct("lat", "lng")).alias("_zp"))
+    p = lookup_points(gaz).filter(F.col("rule") == "zip")
+    return p.select("k_address", F.col("k2").alias("k_zip"), "k_country", F.col("_pt").alias("_zp"))
 
 
 def city_points(gaz: DataFrame) -> DataFrame:
     """Lookup side for the town rule: (k_address, k_city, k_state, k_country) -> smallest point."""
-    g = usable_gazetteer(gaz).filter("k_address != '' AND k_city != '' AND k_state != '' AND k_country != ''")
-    return g.groupBy("k_address", "k_city", "k_state", "k_country").agg(
-        F.min(F.struct("lat", "lng")).alias("_cp")
-    )
+    p = lookup_points(gaz).filter(F.col("rule") == "city")
+    return p.select("k_address", F.col("k2").alias("k_city"), F.col("k3").alias("k_state"), "k_country",
+                    F.col("_pt").alias("_cp"))
