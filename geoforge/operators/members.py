@@ -16,6 +16,7 @@ from pyspark.sql.window import Window
 from geoforge.functions.geo import haversine_m
 from geoforge.functions.text import strip_ws
 from geoforge.operators.lookup import geocode_records
+from geoforge.operators.ordering import next_in_order
 from geoforge.operators.uploads import well_formed_lines
 from geoforge.sources.tables import POOL_ADDRESS_FIELDS
 
@@ -60,13 +61,13 @@ def apply_address_changes(changes: DataFrame, members: DataFrame) -> DataFrame:
 def address_history_scd2(changes: DataFrame, members: DataFrame) -> DataFrame:
     """Each upsert with its validity interval [changed_at, next change's changed_at).
 
-    The next change is found with ``lead`` over the member's changes ordered
-    by (changed_at, change_id); the window partitions by member, whose
-    changes are one person's address history.
+    The next change of the member in (changed_at, change_id) order comes
+    from ``next_in_order``, which stays balanced when one member has a large
+    share of all changes.
     """
     c = clean_changes(changes, members)
-    w = Window.partitionBy("member_id").orderBy("changed_at", "change_id")
-    h = c.withColumn("valid_to", F.lead("changed_at").over(w))
+    h = next_in_order(c, ["member_id"], ["changed_at", "change_id"], ["changed_at"])
+    h = h.withColumnRenamed("next_changed_at", "valid_to")
     return h.filter(F.col("op") == "upsert").select(
         "member_id", "change_id", *CHANGE_FIELDS, F.col("changed_at").alias("valid_from"), "valid_to",
         F.col("valid_to").isNull().alias("is_current"),
@@ -82,16 +83,12 @@ def geocode_member_addresses(changes: DataFrame, members: DataFrame, gaz: DataFr
 def member_move_distances(changes: DataFrame, members: DataFrame, gaz: DataFrame) -> DataFrame:
     """Great-circle distance between consecutive geocoded upserts of each member."""
     h = address_history_scd2(changes, members)
-    g = geocode_records(h, gaz, "change_id")
-    w = Window.partitionBy("member_id").orderBy("valid_from", "change_id")
-    g = g.select(
-        "member_id", "change_id", "status", "lat", "lng",
-        F.lag("change_id").over(w).alias("from_change_id"),
-        F.lag("status").over(w).alias("_ps"), F.lag("lat").over(w).alias("_plat"), F.lag("lng").over(w).alias("_plng"),
-    )
-    return g.filter((F.col("status") == "ok") & (F.col("_ps") == "ok")).select(
-        "member_id", "from_change_id", F.col("change_id").alias("to_change_id"),
-        haversine_m(F.col("_plat"), F.col("_plng"), F.col("lat"), F.col("lng")).alias("distance_m"),
+    g = geocode_records(h, gaz, "change_id").select("member_id", "change_id", "valid_from", "status", "lat", "lng")
+    prev = next_in_order(g, ["member_id"], ["valid_from", "change_id"], ["change_id", "status", "lat", "lng"],
+                         prefix="prev_", descending=True)
+    return prev.filter((F.col("status") == "ok") & (F.col("prev_status") == "ok")).select(
+        "member_id", F.col("prev_change_id").alias("from_change_id"), F.col("change_id").alias("to_change_id"),
+        haversine_m(F.col("prev_lat"), F.col("prev_lng"), F.col("lat"), F.col("lng")).alias("distance_m"),
     )
 
 

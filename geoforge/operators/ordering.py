@@ -39,3 +39,33 @@ def ordered_row_numbers(df: DataFrame, group: list[str], order: list[str], name:
     return j.withColumn(name, (F.col("_off") + F.col("_mid") - F.col("_first") + 1).cast("bigint")).drop(
         "_pid", "_mid", "_off", "_first"
     )
+
+
+def next_in_order(df: DataFrame, group: list[str], order: list[str], values: list[str], prefix: str = "next_",
+                  descending: bool = False, partitions: int | None = None) -> DataFrame:
+    """Add ``<prefix><value>``: the values of the next row of the same group in ``order``.
+
+    Equivalent to ``lead(value) over (partition by group order by order)``
+    (or ``lag`` with ``descending=True``), without sending a whole group to
+    one task: rows are range-partitioned on (group, order), each task's piece
+    of a group takes its neighbours with a window over (task, group), and the
+    last row of every piece is completed from the first row of the next piece
+    of the same group.  ``group + order`` must identify a row uniquely.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sort = [F.col(c).desc() if descending else F.col(c).asc() for c in order]
+    placed = df.repartitionByRange(n, *[F.col(g) for g in group], *sort).withColumn(
+        "_pid", F.spark_partition_id()
+    ).checkpoint()
+    w = Window.partitionBy("_pid", *group).orderBy(*sort)
+    within = placed.select(
+        "*", *[F.lead(v).over(w).alias(prefix + v) for v in values], F.lead(F.lit(1)).over(w).isNull().alias("_last")
+    )
+    pick = F.max_by if descending else F.min_by
+    firsts = placed.groupBy("_pid", *group).agg(pick(F.struct(*values), F.struct(*order)).alias("_f"))
+    pieces = firsts.select("_pid", *group, F.lead("_f").over(Window.partitionBy(*group).orderBy("_pid")).alias("_nf"))
+    tail = within.filter("_last").drop(*[prefix + v for v in values]).join(pieces, ["_pid", *group], "left")
+    tail = tail.select("*", *[F.col("_nf")[v].alias(prefix + v) for v in values])
+    cols = df.columns + [prefix + v for v in values]
+    return within.filter(~F.col("_last")).select(*cols).unionByName(tail.select(*cols))

@@ -114,3 +114,21 @@ def test_row_numbers_with_a_hot_group(spark):
     for rows in by.values():
         rows.sort()
         assert [n for _, n in rows] == list(range(1, len(rows) + 1))
+
+
+def test_next_in_order_matches_lead_and_lag(spark):
+    from pyspark.sql.window import Window
+
+    from geoforge.operators.ordering import next_in_order
+
+    df = spark.range(3000).select(
+        F.when(F.col("id") % 3 == 0, F.lit(1)).otherwise(F.col("id") % 17).alias("g"),
+        ((F.col("id") * 7919) % 3000).alias("o"), (F.col("id") * 2).alias("v"),
+    )
+    w = Window.partitionBy("g").orderBy("o")
+    want_lead = {(r["g"], r["o"]): r["x"] for r in df.select("g", "o", F.lead("v").over(w).alias("x")).collect()}
+    want_lag = {(r["g"], r["o"]): r["x"] for r in df.select("g", "o", F.lag("v").over(w).alias("x")).collect()}
+    got_lead = {(r["g"], r["o"]): r["next_v"] for r in next_in_order(df, ["g"], ["o"], ["v"], partitions=7).collect()}
+    got_lag = {(r["g"], r["o"]): r["p_v"] for r in
+               next_in_order(df, ["g"], ["o"], ["v"], prefix="p_", descending=True, partitions=5).collect()}
+    assert got_lead == want_lead and got_lag == want_lag
