@@ -17,6 +17,7 @@ from geoforge.operators.models import geocode_failure_model as fit_failure_model
 from geoforge.operators.models import member_location_clusters as cluster_members
 from geoforge.operators.ordering import ordered_row_numbers
 from geoforge.functions.text import coordinate_text, csv_line
+from geoforge.session import ensure_checkpoint_dir
 from geoforge.sources import tables as t
 
 DEFAULT_SEED = 42
@@ -73,7 +74,10 @@ def geocode_rejects(spark: SparkSession, base: str) -> DataFrame:
 
 
 def stop_at_first_failure(spark: SparkSession, base: str) -> DataFrame:
-    g = lookup.geocode_table(t.address_lines(spark, base), t.gazetteer(spark, base))
+    # The geocoded rows feed both the per-file cutoff and the filter; one
+    # checkpoint (a write and a read) replaces a second parse and lookup.
+    ensure_checkpoint_dir(spark)
+    g = lookup.geocode_table(t.address_lines(spark, base), t.gazetteer(spark, base)).checkpoint()
     return lookup.stop_at_first_failure(g).select("line_id", "source", "line_no", "username", "lat", "lng")
 
 
@@ -295,9 +299,12 @@ GEOCODED_CSV_FIELDS = ["username", "address", "address2", "city", "state", "zip"
 
 def geocoded_csv_lines(geocoded: DataFrame) -> DataFrame:
     """The 'ok' rows as CSV text, numbered per source in (line_no, line_id) order."""
+    ensure_checkpoint_dir(geocoded.sparkSession)
     ok = geocoded.filter(F.col("status") == "ok")
     text = csv_line(*[F.col(c) for c in GEOCODED_CSV_FIELDS], coordinate_text(F.col("lat")), coordinate_text(F.col("lng")))
-    rows = ok.select("source", "line_no", "line_id", text.alias("text"))
+    # Range partitioning samples its input in a job of its own, so the rows
+    # are checkpointed once rather than geocoded twice.
+    rows = ok.select("source", "line_no", "line_id", text.alias("text")).checkpoint()
     numbered = ordered_row_numbers(rows, ["source"], ["line_no", "line_id"], "out_line")
     return numbered.select("source", "out_line", "text")
 
