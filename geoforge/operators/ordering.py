@@ -33,7 +33,9 @@ def ordered_row_numbers(df: DataFrame, group: list[str], order: list[str], name:
         .withColumn("_mid", F.monotonically_increasing_id())
     ).checkpoint()
     pieces = placed.groupBy("_pid", *group).agg(F.count("*").alias("_cnt"), F.min("_mid").alias("_first"))
-    w = Window.partitionBy(*group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    w = (Window.partitionBy(*group) if group else Window.partitionBy(F.lit(0))).orderBy("_pid").rowsBetween(
+        Window.unboundedPreceding, -1
+    )
     offsets = pieces.withColumn("_off", F.coalesce(F.sum("_cnt").over(w), F.lit(0)))
     j = placed.join(offsets.select("_pid", *group, "_off", "_first"), ["_pid", *group])
     return j.withColumn(name, (F.col("_off") + F.col("_mid") - F.col("_first") + 1).cast("bigint")).drop(

@@ -64,6 +64,13 @@ def geocode_files(lines: DataFrame, gaz: DataFrame, out_dir: str) -> dict[str, s
     return {"geocoded": csv_dir, "rejects": rejects_dir}
 
 
+def geocode_file(spark: SparkSession, paths, gaz: DataFrame, out_dir: str) -> dict[str, str]:
+    """Geocode headerless address CSV files end to end: read, geocode, write outputs and rejects."""
+    from geoforge.sources.files import read_address_lines
+
+    return geocode_files(read_address_lines(spark, paths), gaz, out_dir)
+
+
 def member_text(members: DataFrame) -> DataFrame:
     active = F.when(F.col("active"), F.lit("True")).otherwise(F.lit("False"))
     text = csv_line(F.col("username"), F.col("first_name"), F.col("last_name"), F.col("password"), active, F.col("email"))
