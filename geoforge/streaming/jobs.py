@@ -30,24 +30,37 @@ def _start(df: DataFrame, fn, checkpoint: str, mode: str = "append", trigger: di
 GEOCODED_SCHEMA = lookup.geocoded_schema()
 
 
+def _first_arrival(key, batches, state):
+    """Per file line: emit its smallest line_id the first time it is seen, then nothing."""
+    import pandas as pd
+
+    frames = list(batches)
+    if state.exists or not frames:
+        return
+    pdf = pd.concat(frames, ignore_index=True)
+    state.update((True,))
+    yield pdf.loc[[pdf["line_id"].idxmin()]]
+
+
 def geocode_upload_stream(lines: DataFrame, gaz: DataFrame, out_dir: str, checkpoint: str,
                           trigger: dict | None = None) -> StreamingQuery:
     """Geocode each (source, line_no) once, from its first arrival (smallest line_id).
 
-    Per micro-batch: blank lines are dropped, the batch's first arrival of
-    each file line is kept, file lines already in the output are removed with
-    an anti join, and the rest are geocoded and committed.
+    Blank lines are dropped; keyed streaming state on (source, line_no)
+    remembers which file lines were already emitted, so a re-sent file adds
+    nothing and, within one micro-batch, the smallest line_id wins.  The state
+    lives in the query's checkpointed state store.  Each micro-batch's new
+    lines are geocoded and committed.
     """
+    nb = lines.filter(~is_blank(F.col("line")))
+    firsts = nb.groupBy("source", "line_no").applyInPandasWithState(
+        _first_arrival, nb.schema, "seen boolean", "append", "NoTimeout"
+    )
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        spark = batch.sparkSession
-        nb = batch.filter(~is_blank(F.col("line")))
-        first = nb.groupBy("source", "line_no").agg(F.min(F.struct(*batch.columns)).alias("_r")).select("_r.*")
-        seen = read_committed(spark, out_dir, GEOCODED_SCHEMA, before_epoch=epoch).select("source", "line_no")
-        fresh = first.join(seen, ["source", "line_no"], "left_anti")
-        commit_batch(lookup.geocode_table(fresh, gaz), out_dir, epoch)
-
-    return _start(lines, handle, checkpoint, trigger=trigger)
+        commit_batch(lookup.geocode_table(batch, gaz), out_dir, epoch)
+
+    return _start(firsts, handle, checkpoint, trigger=trigger)
 
 
 def read_geocoded_uploads(spark: SparkSession, out_dir: str) -> DataFrame:
