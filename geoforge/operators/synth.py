@@ -62,14 +62,18 @@ def generate_rows(spark: SparkSession, n: int) -> DataFrame:
     return spark.range(0, n, 1, parts).withColumnRenamed("id", "row_id")
 
 
-def sample_name_pairs(spark: SparkSession, names: DataFrame, n: int, seed: int) -> DataFrame:
-    """row_id, first_pos, last_pos, first_name, last_name; positions drawn from 1..size-1."""
+def sample_name_pairs(spark: SparkSession, names: DataFrame, n: int, seed: int, skip_first: bool = True) -> DataFrame:
+    """row_id, first_pos, last_pos, first_name, last_name.
+
+    Positions are drawn from 1..size-1 (the first line is a header), or from
+    0..size-1 with ``skip_first=False``.
+    """
     size = _pool_size(names)
     pool = scan_name_pool(names)
     rows = generate_rows(spark, n).select(
         "row_id",
-        draw_position(seed, "first", F.col("row_id"), size).alias("first_pos"),
-        draw_position(seed, "last", F.col("row_id"), size).alias("last_pos"),
+        draw_position(seed, "first", F.col("row_id"), size, skip_first).alias("first_pos"),
+        draw_position(seed, "last", F.col("row_id"), size, skip_first).alias("last_pos"),
     )
     first = _lookup(pool.select(F.col("pos").alias("first_pos"), F.col("name").alias("first_name")), size)
     last = _lookup(pool.select(F.col("pos").alias("last_pos"), F.col("name").alias("last_name")), size)
@@ -78,12 +82,12 @@ def sample_name_pairs(spark: SparkSession, names: DataFrame, n: int, seed: int)
     )
 
 
-def sample_addresses(spark: SparkSession, addresses: DataFrame, n: int, seed: int) -> DataFrame:
+def sample_addresses(spark: SparkSession, addresses: DataFrame, n: int, seed: int, skip_first: bool = True) -> DataFrame:
     """row_id, addr_pos and the six address fields of the drawn pool line."""
     size = _pool_size(addresses)
     pool = _lookup(scan_address_pool(addresses).withColumnRenamed("pos", "addr_pos"), size)
     rows = generate_rows(spark, n).select(
-        "row_id", draw_position(seed, "address", F.col("row_id"), size).alias("addr_pos")
+        "row_id", draw_position(seed, "address", F.col("row_id"), size, skip_first).alias("addr_pos")
     )
     return rows.join(pool, "addr_pos").select("row_id", "addr_pos", *POOL_ADDRESS_FIELDS)
 
@@ -127,7 +131,7 @@ def user_address_records(pairs: DataFrame, drawn: DataFrame) -> DataFrame:
 
 def generate_members(
     spark: SparkSession, names: DataFrame, addresses: DataFrame, n: int, seed: int, password: str,
-    domain: str = DEFAULT_DOMAIN,
+    domain: str = DEFAULT_DOMAIN, skip_first: bool = True,
 ) -> DataFrame:
     """Member record and drawn address for every row_id, from one set of draws.
 
@@ -140,9 +144,9 @@ def generate_members(
     apool = _lookup(scan_address_pool(addresses).withColumnRenamed("pos", "addr_pos"), addr_size)
     rows = generate_rows(spark, n).select(
         "row_id",
-        draw_position(seed, "first", F.col("row_id"), name_size).alias("first_pos"),
-        draw_position(seed, "last", F.col("row_id"), name_size).alias("last_pos"),
-        draw_position(seed, "address", F.col("row_id"), addr_size).alias("addr_pos"),
+        draw_position(seed, "first", F.col("row_id"), name_size, skip_first).alias("first_pos"),
+        draw_position(seed, "last", F.col("row_id"), name_size, skip_first).alias("last_pos"),
+        draw_position(seed, "address", F.col("row_id"), addr_size, skip_first).alias("addr_pos"),
     )
     first = _lookup(npool.select(F.col("pos").alias("first_pos"), F.col("name").alias("first_name")), name_size)
     last = _lookup(npool.select(F.col("pos").alias("last_pos"), F.col("name").alias("last_name")), name_size)

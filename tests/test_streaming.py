@@ -82,3 +82,28 @@ def test_change_stream_equals_batch_merge(spark, scratch):
     batch = sorted(map(tuple, mem.apply_address_changes(all_changes, members).collect()))
     assert streamed == batch
     assert [r[0] for r in batch] == [1] and batch[0][1] == "tie lower"
+
+
+CALL_SCHEMA = ("call_id bigint, location string, requested_at timestamp, status string, place string, "
+               "lat double, lng double, latency_ms int, attempt int")
+
+
+def test_provider_alerts_per_five_minutes(spark, scratch):
+    src = f"{scratch}/in"
+    os.makedirs(src)
+
+    def call(i, minute, status):
+        return (i, "x", T0 + timedelta(minutes=minute, seconds=i % 50), status, None, None, None, 10, 1)
+
+    # Made-up bursts: window 0 has 25 calls, 6 failing (an alert); window 1 has 30 calls, 3 failing;
+    # window 2 has 10 calls, all failing (too few calls).  One call is logged twice.
+    rows = [call(i, 0, "TIMEOUT" if i < 6 else "OK") for i in range(25)]
+    rows += [call(100 + i, 5, "UNKNOWN_ERROR" if i < 3 else "ZERO_RESULTS") for i in range(30)]
+    rows += [call(200 + i, 10, "REQUEST_DENIED") for i in range(10)]
+    rows += [rows[0]]
+    _drop(spark, src, rows[:40], CALL_SCHEMA, 0)
+    _drop(spark, src, rows[40:], CALL_SCHEMA, 1)
+    stream = spark.readStream.schema(CALL_SCHEMA).option("maxFilesPerTrigger", 1).option("recursiveFileLookup", "true").parquet(src)
+    sj.provider_error_stream(stream, f"{scratch}/out", f"{scratch}/ck").awaitTermination()
+    got = [tuple(r) for r in sj.read_provider_alerts(spark, f"{scratch}/out").collect()]
+    assert got == [(T0, 25, 6, 6 / 25)]

@@ -77,3 +77,10 @@ def test_address_pool_fields(spark):
     rows = {r["pos"]: r for r in synth.scan_address_pool(a).collect()}
     assert rows[2]["address2"] == " Alton" and rows[2]["city"] == "" and rows[2]["zip"] == " 01001"
     assert rows[3]["address"] == "7 PINE LN" and rows[3]["country"] == "USA"
+
+
+def test_whole_pool_can_be_drawn(spark):
+    n, a = pools(spark, NAMES, LINES)
+    got = synth.sample_name_pairs(spark, n, 400, 2, skip_first=False).select("first_pos").distinct().count()
+    assert got == len(NAMES)
+    assert synth.sample_name_pairs(spark, n, 400, 2).filter("first_pos = 0 OR last_pos = 0").count() == 0
