@@ -416,3 +416,106 @@ BY_QUERY = {
     "generate_and_geocode": GENERATED_AND_GEOCODED,
     "geocode_member_addresses": MEMBER_CURRENT_GEOCODES,
 }
+
+
+def _haversine(lat1: str, lng1: str, lat2: str, lng2: str) -> str:
+    h = (f"pow(sin((radians({lat2}) - radians({lat1})) / 2), 2) + cos(radians({lat1})) * cos(radians({lat2})) "
+         f"* pow(sin((radians({lng2}) - radians({lng1})) / 2), 2)")
+    return f"(2 * 6371008.8 * asin(least(1.0, sqrt({h}))))"
+
+
+GAZETTEER_CONFLICTS = "WITH " + GAZETTEER_CTE + f"""
+, pts AS (SELECT DISTINCT k_address, k_city, k_state, k_zip, k_country, lat, lng FROM _gaz),
+pairs AS (SELECT a.k_address, a.k_city, a.k_state, a.k_zip, a.k_country,
+                 {_haversine('a.lat', 'a.lng', 'b.lat', 'b.lng')} AS d
+          FROM pts a JOIN pts b USING (k_address, k_city, k_state, k_zip, k_country)
+          WHERE (a.lat, a.lng) < (b.lat, b.lng)),
+n AS (SELECT k_address, k_city, k_state, k_zip, k_country, count(*) AS n_points FROM pts GROUP BY ALL)
+SELECT k_address, k_city, k_state, k_zip, k_country, n.n_points, max(d) AS max_distance_m
+FROM pairs JOIN n USING (k_address, k_city, k_state, k_zip, k_country)
+GROUP BY ALL HAVING max(d) > 50"""
+
+FUZZY_STREET_MATCHES = _PREFIX + """
+, cand AS (
+  SELECT g.line_id, z.k_address AS suggested_address, levenshtein(g.k_address, z.k_address) AS distance, z.lat, z.lng
+  FROM geocoded g JOIN _gaz z ON z.k_zip = g.k_zip AND z.k_country = g.k_country
+    AND split_part(z.k_address, ' ', 1) = split_part(g.k_address, ' ', 1)
+  WHERE g.status = 'not_found' AND g.k_zip <> '' AND levenshtein(g.k_address, z.k_address) <= 2)
+SELECT line_id, suggested_address, CAST(distance AS INTEGER) AS distance, lat, lng FROM (
+  SELECT *, row_number() OVER (PARTITION BY line_id ORDER BY distance, lat, lng, suggested_address) AS _r FROM cand)
+WHERE _r = 1"""
+
+PROVIDER_GAZETTEER_DISTANCES = _PREFIX[:-1] + "," + _ANSWERS_CTE + f"""
+SELECT g.line_id, {_haversine('g.lat', 'g.lng', 'o.lat', 'o.lng')} AS distance_m,
+       {_haversine('g.lat', 'g.lng', 'o.lat', 'o.lng')} > 100 AS disagree
+FROM geocoded g JOIN ok_ans o ON o.location = g.address || ', ' || g.city || ' ' || g.state || ' ' || g.zip || ' ' || g.country
+WHERE g.matched_by IS NOT NULL"""
+
+MEMBER_MOVES = f"WITH {_CHANGES_CTE},{GAZETTEER_CTE}" + f"""
+, h AS (SELECT *, lead(changed_at) OVER (PARTITION BY member_id ORDER BY changed_at, change_id) AS valid_to FROM ch),
+u AS (SELECT * FROM h WHERE op = 'upsert'),
+k AS (SELECT member_id, change_id, changed_at, {_keys()} FROM u),
+m AS (SELECT k.member_id, k.change_id, k.changed_at,
+        CASE WHEN z.lat IS NOT NULL THEN z.lat ELSE c.lat END AS lat, CASE WHEN z.lat IS NOT NULL THEN z.lng ELSE c.lng END AS lng
+      FROM k
+      LEFT JOIN zp z ON k.k_address <> '' AND z.k_address = k.k_address AND z.k_zip = k.k_zip AND z.k_country = k.k_country
+      LEFT JOIN cp c ON k.k_address <> '' AND c.k_address = k.k_address AND c.k_city = k.k_city
+                    AND c.k_state = k.k_state AND c.k_country = k.k_country),
+s AS (SELECT *, lag(change_id) OVER w AS p_id, lag(lat) OVER w AS p_lat, lag(lng) OVER w AS p_lng FROM m
+      WINDOW w AS (PARTITION BY member_id ORDER BY changed_at, change_id))
+SELECT member_id, p_id AS from_change_id, change_id AS to_change_id, {_haversine('p_lat', 'p_lng', 'lat', 'lng')} AS distance_m
+FROM s WHERE lat IS NOT NULL AND p_lat IS NOT NULL"""
+
+
+def _csv_field(x: str) -> str:
+    return f"(CASE WHEN regexp_matches({x}, '[,\"\\r\\n]') THEN '\"' || replace({x}, '\"', '\"\"') || '\"' ELSE {x} END)"
+
+
+DERIVED_USERNAMES = f"WITH {_DRAWS_CTE}\nSELECT row_id, first_name, last_name, username FROM gen"
+
+DERIVED_EMAILS = f"WITH {_DRAWS_CTE}\nSELECT row_id, username, username || '@test.com' AS email FROM gen"
+
+MEMBER_RECORDS = f"""WITH {_DRAWS_CTE}
+SELECT row_id, username, first_name, last_name, 'changeme' AS password, true AS active, username || '@test.com' AS email
+FROM gen"""
+
+USER_ADDRESS_RECORDS = f"WITH {_DRAWS_CTE}\nSELECT row_id, username, {', '.join(_FIELDS[1:])} FROM gen"
+
+MEMBER_CSV_LINES = f"""WITH {_DRAWS_CTE}
+SELECT row_id + 1 AS out_line,
+  {" || ',' || ".join(_csv_field(c) for c in ['username', 'first_name', 'last_name', "'changeme'", "'True'", "(username || '@test.com')"])} AS text
+FROM gen"""
+
+USER_ADDRESS_CSV_LINES = f"""WITH {_DRAWS_CTE}
+SELECT row_id + 1 AS out_line, {" || ',' || ".join(_csv_field(c) for c in _FIELDS)} || ',,,' AS text FROM gen"""
+
+DRAW_COUNTS = f"""WITH {_DRAWS_CTE},
+obs AS (SELECT 'first' AS pool, first_pos AS pos FROM d UNION ALL SELECT 'last', last_pos FROM d
+        UNION ALL SELECT 'address', addr_pos FROM d),
+cnt AS (SELECT pool, pos, count(*) AS observed FROM obs GROUP BY ALL),
+allpos AS (SELECT 'first' AS pool, pos FROM name_pool WHERE pos >= 1 UNION ALL SELECT 'last', pos FROM name_pool WHERE pos >= 1
+           UNION ALL SELECT 'address', pos FROM address_pool WHERE pos >= 1),
+n AS (SELECT count(*) AS n FROM members)
+SELECT a.pool, a.pos, coalesce(c.observed, 0) AS observed,
+  (SELECT n FROM n)::DOUBLE / (CASE WHEN a.pool = 'address' THEN (SELECT as_ FROM sizes) ELSE (SELECT ns FROM sizes) END - 1) AS expected
+FROM allpos a LEFT JOIN cnt c USING (pool, pos)"""
+
+HEAVY_HITTERS = _PARSED_ONLY + """
+, k AS (SELECT k_address, k_zip FROM keyed WHERE n_fields >= 7),
+c AS (SELECT k_address, k_zip, count(*) AS n FROM k GROUP BY ALL)
+SELECT k_address, k_zip, n / (SELECT count(*) FROM k) AS share FROM c WHERE n >= 0.01 * (SELECT count(*) FROM k)"""
+
+BY_QUERY.update({
+    "gazetteer_conflicts": GAZETTEER_CONFLICTS,
+    "fuzzy_street_match": FUZZY_STREET_MATCHES,
+    "provider_vs_gazetteer_distance": PROVIDER_GAZETTEER_DISTANCES,
+    "member_move_distances": MEMBER_MOVES,
+    "derive_username": DERIVED_USERNAMES,
+    "derive_email": DERIVED_EMAILS,
+    "member_records": MEMBER_RECORDS,
+    "user_address_records": USER_ADDRESS_RECORDS,
+    "sink_members_csv": MEMBER_CSV_LINES,
+    "sink_user_address_csv": USER_ADDRESS_CSV_LINES,
+    "draw_uniformity_check": DRAW_COUNTS,
+    "heavy_hitter_addresses": HEAVY_HITTERS,
+})
