@@ -519,3 +519,30 @@ BY_QUERY.update({
     "draw_uniformity_check": DRAW_COUNTS,
     "heavy_hitter_addresses": HEAVY_HITTERS,
 })
+
+FIRST_ARRIVALS_GEOCODED = _PREFIX + f"""
+SELECT line_id, source, line_no, {", ".join(_FIELDS)}, lat, lng, status FROM geocoded
+WHERE line_id IN (SELECT min(line_id) FROM parsed GROUP BY source, line_no)"""
+
+HOURLY_VOLUME = """
+SELECT time_bucket(INTERVAL 1 HOUR, exported_at) AS window_start, count(*) AS lines FROM address_lines
+WHERE epoch_us(received_at) - epoch_us(exported_at) <= 86400000000::BIGINT GROUP BY 1"""
+
+PROVIDER_ALERT_WINDOWS = """
+WITH calls AS (SELECT DISTINCT ON (call_id) * FROM provider_log ORDER BY call_id),
+w AS (SELECT time_bucket(INTERVAL 5 MINUTE, requested_at) AS window_start, count(*) AS calls,
+             count(*) FILTER (WHERE status NOT IN ('OK', 'ZERO_RESULTS')) AS failed FROM calls GROUP BY 1)
+SELECT window_start, calls, failed, failed / calls AS rate FROM w WHERE calls >= 20 AND failed / calls > 0.2"""
+
+GEOCODED_BY_EXPORT_DATE = _PREFIX + f"""
+SELECT line_id, source, line_no, {", ".join(_FIELDS)}, lat, lng, status,
+       CAST(exported_at AT TIME ZONE 'UTC' AS DATE) AS export_date FROM geocoded"""
+
+SAMPLED_LINES = _PARSED_ONLY + """
+SELECT line_id, source, line_no, exported_at, received_at, line FROM parsed
+WHERE CAST(('0x' || substr(md5('42:sample:' || CAST(line_id AS VARCHAR)), 1, 15)) AS BIGINT)::DOUBLE / 1152921504606846976.0 < 0.01"""
+
+BY_QUERY.update({
+    "export_geocoded_by_date": GEOCODED_BY_EXPORT_DATE,
+    "sample_lines_per_source": SAMPLED_LINES,
+})

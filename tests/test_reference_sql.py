@@ -2,7 +2,7 @@
 
 import pytest
 
-from geoforge.plans import batch
+from geoforge.plans import batch, incremental
 from geoforge.plans.reference_sql import BY_QUERY
 
 import compare
@@ -12,5 +12,6 @@ import compare
 @pytest.mark.parametrize("name", sorted(BY_QUERY))
 def test_matches_reference_sql(spark, data_root, scale, name):
     base = f"{data_root}/{scale}"
-    problems = compare.diff(getattr(batch, name)(spark, base), BY_QUERY[name], base)
+    job = getattr(batch, name, None) or getattr(incremental, name)
+    problems = compare.diff(job(spark, base), BY_QUERY[name], base)
     assert not problems, "\n".join(problems)
