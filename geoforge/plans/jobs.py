@@ -222,3 +222,97 @@ def run_cutoffs(lines: DataFrame, runs: int) -> Sequence[datetime]:
         return []
     step = (hi - lo) / runs
     return [lo + step * (k + 1) for k in range(runs - 1)] + [hi]
+
+
+# Quarantines ------------------------------------------------------------------------
+
+def write_checked(rows: DataFrame, checks: DataFrame, key: list[str], out_dir: str) -> dict[str, str]:
+    """Split ``rows`` by ``checks`` (key, valid, reason): valid rows on, invalid rows with their reason aside."""
+    ensure_checkpoint_dir(rows.sparkSession)
+    j = rows.join(checks.select(*key, "valid", "reason"), key).checkpoint()
+    paths = {"valid": f"{out_dir}/valid", "quarantine": f"{out_dir}/quarantine"}
+    j.filter("valid").drop("valid", "reason").write.mode("overwrite").parquet(paths["valid"])
+    j.filter("NOT valid").drop("valid").write.mode("overwrite").parquet(paths["quarantine"])
+    return paths
+
+
+def validate_lines_job(lines: DataFrame, out_dir: str) -> dict[str, str]:
+    from geoforge.operators.uploads import validate_address_lines
+
+    return write_checked(lines, validate_address_lines(lines), ["line_id"], out_dir)
+
+
+def validate_gazetteer_job(gaz: DataFrame, out_dir: str) -> dict[str, str]:
+    from geoforge.operators.gazetteer import validate_gazetteer
+
+    return write_checked(gaz.dropDuplicates(["gaz_id"]), validate_gazetteer(gaz), ["gaz_id"], out_dir)
+
+
+def check_member_emails_job(members: DataFrame, out_dir: str) -> dict[str, str]:
+    from geoforge.operators.members import member_email_check
+
+    return write_checked(members, member_email_check(members), ["member_id"], out_dir)
+
+
+# Change feed into a member-keyed table ----------------------------------------------------------
+
+def _latest_version(spark: SparkSession, table_dir: str) -> str | None:
+    try:
+        log = spark.read.parquet(f"{table_dir}/_versions")
+    except Exception:  # the table has no version yet
+        return None
+    return log.orderBy(F.col("version").desc()).first()["path"]
+
+
+def upsert_changes(spark: SparkSession, changes: DataFrame, members: DataFrame, table_dir: str) -> dict[str, int]:
+    """Merge a batch of changes into the member-keyed table of winning changes.
+
+    The table keeps, per member, the change with the latest (changed_at,
+    change_id), deletes included, so a late older change can never win.
+    Each merge writes a new version folder and then records it; readers use
+    the latest recorded version.  Changes for unknown members go to a
+    quarantine folder; rows with an unknown op are counted and skipped.
+    """
+    from geoforge.operators import members as mem
+
+    counts = {"unknown_op": mem.unknown_op_changes(changes).count()}
+    unknown = mem.unknown_member_changes(changes, members)
+    tag = uuid.uuid4().hex
+    unknown.write.parquet(f"{table_dir}/quarantine/batch={tag}")
+    incoming = mem.latest_changes(mem.clean_changes(changes, members))
+    current = _latest_version(spark, table_dir)
+    merged = incoming if current is None else incoming.unionByName(spark.read.parquet(current))
+    winners = mem.latest_changes(merged).select("member_id", "changed_at", "change_id", "op", *mem.CHANGE_FIELDS)
+    path = f"{table_dir}/versions/{tag}"
+    winners.repartition("member_id").write.parquet(path)
+    version = 0 if current is None else spark.read.parquet(f"{table_dir}/_versions").agg(F.max("version")).first()[0] + 1
+    spark.createDataFrame([(version, path)], "version bigint, path string").write.mode("append").parquet(f"{table_dir}/_versions")
+    counts["quarantined"] = spark.read.parquet(f"{table_dir}/quarantine/batch={tag}").count()
+    return counts
+
+
+def read_current_table(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Members whose winning change is an upsert, as in ``apply_address_changes``."""
+    from geoforge.operators.members import CURRENT_COLUMNS
+
+    return spark.read.parquet(_latest_version(spark, table_dir)).filter(F.col("op") == "upsert").select(*CURRENT_COLUMNS)
+
+
+def write_history(history: DataFrame, path: str) -> None:
+    """Write the address history clustered by member_id and sorted by valid_from."""
+    n = int(history.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    history.repartitionByRange(n, "member_id", "valid_from").sortWithinPartitions("member_id", "valid_from").write.mode(
+        "overwrite"
+    ).parquet(path)
+
+
+def load_members_job(members: DataFrame, generated: DataFrame, path: str) -> int:
+    """Write the member table with generated usernames merged in; existing rows unchanged.
+
+    Returns the number of accounts added.
+    """
+    from geoforge.operators.members import load_generated_members
+
+    merged = load_generated_members(members, generated).checkpoint()
+    merged.write.mode("overwrite").parquet(path)
+    return merged.filter("is_new").count()

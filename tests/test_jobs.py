@@ -108,3 +108,35 @@ def test_export_replaces_only_dates_present(spark, scratch):
     t = spark.read.parquet(scratch)
     counts = {str(r["export_date"]): r["count"] for r in t.groupBy("export_date").count().collect()}
     assert counts == {str((T0).date()): 4, str((T0 + timedelta(days=1)).date()): 1}
+
+
+CHANGE_SCHEMA = ("change_id bigint, member_id bigint, op string, address string, address2 string, city string, "
+                 "state string, zip string, country string, changed_at timestamp, ingested_at timestamp")
+
+
+def test_upserting_change_batches_equals_one_merge(spark, scratch):
+    from datetime import timedelta
+
+    from geoforge.operators import members as mem
+
+    members = spark.createDataFrame([(1,), (2,)], "member_id bigint")
+
+    def ch(cid, mid, op, addr, h):
+        return (cid, mid, op, addr, None, "T", "MA", "01001", "USA", T0 + timedelta(hours=h), T0)
+
+    b1 = [ch(0, 1, "upsert", "1 A ST", 5), ch(1, 2, "delete", None, 5), ch(2, 7, "upsert", "x", 1), ch(3, 1, "moved", "y", 9)]
+    b2 = [ch(4, 1, "upsert", "older", 2), ch(5, 2, "upsert", "older too", 3), ch(0, 1, "upsert", "1 A ST", 5)]
+    c1 = jobs.upsert_changes(spark, spark.createDataFrame(b1, CHANGE_SCHEMA), members, scratch)
+    jobs.upsert_changes(spark, spark.createDataFrame(b2, CHANGE_SCHEMA), members, scratch)
+    assert c1 == {"unknown_op": 1, "quarantined": 1}
+    got = sorted(map(tuple, jobs.read_current_table(spark, scratch).collect()))
+    want = sorted(map(tuple, mem.apply_address_changes(spark.createDataFrame(b1 + b2, CHANGE_SCHEMA), members).collect()))
+    assert got == want and [r[0] for r in got] == [1] and got[0][1] == "1 A ST"
+
+
+def test_quarantine_split(spark, scratch):
+    lines = lines_df(spark, LINES + ["", "u,1 A ST,,T,MA,123456,USA"])
+    out = jobs.validate_lines_job(lines, scratch)
+    valid = spark.read.parquet(out["valid"]).count()
+    bad = {r["line_id"]: r["reason"] for r in spark.read.parquet(out["quarantine"]).collect()}
+    assert valid + len(bad) == 6 and bad[2] == "short" and bad[4] == "blank" and bad[5] == "bad_zip"
