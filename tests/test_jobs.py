@@ -140,3 +140,20 @@ def test_quarantine_split(spark, scratch):
     valid = spark.read.parquet(out["valid"]).count()
     bad = {r["line_id"]: r["reason"] for r in spark.read.parquet(out["quarantine"]).collect()}
     assert valid + len(bad) == 6 and bad[2] == "short" and bad[4] == "blank" and bad[5] == "bad_zip"
+
+
+def test_geocoded_csv_text_reads_back_unchanged(spark, data_root):
+    from pyspark.sql import functions as F
+
+    from geoforge.functions.text import csv_fields
+    from geoforge.plans.batch import geocoded_csv_lines
+    from geoforge.sources import tables as t
+
+    base = f"{data_root}/odd"
+    g = lookup.geocode_table(t.address_lines(spark, base), t.gazetteer(spark, base))
+    out = geocoded_csv_lines(g).select("text", csv_fields(F.col("text")).alias("f"))
+    back = out.select(*[F.col("f")[i].alias(c) for i, c in enumerate(jobs.GEOCODED_FIELDS)],
+                      F.col("f")[7].cast("double").alias("lat"), F.col("f")[8].cast("double").alias("lng"),
+                      F.size("f").alias("n"))
+    want = g.filter("status = 'ok'").select(*jobs.GEOCODED_FIELDS, "lat", "lng", F.lit(9).alias("n"))
+    assert back.exceptAll(want).count() == 0 and want.exceptAll(back).count() == 0
