@@ -108,9 +108,8 @@ GEOCODED_COLUMNS = LINE_META + ADDRESS_FIELDS + ["lat", "lng", "status"]
 
 def geocoded_schema() -> str:
     """DDL schema of geocode_table's rows."""
-    text = ", ".join(f"{c} string" for c in ["source"])
     fields = ", ".join(f"{c} string" for c in ADDRESS_FIELDS)
-    return f"line_id bigint, {text}, line_no bigint, {fields}, lat double, lng double, status string"
+    return f"line_id bigint, source string, line_no bigint, {fields}, lat double, lng double, status string"
 
 
 def geocode_table(lines: DataFrame, gaz: DataFrame) -> DataFrame:

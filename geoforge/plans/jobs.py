@@ -18,6 +18,7 @@ from geoforge.functions.dates import utc_date
 from geoforge.functions.text import coordinate_text, csv_line
 from geoforge.operators import lookup, synth
 from geoforge.session import ensure_checkpoint_dir
+from geoforge.sources.tables import read_parquet_if_exists
 
 CRLF = "\r\n"
 GEOCODED_FIELDS = ["username", "address", "address2", "city", "state", "zip", "country"]
@@ -114,9 +115,8 @@ GEOCODED_COLUMNS = lookup.GEOCODED_COLUMNS
 
 
 def _last_cutoff(spark: SparkSession, table_dir: str) -> datetime | None:
-    try:
-        progress = spark.read.parquet(f"{table_dir}/_progress")
-    except Exception:  # no run has finished yet
+    progress = read_parquet_if_exists(spark, f"{table_dir}/_progress")
+    if progress is None:
         return None
     return progress.agg(F.max("cutoff")).first()[0]
 
@@ -136,11 +136,9 @@ def geocode_new_lines(spark: SparkSession, lines: DataFrame, gaz: DataFrame, cut
     if last is not None:
         window = window & (F.col("received_at") > F.lit(last))
     batch = lookup.geocode_table(lines.filter(window), gaz)
-    try:
-        done = spark.read.parquet(f"{table_dir}/data").select("line_id")
-        batch = batch.join(done, "line_id", "left_anti")
-    except Exception:  # the table does not exist yet
-        pass
+    done = read_parquet_if_exists(spark, f"{table_dir}/data")
+    if done is not None:
+        batch = batch.join(done.select("line_id"), "line_id", "left_anti")
     batch = batch.checkpoint()
     added = batch.count()
     batch.write.mode("append").parquet(f"{table_dir}/data")
@@ -185,10 +183,8 @@ def geocode_restartable(lines: DataFrame, gaz: DataFrame, out_dir: str, n_batche
 
 
 def _commits(spark: SparkSession, out_dir: str) -> DataFrame:
-    try:
-        return spark.read.parquet(f"{out_dir}/_commits")
-    except Exception:  # nothing committed yet
-        return spark.createDataFrame([], "part int, path string")
+    log = read_parquet_if_exists(spark, f"{out_dir}/_commits")
+    return spark.createDataFrame([], "part int, path string") if log is None else log
 
 
 def read_restartable(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -257,9 +253,8 @@ def check_member_emails_job(members: DataFrame, out_dir: str) -> dict[str, str]:
 # Change feed into a member-keyed table ----------------------------------------------------------
 
 def _latest_version(spark: SparkSession, table_dir: str) -> str | None:
-    try:
-        log = spark.read.parquet(f"{table_dir}/_versions")
-    except Exception:  # the table has no version yet
+    log = read_parquet_if_exists(spark, f"{table_dir}/_versions")
+    if log is None:
         return None
     return log.orderBy(F.col("version").desc()).first()["path"]
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 ADDRESS_FIELDS = ["username", "address", "address2", "city", "state", "zip", "country"]
@@ -13,6 +14,17 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{base.rstrip('/')}/{name}.parquet")
 
 
+def read_parquet_if_exists(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
+    """Read a parquet folder, or return None when the path does not exist (yet)."""
+    reader = spark.read.schema(schema) if schema else spark.read
+    try:
+        return reader.parquet(path)
+    except AnalysisException as exc:
+        if "PATH_NOT_FOUND" in str(exc.getCondition() or "") or "Path does not exist" in str(exc):
+            return None
+        raise
+
+
 def address_lines(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "address_lines")
 

@@ -14,6 +14,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from geoforge.sources.tables import read_parquet_if_exists
+
 
 def commit_batch(df: DataFrame, out_dir: str, epoch: int) -> None:
     spark = df.sparkSession
@@ -23,9 +25,8 @@ def commit_batch(df: DataFrame, out_dir: str, epoch: int) -> None:
 
 
 def committed_paths(spark: SparkSession, out_dir: str, before_epoch: int | None = None) -> list[tuple[int, str]]:
-    try:
-        log = spark.read.parquet(f"{out_dir}/_commits")
-    except Exception:  # nothing committed yet
+    log = read_parquet_if_exists(spark, f"{out_dir}/_commits")
+    if log is None:
         return []
     if before_epoch is not None:
         log = log.filter(F.col("epoch") < before_epoch)
