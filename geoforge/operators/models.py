@@ -107,3 +107,116 @@ def geocode_failure_model(log: DataFrame) -> tuple[DataFrame, DataFrame]:
         "location", "label", vector_to_array("probability")[1].alias("p_no_result")
     )
     return scored, held
+
+
+# Duplicate accounts: Fellegi-Sunter record linkage ---------------------------------------
+
+AGREEMENTS = ["same_email", "same_first", "same_last", "same_address", "same_zip"]
+
+
+def candidate_pairs(members: DataFrame, current: DataFrame) -> DataFrame:
+    """Pairs (member_id, candidate_id) of accounts sharing a blocking value.
+
+    Blocks are a normalised email, a username, or a current address key with
+    ZIP.  Each account is paired with the first (smallest id) account of each
+    block it is in, so a block of n accounts gives n - 1 pairs, not n^2.
+    """
+    from geoforge.functions.keys import with_keys
+    from geoforge.functions.text import strip_ws
+
+    email = F.lower(strip_ws(F.col("email")))
+    by_email = members.select("member_id", F.concat(F.lit("e|"), email).alias("block")).filter(email.contains("@"))
+    by_name = members.select("member_id", F.concat(F.lit("u|"), F.col("username")).alias("block"))
+    keyed = with_keys(current).filter("k_address != '' AND k_zip != ''")
+    by_addr = keyed.select("member_id", F.concat_ws("|", F.lit("a"), "k_address", "k_zip").alias("block"))
+    blocks = by_email.unionByName(by_name).unionByName(by_addr)
+    first = blocks.groupBy("block").agg(F.min("member_id").alias("candidate_id"))
+    pairs = blocks.join(first, "block").filter(F.col("member_id") != F.col("candidate_id"))
+    return pairs.select("member_id", "candidate_id").distinct()
+
+
+def _profiles(members: DataFrame, current: DataFrame) -> DataFrame:
+    from geoforge.functions.keys import norm_text, with_keys
+    from geoforge.functions.text import strip_ws
+
+    addr = with_keys(current).select("member_id", "k_address", "k_zip")
+    return members.select(
+        "member_id",
+        F.lower(strip_ws(F.col("email"))).alias("email"),
+        norm_text(F.col("first_name")).alias("first"),
+        norm_text(F.col("last_name")).alias("last"),
+    ).join(addr, "member_id", "left")
+
+
+def _agreement(a: str, b: str) -> F.Column:
+    return F.coalesce((F.col(a) == F.col(b)) & (F.col(a) != ""), F.lit(False)).cast("int")
+
+
+def fellegi_sunter_em(counts: list[tuple[tuple[int, ...], int]], rounds: int = 200, tol: float = 1e-10):
+    """EM for the two-class model with independent agreements; returns (p, m, u).
+
+    ``counts`` holds (agreement pattern, number of pairs); at most 2^k patterns.
+    """
+    k = len(counts[0][0]) if counts else 0
+    total = sum(n for _, n in counts) or 1
+    p, m = 0.1, [0.9] * k
+
+    def clamp(x):
+        return max(1e-6, min(1 - 1e-6, x))
+
+    u = [clamp(sum(n * g[i] for g, n in counts) / total) for i in range(k)]
+    for _ in range(rounds):
+        post = []
+        for g, n in counts:
+            wm, wu = p, 1 - p
+            for i, gi in enumerate(g):
+                wm *= m[i] if gi else 1 - m[i]
+                wu *= u[i] if gi else 1 - u[i]
+            post.append((g, n, wm / (wm + wu)))
+        sm = sum(n * q for _, n, q in post)
+        su = total - sm
+        new_p = clamp(sm / total)
+        new_m = [clamp(sum(n * q * g[i] for g, n, q in post) / max(sm, 1e-12)) for i in range(k)]
+        new_u = [clamp(sum(n * (1 - q) * g[i] for g, n, q in post) / max(su, 1e-12)) for i in range(k)]
+        delta = abs(new_p - p) + sum(abs(a - b) for a, b in zip(new_m + new_u, m + u))
+        p, m, u = new_p, new_m, new_u
+        if delta < tol:
+            break
+    return p, m, u
+
+
+def duplicate_account_model(members: DataFrame, current: DataFrame) -> DataFrame:
+    """Probability that each candidate pair of accounts belongs to one person.
+
+    Candidate pairs come from ``candidate_pairs``; each pair gets an
+    agreement pattern over email, first name, last name, address key and
+    ZIP.  The pattern counts (at most 32 rows) are the only data brought to
+    the driver, where EM fits the match and non-match agreement rates of the
+    Fellegi-Sunter model; pairs are then scored by their pattern.  Output:
+    member_id, candidate_id, the agreements and p_same_person.
+    """
+    prof = _profiles(members, current)
+    a = prof.select(*[F.col(c).alias("a_" + c) for c in prof.columns])
+    b = prof.select(*[F.col(c).alias("b_" + c) for c in prof.columns])
+    pairs = candidate_pairs(members, current)
+    j = pairs.join(a, F.col("member_id") == F.col("a_member_id")).join(b, F.col("candidate_id") == F.col("b_member_id"))
+    scored = j.select(
+        "member_id", "candidate_id",
+        _agreement("a_email", "b_email").alias("same_email"), _agreement("a_first", "b_first").alias("same_first"),
+        _agreement("a_last", "b_last").alias("same_last"), _agreement("a_k_address", "b_k_address").alias("same_address"),
+        _agreement("a_k_zip", "b_k_zip").alias("same_zip"),
+    ).checkpoint()
+    counts = [(tuple(r[c] for c in AGREEMENTS), r["n"]) for r in scored.groupBy(*AGREEMENTS).agg(F.count("*").alias("n")).collect()]
+    if not counts:
+        return scored.withColumn("p_same_person", F.lit(None).cast("double"))
+    p, m, u = fellegi_sunter_em(counts)
+    rows = []
+    for g, _ in counts:
+        wm, wu = p, 1 - p
+        for i, gi in enumerate(g):
+            wm *= m[i] if gi else 1 - m[i]
+            wu *= u[i] if gi else 1 - u[i]
+        rows.append((*g, wm / (wm + wu)))
+    spark = members.sparkSession
+    table = spark.createDataFrame(rows, ", ".join(f"{c} int" for c in AGREEMENTS) + ", p_same_person double")
+    return scored.join(F.broadcast(table), AGREEMENTS).select("member_id", "candidate_id", *AGREEMENTS, "p_same_person")

@@ -138,6 +138,13 @@ def geocode_failure_model(spark: SparkSession, base: str) -> DataFrame:
     return scores
 
 
+def duplicate_account_model(spark: SparkSession, base: str) -> DataFrame:
+    from geoforge.operators.models import duplicate_account_model as link_accounts
+
+    cur = mem.apply_address_changes(t.address_changes(spark, base), t.members(spark, base))
+    return link_accounts(t.members(spark, base), cur)
+
+
 # Reports --------------------------------------------------------------------
 
 def match_rate_by_source(spark: SparkSession, base: str) -> DataFrame:

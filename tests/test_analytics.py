@@ -132,3 +132,36 @@ def test_next_in_order_matches_lead_and_lag(spark):
     got_lag = {(r["g"], r["o"]): r["p_v"] for r in
                next_in_order(df, ["g"], ["o"], ["v"], prefix="p_", descending=True, partitions=5).collect()}
     assert got_lead == want_lead and got_lag == want_lag
+
+
+def test_duplicate_model_ranks_planted_duplicates_first(spark):
+    from datetime import datetime
+
+    from geoforge.operators.models import duplicate_account_model
+
+    rnd = random.Random(11)
+    firsts = ["Ann", "Bob", "Cy", "Dee", "Eve", "Fay", "Gus", "Hal"]
+    lasts = [f"Last{i}" for i in range(40)]
+    rows, addrs, dup_pairs = [], [], set()
+    # Made-up accounts: 300 people, 60 of them with a second account that keeps most details.
+    for i in range(300):
+        f, l = rnd.choice(firsts), rnd.choice(lasts)
+        rows.append((i, f[0] + l, f, l, "pw", True, f"{f[0]}{l}{i}@x.org".lower(), datetime(2025, 1, 1), None))
+        addrs.append((i, f"{i} MAIN ST", "", "T", "MA", f"{1000 + i % 50:05d}", "USA", i, datetime(2026, 1, 1)))
+    for j in range(60):
+        src = rows[j]
+        new = 1000 + j
+        email = src[6] if j % 3 else src[6].upper()
+        rows.append((new, src[1], src[2], src[3], "pw", True, email, datetime(2025, 2, 1), None))
+        addrs.append((new, f"{j} Main Street", "", "T", "MA", addrs[j][5], "USA", new, datetime(2026, 1, 1)))
+        dup_pairs.add((new, j))
+    members = spark.createDataFrame(rows, "member_id bigint, username string, first_name string, last_name string, "
+                                          "password string, active boolean, email string, created_at timestamp, updated_at timestamp")
+    current = spark.createDataFrame(addrs, "member_id bigint, address string, address2 string, city string, state string, "
+                                           "zip string, country string, change_id bigint, changed_at timestamp")
+    out = duplicate_account_model(members, current).collect()
+    scores = {(r["member_id"], r["candidate_id"]): r["p_same_person"] for r in out}
+    assert dup_pairs <= set(scores)
+    dup = [scores[p] for p in dup_pairs]
+    other = [v for p, v in scores.items() if p not in dup_pairs]
+    assert other and min(dup) > max(other)
