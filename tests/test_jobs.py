@@ -157,3 +157,53 @@ def test_geocoded_csv_text_reads_back_unchanged(spark, data_root):
                       F.size("f").alias("n"))
     want = g.filter("status = 'ok'").select(*jobs.GEOCODED_FIELDS, "lat", "lng", F.lit(9).alias("n"))
     assert back.exceptAll(want).count() == 0 and want.exceptAll(back).count() == 0
+
+
+def test_generate_and_geocode_files(spark, scratch):
+    names = spark.createDataFrame([(0, "name"), (1, "Wren"), (2, "Ash")], "pos bigint, name string")
+    addrs = spark.createDataFrame([(0, "A"), (1, "12 Main Street,, Lowell, MA, 01852,USA,,,"), (2, "1 Nowhere Rd,,X,MA,,USA")],
+                                  "pos bigint, line string")
+    out = jobs.generate_and_geocode_files(spark, names, addrs, gaz_df(spark, GAZ), 40, 3, "pw", scratch)
+    members = [l for l in _read_bytes(out["members"]).split(b"\r\n") if l]
+    geo = [l for l in _read_bytes(out["geocoded"]).split(b"\r\n") if l]
+    assert len(members) == 40 and 0 < len(geo) < 40
+    assert all(l.endswith(b",12 Main Street,, Lowell, MA, 01852,USA,42.6424569,-71.3086224") for l in geo)
+
+
+def test_sources_replace_only_their_own_output(spark, scratch):
+    a = lines_df(spark, LINES[:1], source="a.csv")
+    b = lines_df(spark, LINES[:1] * 2, source="b.csv", start_id=10)
+    g = gaz_df(spark, GAZ)
+    jobs.geocode_files(a.unionByName(b), g, scratch)
+    jobs.geocode_files(lines_df(spark, LINES[:1] * 3, source="b.csv", start_id=20), g, scratch)
+    per = {}
+    for p in glob.glob(os.path.join(scratch, "geocoded", "source=*", "part-*")):
+        per.setdefault(os.path.basename(os.path.dirname(p)), []).append(open(p, "rb").read())
+    counts = {k: b"".join(v).count(b"\r\n") for k, v in per.items()}
+    assert counts == {"source=a.csv": 1, "source=b.csv": 3}
+
+
+def test_member_load_and_history_tables(spark, scratch):
+    from datetime import datetime
+
+    from geoforge.operators import members as mem
+
+    members = spark.createDataFrame(
+        [(5, "AWren", "Ash", "Wren", "old", True, "a@x", datetime(2025, 1, 1), None)],
+        "member_id bigint, username string, first_name string, last_name string, password string, active boolean, "
+        "email string, created_at timestamp, updated_at timestamp")
+    gen = spark.createDataFrame(
+        [(0, "AWren", "Ash", "Wren", "pw", True, "AWren@test.com"), (1, "BOak", "Bo", "Oak", "pw", True, "BOak@test.com"),
+         (2, "BOak", "Bea", "Oak", "pw", True, "BOak@test.com")],
+        "row_id bigint, username string, first_name string, last_name string, password string, active boolean, email string")
+    added = jobs.load_members_job(members, gen, f"{scratch}/members")
+    table = {r["username"]: r for r in spark.read.parquet(f"{scratch}/members").collect()}
+    assert added == 1 and table["AWren"]["password"] == "old" and not table["AWren"]["is_new"]
+    assert table["BOak"]["first_name"] == "Bo" and table["BOak"]["member_id"] > 5
+    changes = spark.createDataFrame(
+        [(0, 5, "upsert", "1 A ST", None, "T", "MA", "01001", "USA", datetime(2026, 1, 1), datetime(2026, 1, 1)),
+         (1, 5, "upsert", "2 B ST", None, "T", "MA", "01001", "USA", datetime(2026, 2, 1), datetime(2026, 2, 1))],
+        CHANGE_SCHEMA)
+    jobs.write_history(mem.address_history_scd2(changes, members), f"{scratch}/history")
+    h = spark.read.parquet(f"{scratch}/history").orderBy("valid_from").collect()
+    assert [(r["change_id"], r["valid_to"], r["is_current"]) for r in h] == [(0, datetime(2026, 2, 1), False), (1, None, True)]
