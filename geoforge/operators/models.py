@@ -26,7 +26,8 @@ def kmeans_points(points: DataFrame, k: int = 20, max_rounds: int = 100, lng_sca
     cluster) with one array expression over the ``k`` centres, and moves the
     centres to their points' means with a grouped average; only the ``k``
     centres travel to the driver.  Rounds stop when the centres stop moving,
-    which is when no assignment changes, or after ``max_rounds``.
+    (by more than 1e-9 degrees), which is when no assignment changes, or
+    after ``max_rounds``.
     Returns the input columns plus cluster, center_lat, center_lng.
     """
     ensure_checkpoint_dir(points.sparkSession)
@@ -44,9 +45,12 @@ def kmeans_points(points: DataFrame, k: int = 20, max_rounds: int = 100, lng_sca
         for r in means:
             moved[r["cluster"]] = (r["x"], r["y"])
         new = [moved[i] for i in range(len(centres))]
-        if new == centres:
-            break
+        # Means can differ in the last bit between rounds (summation order),
+        # so "unchanged" allows a movement far below any assignment change.
+        shift = max(abs(a - b) for c, d in zip(new, centres) for a, b in zip(c, d))
         centres = new
+        if shift <= 1e-9:
+            break
     cx = F.array(*[F.lit(x) for x, _ in centres])
     cy = F.array(*[F.lit(y) for _, y in centres])
     out = p.withColumn("cluster", assign(centres))
