@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 
 from geoforge.functions.geo import haversine_m, usable_coordinates
 from geoforge.functions.keys import KEY_COLUMNS, with_keys
+from geoforge.sources.tables import spread
 
 
 def gazetteer_keys(gaz: DataFrame) -> DataFrame:
     """Gazetteer rows with their normalised keys (null fields read as '')."""
-    return with_keys(gaz)
+    return with_keys(spread(gaz, "gaz_id"))
 
 
 def usable_gazetteer(gaz: DataFrame) -> DataFrame:

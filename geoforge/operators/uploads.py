@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from geoforge.functions.keys import KEY_COLUMNS, with_keys
 from geoforge.functions.text import csv_fields, drop_trailing_cr, field, is_blank
-from geoforge.sources.tables import ADDRESS_FIELDS
+from geoforge.sources.tables import ADDRESS_FIELDS, spread
 
 LINE_META = ["line_id", "source", "line_no"]
 
@@ -31,6 +31,7 @@ def parse_lines(lines: DataFrame, keep: list[str] | None = None) -> DataFrame:
     ignored, but counted in ``n_fields``.
     """
     keep = lines.columns if keep is None else keep
+    lines = spread(lines, "line_id")
     parsed = filter_blank_rows(lines).select(*keep, csv_fields(drop_trailing_cr(F.col("line"))).alias("_f"))
     return parsed.select(
         *keep,
@@ -83,7 +84,7 @@ def validate_address_lines(lines: DataFrame) -> DataFrame:
     """
     blank = is_blank(F.col("line"))
     fields = csv_fields(drop_trailing_cr(F.col("line")))
-    df = lines.select(*LINE_META, blank.alias("_blank"), fields.alias("_f"))
+    df = spread(lines, "line_id").select(*LINE_META, blank.alias("_blank"), fields.alias("_f"))
     df = df.select(
         *LINE_META, "_blank", F.size("_f").alias("_n"),
         *[field(F.col("_f"), i + 1).alias(name) for i, name in enumerate(ADDRESS_FIELDS)],

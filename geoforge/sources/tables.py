@@ -51,3 +51,17 @@ def name_pool(spark: SparkSession, base: str) -> DataFrame:
 
 def address_pool(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "address_pool")
+
+
+def spread(df: DataFrame, key: str) -> DataFrame:
+    """Hash-partition ``df`` on ``key`` when it has fewer partitions than the cluster has cores.
+
+    Per-row parsing is the costly part of most jobs; a table stored as a few
+    large row groups is read as a few tasks, which would leave most cores
+    idle.  Inputs that are already split finely enough are left untouched,
+    so no shuffle is added at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores, key)
