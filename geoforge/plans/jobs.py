@@ -47,16 +47,21 @@ def geocoded_csv_frame(geocoded: DataFrame) -> DataFrame:
     return _ordered_text(ok, ["line_no", "line_id"], text, ["source"])
 
 
-def geocode_files(lines: DataFrame, gaz: DataFrame, out_dir: str) -> dict[str, str]:
+def geocode_files(lines: DataFrame, gaz: DataFrame, out_dir: str, on_error: str = "keep") -> dict[str, str]:
     """Geocode upload lines; write one CSV output per source and the rejects table.
 
     The geocoded rows are checkpointed once so both outputs come from one
-    computation; outputs of sources not in this run are left alone.
+    computation; outputs of sources not in this run are left alone.  With
+    ``on_error='stop'`` each source's CSV output holds only the lines before
+    its first failing line, as a run that stops at the first error would.
     """
+    if on_error not in ("keep", "stop"):
+        raise ValueError("on_error must be 'keep' or 'stop'")
     ensure_checkpoint_dir(lines.sparkSession)
     geocoded = lookup.geocode_lines(lines, gaz, ["line_id", "source", "line_no", "line"]).checkpoint()
     csv_dir, rejects_dir = f"{out_dir}/geocoded", f"{out_dir}/rejects"
-    write_text_lines(geocoded_csv_frame(geocoded), csv_dir, ["source"])
+    written = lookup.stop_at_first_failure(geocoded) if on_error == "stop" else geocoded
+    write_text_lines(geocoded_csv_frame(written), csv_dir, ["source"])
     bad = geocoded.filter(F.col("status") != "ok")
     reason = F.when(F.col("status") == "malformed", lookup.REJECT_REASONS["malformed"]).otherwise(
         lookup.REJECT_REASONS["not_found"]
@@ -65,11 +70,11 @@ def geocode_files(lines: DataFrame, gaz: DataFrame, out_dir: str) -> dict[str, s
     return {"geocoded": csv_dir, "rejects": rejects_dir}
 
 
-def geocode_file(spark: SparkSession, paths, gaz: DataFrame, out_dir: str) -> dict[str, str]:
+def geocode_file(spark: SparkSession, paths, gaz: DataFrame, out_dir: str, on_error: str = "keep") -> dict[str, str]:
     """Geocode headerless address CSV files end to end: read, geocode, write outputs and rejects."""
     from geoforge.sources.files import read_address_lines
 
-    return geocode_files(read_address_lines(spark, paths), gaz, out_dir)
+    return geocode_files(read_address_lines(spark, paths), gaz, out_dir, on_error)
 
 
 def member_text(members: DataFrame) -> DataFrame:
@@ -84,12 +89,12 @@ def user_address_text(records: DataFrame) -> DataFrame:
 
 
 def generate_files(spark: SparkSession, names: DataFrame, addresses: DataFrame, n: int, seed: int, password: str,
-                   out_dir: str, domain: str = synth.DEFAULT_DOMAIN) -> dict[str, str]:
+                   out_dir: str, domain: str = synth.DEFAULT_DOMAIN, skip_first: bool = True) -> dict[str, str]:
     """Write the member CSV and the user-address CSV from one set of draws.
 
     Pool sizes are checked (and a missing pool fails to read) before anything is written.
     """
-    gen = synth.generate_members(spark, names, addresses, n, seed, password, domain).checkpoint()
+    gen = synth.generate_members(spark, names, addresses, n, seed, password, domain, skip_first).checkpoint()
     paths = {"members": f"{out_dir}/members", "user_addresses": f"{out_dir}/user_addresses"}
     write_text_lines(member_text(gen), paths["members"])
     write_text_lines(user_address_text(gen), paths["user_addresses"])
@@ -97,9 +102,9 @@ def generate_files(spark: SparkSession, names: DataFrame, addresses: DataFrame,
 
 
 def generate_and_geocode_files(spark: SparkSession, names: DataFrame, addresses: DataFrame, gaz: DataFrame, n: int,
-                               seed: int, password: str, out_dir: str) -> dict[str, str]:
+                               seed: int, password: str, out_dir: str, skip_first: bool = True) -> dict[str, str]:
     """Generate members, geocode their drawn addresses in the same plan, write both CSVs."""
-    gen = synth.generate_members(spark, names, addresses, n, seed, password)
+    gen = synth.generate_members(spark, names, addresses, n, seed, password, skip_first=skip_first)
     geo = lookup.geocode_records(gen, gaz, "row_id").checkpoint()
     paths = {"members": f"{out_dir}/members", "geocoded": f"{out_dir}/geocoded"}
     write_text_lines(member_text(geo), paths["members"])

@@ -53,7 +53,7 @@ def address_pool(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "address_pool")
 
 
-def spread(df: DataFrame, key: str) -> DataFrame:
+def spread(df: DataFrame, key: str | None) -> DataFrame:
     """Hash-partition ``df`` on ``key`` when it has fewer partitions than the cluster has cores.
 
     Per-row parsing is the costly part of most jobs; a table stored as a few
@@ -64,4 +64,4 @@ def spread(df: DataFrame, key: str) -> DataFrame:
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= cores:
         return df
-    return df.repartition(cores, key)
+    return df.repartition(cores, key) if key and key in df.columns else df.repartition(cores)
