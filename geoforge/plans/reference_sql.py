@@ -546,3 +546,19 @@ BY_QUERY.update({
     "export_geocoded_by_date": GEOCODED_BY_EXPORT_DATE,
     "sample_lines_per_source": SAMPLED_LINES,
 })
+
+HOUSEHOLDS = "WITH RECURSIVE " + _CHANGES_CTE + f""",
+w AS (SELECT *, row_number() OVER (PARTITION BY member_id ORDER BY changed_at DESC, change_id DESC) AS _r FROM ch),
+cur AS (SELECT * FROM w WHERE _r = 1 AND op = 'upsert'),
+k AS (SELECT member_id, {_keys()} FROM cur),
+mail AS (SELECT m.member_id, lower(regexp_replace(m.email, '^[\\s\\v]+|[\\s\\v]+$', '', 'g')) AS e
+         FROM members m WHERE m.member_id IN (SELECT member_id FROM cur)),
+links AS (SELECT member_id, 'a|' || k_address || '|' || k_zip AS v FROM k WHERE k_address <> '' AND k_zip <> ''
+          UNION SELECT member_id, 'e|' || e FROM mail WHERE contains(e, '@')),
+edges AS (SELECT a.member_id AS src, b.member_id AS dst FROM links a JOIN links b USING (v)),
+reach(node, label) AS (SELECT src, dst FROM edges UNION SELECT r.node, e.dst FROM reach r JOIN edges e ON e.src = r.label),
+comp AS (SELECT node AS member_id, min(label) AS household_id FROM reach GROUP BY node),
+sizes AS (SELECT household_id, count(*) AS size FROM comp GROUP BY household_id)
+SELECT c.member_id, c.household_id, s.size FROM comp c JOIN sizes s USING (household_id) WHERE s.size >= 2"""
+
+BY_QUERY["household_groups"] = HOUSEHOLDS
