@@ -71,14 +71,17 @@ def _is_held_out(location: F.Column, share: float = 0.2) -> F.Column:
 
 
 def _features() -> Pipeline:
+    """Words, word pairs (a street name with its suffix) and character trigrams, hashed, plus shape flags."""
     words = RegexTokenizer(inputCol="location", outputCol="_words", pattern=r"[\s,]+", toLowercase=True)
+    pairs = NGram(n=2, inputCol="_words", outputCol="_pairs")
     chars = RegexTokenizer(inputCol="location", outputCol="_chars", pattern="", toLowercase=False, minTokenLength=1)
     trigrams = NGram(n=3, inputCol="_chars", outputCol="_tri")
-    tf_w = HashingTF(inputCol="_words", outputCol="_fw", numFeatures=1 << 14)
+    tf_w = HashingTF(inputCol="_words", outputCol="_fw", numFeatures=1 << 16)
+    tf_p = HashingTF(inputCol="_pairs", outputCol="_fp", numFeatures=1 << 16)
     tf_c = HashingTF(inputCol="_tri", outputCol="_fc", numFeatures=1 << 16)
-    assemble = VectorAssembler(inputCols=["_fw", "_fc", "_shape"], outputCol="features")
-    lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01)
-    return Pipeline(stages=[words, chars, trigrams, tf_w, tf_c, assemble, lr])
+    assemble = VectorAssembler(inputCols=["_fw", "_fp", "_fc", "_shape"], outputCol="features")
+    lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=100, regParam=0.003)
+    return Pipeline(stages=[words, pairs, chars, trigrams, tf_w, tf_p, tf_c, assemble, lr])
 
 
 def _with_shape(df: DataFrame) -> DataFrame:
