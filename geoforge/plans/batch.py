@@ -107,6 +107,10 @@ def provider_vs_gazetteer_distance(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def geocode_with_fallback(spark: SparkSession, base: str) -> DataFrame:
+    return repair.geocode_with_fallback(t.address_lines(spark, base), t.gazetteer(spark, base), t.provider_log(spark, base))
+
+
 # Provider call log ------------------------------------------------------------
 
 def geocode_from_provider_log(spark: SparkSession, base: str) -> DataFrame:

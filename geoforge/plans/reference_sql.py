@@ -562,3 +562,14 @@ sizes AS (SELECT household_id, count(*) AS size FROM comp GROUP BY household_id)
 SELECT c.member_id, c.household_id, s.size FROM comp c JOIN sizes s USING (household_id) WHERE s.size >= 2"""
 
 BY_QUERY["household_groups"] = HOUSEHOLDS
+
+FALLBACK_GEOCODES = _PREFIX[:-1] + "," + _ANSWERS_CTE + """
+SELECT g.line_id,
+  CASE WHEN g.matched_by IS NOT NULL THEN g.matched_by WHEN o.lat IS NOT NULL AND o.lng IS NOT NULL THEN 'provider_cache' END AS resolved_by,
+  CASE WHEN g.matched_by IS NOT NULL THEN g.lat WHEN o.lat IS NOT NULL AND o.lng IS NOT NULL THEN o.lat END AS lat,
+  CASE WHEN g.matched_by IS NOT NULL THEN g.lng WHEN o.lat IS NOT NULL AND o.lng IS NOT NULL THEN o.lng END AS lng
+FROM geocoded g LEFT JOIN ok_ans o ON g.matched_by IS NULL
+  AND o.location = g.address || ', ' || g.city || ' ' || g.state || ' ' || g.zip || ' ' || g.country
+WHERE g.n_fields >= 7"""
+
+BY_QUERY["geocode_with_fallback"] = FALLBACK_GEOCODES
