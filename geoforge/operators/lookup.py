@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from geoforge.functions.keys import KEY_COLUMNS, with_keys
-from geoforge.operators.gazetteer import city_points, zip_points
+from geoforge.operators.gazetteer import city_points, usable_gazetteer, zip_points
 from geoforge.operators.uploads import LINE_META, parse_lines
 from geoforge.sources.tables import ADDRESS_FIELDS
 
@@ -47,6 +47,7 @@ def match_keyed(records: DataFrame, gaz: DataFrame, id_col: str) -> DataFrame:
     zip_ok = eligible & (F.col("k_zip") != "") & (F.col("k_country") != "")
     city_ok = eligible & (F.col("k_city") != "") & (F.col("k_state") != "") & (F.col("k_country") != "")
 
+    gaz = usable_gazetteer(gaz) if "k_address" not in gaz.columns else gaz
     zp = zip_points(gaz).filter(~F.col("k_address").startswith(_NO_MATCH)).select(
         F.col("k_address").alias("_za"), F.col("k_zip").alias("_zz"), F.col("k_country").alias("_zc"), "_zp"
     )
