@@ -573,3 +573,10 @@ FROM geocoded g LEFT JOIN ok_ans o ON g.matched_by IS NULL
 WHERE g.n_fields >= 7"""
 
 BY_QUERY["geocode_with_fallback"] = FALLBACK_GEOCODES
+
+GEOCODED_CSV_TEXT = _PREFIX + f"""
+SELECT source, row_number() OVER (PARTITION BY source ORDER BY line_no, line_id) AS out_line,
+  {" || ',' || ".join(_csv_field(c) for c in _FIELDS)} || ',' || CAST(lat AS VARCHAR) || ',' || CAST(lng AS VARCHAR) AS text
+FROM geocoded WHERE status = 'ok'"""
+
+BY_QUERY["sink_geocoded_csv"] = GEOCODED_CSV_TEXT
