@@ -580,3 +580,15 @@ SELECT source, row_number() OVER (PARTITION BY source ORDER BY line_no, line_id)
 FROM geocoded WHERE status = 'ok'"""
 
 BY_QUERY["sink_geocoded_csv"] = GEOCODED_CSV_TEXT
+
+# New accounts take the largest existing member_id plus 1 plus their row_id.
+LOADED_MEMBERS = f"""WITH {_DRAWS_CTE},
+firsts AS (SELECT username, arg_min(row_id, row_id) AS row_id FROM gen GROUP BY username),
+new AS (SELECT g.* FROM gen g JOIN firsts f USING (username, row_id)
+        WHERE g.username NOT IN (SELECT username FROM members))
+SELECT member_id, username, first_name, last_name, password, active, email, false AS is_new FROM members
+UNION ALL
+SELECT (SELECT coalesce(max(member_id), 0) FROM members) + row_id + 1, username, first_name, last_name, 'changeme',
+       true, username || '@test.com', true FROM new"""
+
+BY_QUERY["load_generated_members"] = LOADED_MEMBERS
