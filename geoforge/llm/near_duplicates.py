@@ -26,7 +26,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from geoforge.llm.tokens import NON_SPACE, find_words, mix64, text_chunks
@@ -130,10 +130,11 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFram
 
 
 def _rare_shingles(sets: DataFrame, similarity: float) -> DataFrame:
-    """``(shingle, key, typical)``: the shingles over which a set can meet a partner, rarest first.
+    """``(shingle, key, typical, n, rest)``: the shingles over which a set can meet a partner, rarest first.
 
     Shingles of one set only come first in the order and pair nothing, so they
-    are counted but not kept.  ``typical`` says how common a set's shingles are.
+    are counted but not kept.  ``typical`` says how common a set's shingles are,
+    ``rest`` how many of them come from this one on.
     """
     single = sets.select("key", "n", F.explode("shingles").alias("shingle"))
     shared = single.groupBy("shingle").agg(F.count("*").alias("sets")).where("sets > 1")
@@ -141,8 +142,15 @@ def _rare_shingles(sets: DataFrame, similarity: float) -> DataFrame:
         F.sort_array(F.collect_list(F.struct("sets", "shingle"))).alias("common"), F.sum("sets").alias("sum"))
     length = F.col("n") - F.ceil(F.col("n") * F.lit(round(similarity * 100)) / 100) + 1
     places = F.greatest(F.lit(0), length - (F.col("n") - F.size("common"))).cast("int")
-    return own.select("key", (F.col("sum") / F.col("n")).alias("typical"), F.explode(F.slice("common", 1, places)).alias("at")).select(
-        F.col("at.shingle").alias("shingle"), "key", "typical")
+    return own.select("key", "n", (F.col("sum") / F.col("n")).alias("typical"), F.size("common").alias("size"),
+                      F.posexplode(F.slice("common", 1, places)).alias("at", "rare")).select(
+        F.col("rare.shingle").alias("shingle"), "key", "typical", "n", (F.col("size") - F.col("at")).alias("rest"))
+
+
+def _reachable(similarity: float) -> Column:
+    """Can sets a and b be near if this is the first shingle they share?  Near sets pass at the first that they do share."""
+    percent = round(similarity * 100)
+    return F.least("rest_a", "rest_b") * (100 + percent) >= (F.col("n_a") + F.col("n_b")) * percent
 
 
 def near_duplicate_groups(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", similarity: float = 0.85) -> DataFrame:
@@ -172,17 +180,20 @@ def near_duplicate_groups(documents: DataFrame, id_col: str = "doc_id", text_col
 
     # First each shingle's most typical set against the others, then what still lies apart.
     rare = stored(_rare_shingles(sets, similarity), "rare")
-    centre = rare.groupBy("shingle").agg(F.max(F.struct("typical", "key")).alias("c")).select("shingle", F.col("c.key").alias("b"))
-    first = rare.withColumnRenamed("key", "a").join(centre, "shingle").where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+    def side(rows: DataFrame, name: str, *more: str) -> DataFrame:
+        return rows.select("shingle", F.col("key").alias(name), *[F.col(c).alias(f"{c}_{name}") for c in ("n", "rest", *more)])
+
+    pair = [F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")]
+    centre = rare.groupBy("shingle").agg(F.max(F.struct("typical", "key", "n", "rest")).alias("c")).select("shingle", "c.*")
+    first = side(rare, "a").join(side(centre, "b"), "shingle").where("a <> b").where(_reachable(similarity)).select(*pair).distinct()
     links = stored(_confirmed(first, sets, similarity), "links")
     part = linked_components(links)
-    placed = rare.join(part.withColumnRenamed("node", "key"), "key", "left").select("shingle", "key", F.coalesce("component", "key").alias("part"))
+    placed = rare.join(part.withColumnRenamed("node", "key"), "key", "left").withColumn("part", F.coalesce("component", "key"))
     largest = (placed.groupBy("shingle", "part").agg(F.count("*").alias("n")).groupBy("shingle")
                .agg(F.max(F.struct("n", "part")).alias("most"), F.count("*").alias("parts")).where("parts > 1").select("shingle", F.col("most.part").alias("most")))
-    apart = stored(placed.join(largest, "shingle"), "apart")
-    rest = (apart.where("part <> most").select("shingle", F.col("key").alias("a"), F.col("part").alias("part_a"))
-            .join(apart.select("shingle", F.col("key").alias("b"), F.col("part").alias("part_b"), (F.col("part") == F.col("most")).alias("main")), "shingle")
-            .where("part_a <> part_b and (main or a > b)").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
+    apart = stored(placed.join(largest, "shingle").withColumn("main", F.col("part") == F.col("most")), "apart")
+    rest = (side(apart.where("not main"), "a", "part").join(side(apart, "b", "part", "main"), "shingle")
+            .where("part_a <> part_b and (main_b or a > b)").where(_reachable(similarity)).select(*pair).distinct())
     component = linked_components(links.union(_confirmed(rest, sets, similarity)))
 
     # Names of the groups: the smallest id of all their classes.
