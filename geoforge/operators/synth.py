@@ -124,7 +124,7 @@ def member_records(pairs: DataFrame, password: str, domain: str = DEFAULT_DOMAIN
 
 
 def user_address_records(pairs: DataFrame, drawn: DataFrame) -> DataFrame:
-    """username followed by the drawn address fields: a record the geocoder accepts."""
+    """username followed by the drawn address fields: a record that can be geocoded."""
     u = derive_username(pairs).select("row_id", "username")
     return u.join(drawn, "row_id").select("row_id", "username", *POOL_ADDRESS_FIELDS)
 

@@ -11,7 +11,7 @@ from geoforge.plans import jobs
 
 from helpers import T0, gaz_df, lines_df
 
-GAZ = [("12 MAIN ST", "LOWELL", "MA", "01852", "USA", 42.6424569, -71.3086224),
+GAZ = [("12 MAIN ST", "LOWELL", "MA", "01852", "USA", 40.1250375, -82.5001625),
        ("3 ELM ST", "ALTON", "MA", "01001", "USA", 0.0001, -72.5)]
 # Made-up upload lines; one has a comma inside a quoted username.
 LINES = ["u1,12 Main St,,Lowell,MA,01852,USA,,,", '"Doe, J", 3 ELM STREET,,Alton,Ma,1001,USA',
@@ -26,7 +26,7 @@ def _read_bytes(folder):
 def test_geocode_files_bytes(spark, scratch):
     out = jobs.geocode_files(lines_df(spark, LINES), gaz_df(spark, GAZ), scratch)
     data = _read_bytes(out["geocoded"])
-    assert data == (b"u1,12 Main St,,Lowell,MA,01852,USA,42.6424569,-71.3086224\r\n"
+    assert data == (b"u1,12 Main St,,Lowell,MA,01852,USA,40.1250375,-82.5001625\r\n"
                     b'"Doe, J", 3 ELM STREET,,Alton,Ma,1001,USA,0.0001,-72.5\r\n')
     rej = spark.read.parquet(out["rejects"]).orderBy("line_id").collect()
     assert [(r["line_id"], r["status"]) for r in rej] == [(2, "malformed"), (3, "not_found")]
@@ -167,7 +167,7 @@ def test_generate_and_geocode_files(spark, scratch):
     members = [l for l in _read_bytes(out["members"]).split(b"\r\n") if l]
     geo = [l for l in _read_bytes(out["geocoded"]).split(b"\r\n") if l]
     assert len(members) == 40 and 0 < len(geo) < 40
-    assert all(l.endswith(b",12 Main Street,, Lowell, MA, 01852,USA,42.6424569,-71.3086224") for l in geo)
+    assert all(l.endswith(b",12 Main Street,, Lowell, MA, 01852,USA,40.1250375,-82.5001625") for l in geo)
 
 
 def test_sources_replace_only_their_own_output(spark, scratch):

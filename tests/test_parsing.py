@@ -12,8 +12,8 @@ from helpers import lines_df
 
 # Made-up upload lines covering quoting, padding, short rows and blanks.
 ODD_LINES = [
-    "tpell,27 Jackson Street,,Lowell,MA,01852,USA,,,",
-    '"MQuinine, Jr","97 LAUREL ST",""," Torwood"," MA","02424","USA",,,',
+    "mkoster,4 Juniper Street,,Fernvale,OH,04417,USA,,,",
+    '"Ode, Kim","618 TANNERY RD",""," Brackwell"," OH","04409","USA",,,',
     'a,"say ""hi""",x,y,z,1,USA',
     ",,,,,,",
     "only,three,fields",
@@ -48,7 +48,7 @@ def test_scan_keeps_text_and_counts_fields(spark):
     out = {r["line_id"]: r for r in uploads.scan_address_csv(lines_df(spark, ODD_LINES)).collect()}
     assert len(out) == len(ODD_LINES) - 3
     assert out[0]["zip"] == "01852" and out[0]["n_fields"] == 10
-    assert out[1]["username"] == "MQuinine, Jr" and out[1]["city"] == " Torwood"
+    assert out[1]["username"] == "Ode, Kim" and out[1]["city"] == " Brackwell"
     assert out[2]["address"] == 'say "hi"'
     assert out[4]["n_fields"] == 3 and out[4]["country"] == ""
     assert out[8]["country"] == "US"
@@ -61,7 +61,7 @@ def test_project_marks_short_lines(spark):
 
 def test_location_string_is_verbatim(spark):
     rows = {r["line_id"]: r["location"] for r in uploads.location_string(lines_df(spark, ODD_LINES)).collect()}
-    assert rows[0] == "27 Jackson Street, Lowell MA 01852 USA"
+    assert rows[0] == "4 Juniper Street, Fernvale OH 04417 USA"
     assert rows[3] == ",    "
     assert 4 not in rows
 
