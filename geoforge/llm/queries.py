@@ -6,10 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geoforge.llm.decontamination import find_contamination
+from geoforge.llm.embedding_duplicates import embedding_groups
+from geoforge.llm.licence_scan import find_licences, train_licences
 from geoforge.llm.mixing import mixing_plan
 from geoforge.llm.near_duplicates import near_duplicate_groups
+from geoforge.llm.quality import THRESHOLD as GOOD
+from geoforge.llm.quality import score_quality, train_quality
 from geoforge.llm.secret_scan import KINDS, find_secrets, train_secret_formats
 from geoforge.llm.toxicity import THRESHOLD, score_toxicity, train_toxicity
+from geoforge.llm.url_filter import filter_urls
+
+# Hosts with beginnings of paths, and what holds for them and their subdomains.
+URL_RULES = [("com", "/", "allow"), ("example.com", "/en/", "block"), ("www.example.com", "/en/", "allow"), ("net", "/es/", "block"), ("net", "/fr/", "block")]
 
 
 def _table(spark: SparkSession, base: str, name: str) -> DataFrame:
@@ -59,3 +67,27 @@ def document_secrets(spark: SparkSession, base: str) -> DataFrame:
 
     counts = [F.size(of(k)).cast("bigint").alias(f"n_{k}") for k in KINDS[:3]]
     return found.select("doc_id", *counts, F.sha2(joined(of(*KINDS[:3])), 256).alias("base_sha256"), joined(F.col("secrets")).alias("spans"))
+
+
+def document_quality(spark: SparkSession, base: str) -> DataFrame:
+    """Quality of every document, learned from four fifths of the labels."""
+    docs, labels = _table(spark, base, "documents").select("doc_id", "text"), _table(spark, base, "labels")
+    scored = score_quality(docs, train_quality(docs.where(~_held_out(5, 0)), labels.where(~_held_out(5, 0))))
+    return scored.select("doc_id", _held_out(5, 0).alias("held_out"), "score", (F.col("score") >= GOOD).cast("int").alias("predicted"))
+
+
+def page_verdicts(spark: SparkSession, base: str) -> DataFrame:
+    """Whether the URL of every page is allowed, and by which rule."""
+    rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
+    return filter_urls(_table(spark, base, "pages").select("page_id", "url"), rules).select("page_id", "host", "path", "rule", "verdict")
+
+
+def near_duplicate_embeddings(spark: SparkSession, base: str) -> DataFrame:
+    """The group of near-duplicates of every embedding, and whether it is the one to keep."""
+    return embedding_groups(_table(spark, base, "embeddings"))
+
+
+def document_licences(spark: SparkSession, base: str) -> DataFrame:
+    """Licence statements in every document, by line."""
+    docs = _table(spark, base, "documents")
+    return find_licences(docs, train_licences(docs))
