@@ -9,13 +9,16 @@ enough word pairs with one of its templates.
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from geoforge.session import stored
+
 UNKNOWN = "unknown"
 # Usual wordings by family.
 TEMPLATES = {
@@ -30,13 +33,19 @@ TEMPLATES = {
 # Sentences with words of licences that state none.
 NO_LICENCE = ["The driver lost his license on the way.", "Version 2 of the plan was released under pressure.", "All rights and wrongs were discussed.",
               "This work is under review.", "The general public may use the path free of charge.", "Permission to land was granted."]
-TRAINING_DOCUMENTS, ORDINARY_PARAGRAPHS = 2_000, 5_000
+TRAINING_DOCUMENTS, ORDINARY_PARAGRAPHS = 2_000, 2_000
+# A word is everyday if one in so many ordinary paragraphs has it.
+EVERYDAY = 200
 LEAST_CHANCE, LEAST_SHARED = 0.5, 0.6
 
 
+def _words(text: Column) -> Column:
+    return F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}.]+|\.(?!\p{N})"), lambda w: w != "")
+
+
 def _grams(text: Column) -> Column:
     """Distinct pairs and triples of neighbouring words, in lower case."""
-    words = F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}.]+|\.(?!\p{N})"), lambda w: w != "")
+    words = _words(text)
     pairs = F.zip_with(F.slice(words, 1, F.greatest(F.size(words) - 1, F.lit(0))), F.slice(words, 2, F.greatest(F.size(words), F.lit(1))), lambda a, b: F.concat_ws(" ", a, b))
     triples = F.zip_with(F.slice(pairs, 1, F.greatest(F.size(pairs) - 1, F.lit(0))), F.slice(words, 3, F.greatest(F.size(words), F.lit(1))), lambda a, b: F.concat_ws(" ", a, b))
     return F.array_distinct(F.concat(pairs, F.filter(triples, lambda t: t.isNotNull())))
@@ -44,12 +53,13 @@ def _grams(text: Column) -> Column:
 
 @dataclass
 class LicenceModel:
-    """Families, their intercepts, each word group's weights, and the word pairs and triples of each template."""
+    """Families, their intercepts, each word group's weights, the word pairs and triples of each template, and everyday words."""
 
     families: list[str]
     intercepts: list[float]
     weights: dict[str, list[float]]
     templates: list[tuple[str, list[str]]]
+    everyday: set[str]
 
 
 def train_licences(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", training_documents: int = TRAINING_DOCUMENTS) -> LicenceModel:
@@ -63,14 +73,20 @@ def train_licences(documents: DataFrame, id_col: str = "doc_id", text_col: str =
     ordinary = lines.orderBy(F.xxhash64("text"), "text").limit(ORDINARY_PARAGRAPHS).select(F.lit(UNKNOWN).alias("family"), "text")
     families = [UNKNOWN, *TEMPLATES]
     rows = known.union(ordinary).select(F.array_position(F.lit(families), F.col("family")).cast("double").alias("n"), _grams(F.col("text")).alias("grams"))
-    # Word groups of the templates and counter-examples only: those of ordinary text say nothing.
-    vocabulary = CountVectorizer(inputCol="grams", outputCol="x", binary=True, minDF=1).fit(known.select(_grams(F.col("text")).alias("grams")))
-    data = vocabulary.transform(rows).select((F.col("n") - 1).alias("label"), "x")
-    model = LogisticRegression(featuresCol="x", family="multinomial", regParam=1e-3, elasticNetParam=0.1, standardization=False, maxIter=60).fit(data)
+    # Word groups of the templates and counter-examples, but for those of everyday words only: they say nothing.
+    ordinary = stored(ordinary, "ordinary")
+    often = max(2, ordinary.count() // EVERYDAY)
+    everyday = {r.word for r in ordinary.select(F.explode(F.array_distinct(_words(F.col("text")))).alias("word")).groupBy("word").count().where(F.col("count") >= often).collect()}
+    grams = {g for r in known.select(_grams(F.col("text")).alias("g")).collect() for g in r.g if not everyday.issuperset(g.split())}
+    vocabulary = CountVectorizerModel.from_vocabulary(sorted(grams), inputCol="grams", outputCol="x").setBinary(True)
+    # Ordinary paragraphs are many; together they weigh as much as one family's.
+    weight = F.when(F.col("n") > 1, 1.0).otherwise(10.0 / (len(NO_LICENCE) + ordinary.count()))
+    data = vocabulary.transform(rows).select((F.col("n") - 1).alias("label"), "x", weight.alias("weight")).coalesce(4)
+    model = LogisticRegression(featuresCol="x", weightCol="weight", family="multinomial", regParam=1e-3, standardization=False, maxIter=60).fit(data)
     table = model.coefficientMatrix.toArray()
-    weights = {g: [float(v) for v in table[:, i]] for i, g in enumerate(vocabulary.vocabulary) if abs(table[:, i]).max() > 1e-6}
+    weights = {g: [float(v) for v in table[:, i]] for i, g in enumerate(sorted(grams)) if abs(table[:, i]).max() > 1e-6}
     shapes = spark.createDataFrame([(f, t) for f, ts in TEMPLATES.items() for t in ts], "family string, text string").select("family", _grams(F.col("text")).alias("g")).collect()
-    return LicenceModel(families, [float(v) for v in model.interceptVector], weights, [(r.family, r.g) for r in shapes])
+    return LicenceModel(families, [float(v) for v in model.interceptVector], weights, [(r.family, r.g) for r in shapes], everyday)
 
 
 def _variants(text: str) -> list[str]:
@@ -85,26 +101,39 @@ def find_licences(documents: DataFrame, model: LicenceModel, id_col: str = "doc_
     ``line`` counts from 0, ``shared`` is the part of a template's word groups that the line has.  Null and
     empty texts and texts without a licence have an empty list.  Repeated rows are judged alike.  Other columns are ignored.
     """
-    chances, n = F.lit(model.intercepts), len(model.families)
+    chances = F.lit(model.intercepts)
     weights = F.create_map(*[F.lit(x) for g, w in sorted(model.weights.items()) for x in (g, w)]) if model.weights else F.lit(None).cast("map<string,array<double>>")
     # Every weighted word group has one of these words, so lines without them are unknown and need no sum.
     rare: set[str] = set()
     for gram in sorted(model.weights):
-        if not rare & set(gram.split()):
-            rare.add(max(gram.split(), key=lambda w: (len(w), w)))
-    pattern = "(?i)(" + "|".join(sorted(w.replace(".", r"\.") for w in rare)) + ")" if rare else "(?!)"
+        words = set(gram.split()) - model.everyday
+        if not rare & words:
+            rare.add(max(words, key=lambda w: (len(w), w)))
+    listed = F.lit(sorted(model.weights)) if model.weights else F.array().cast("array<string>")
+    # Grouped by first letter, the pattern gives up on most words at once.
+    letters = {w[0]: "|".join(sorted(re.escape(x[1:]) for x in rare if x[0] == w[0])) for w in sorted(rare)}
+    pattern = r"(?<![\p{L}\p{N}])(?:" + "|".join(f"[{re.escape(a)}{re.escape(a.upper())}](?i:{rest})" for a, rest in letters.items()) + ")" if rare else "(?!)"
     templates = F.lit([f for f, _ in model.templates]), F.array(*[F.lit(g) for _, g in model.templates])
 
-    def judge(line: Column) -> Column:
-        grams = _grams(line["text"])
-        total = F.aggregate(grams, chances, lambda s, g: F.when(F.element_at(weights, g).isNull(), s).otherwise(F.zip_with(s, F.element_at(weights, g), lambda a, b: a + b)))
-        top = F.transform(F.array(total), lambda t: F.struct(F.array_position(t, F.array_max(t)).cast("int").alias("at"),
-                                                             (1 / F.aggregate(t, F.lit(0.0), lambda s, x: s + F.exp(x - F.array_max(t)))).alias("chance")))[0]
-        family = F.element_at(F.lit(model.families), top["at"])
-        shared = F.array_max(F.zip_with(*templates, lambda f, g: F.when(f == family, F.size(F.array_intersect(g, grams)) / F.size(g)).otherwise(0.0)))
-        return F.struct(line["line"].alias("line"), family.alias("family"), top["chance"].alias("chance"), shared.alias("shared"))
+    # One step after the other, so that no value is computed anew wherever it is used.
+    def weigh(x: Column) -> Column:
+        total = F.aggregate(F.array_intersect(listed, x["grams"]), chances, lambda s, g: F.zip_with(s, F.element_at(weights, g), lambda a, b: a + b))
+        return F.struct(x["line"].alias("line"), x["grams"].alias("grams"), total.alias("total"))
+
+    def choose(x: Column) -> Column:
+        most = F.array_max(x["total"])
+        family = F.element_at(F.lit(model.families), F.array_position(x["total"], most).cast("int"))
+        chance = F.exp(most) / F.aggregate(x["total"], F.lit(0.0), lambda s, t: s + F.exp(t))
+        return F.struct(x["line"].alias("line"), x["grams"].alias("grams"), family.alias("family"), chance.alias("chance"))
+
+    def compare(x: Column) -> Column:
+        shared = F.array_max(F.zip_with(*templates, lambda f, g: F.when(f == x["family"], F.size(F.array_intersect(g, x["grams"])) / F.size(g)).otherwise(0.0)))
+        return F.struct(x["line"].alias("line"), x["family"].alias("family"), x["chance"].alias("chance"), shared.alias("shared"))
 
     lines = F.transform(F.split(F.col(text_col).cast("string"), "\n"), lambda t, i: F.struct(i.cast("bigint").alias("line"), t.alias("text")))
     candidates = F.filter(lines, lambda x: x["text"].rlike(pattern))
-    sure = F.filter(F.transform(candidates, judge), lambda x: (x["family"] != UNKNOWN) & (x["chance"] >= LEAST_CHANCE) & (x["shared"] >= LEAST_SHARED))
+    grams = F.transform(candidates, lambda x: F.struct(x["line"].alias("line"), _grams(x["text"]).alias("grams")))
+    likely = F.filter(F.transform(F.transform(grams, weigh), choose), lambda x: x["family"] != UNKNOWN)
+    sure = F.filter(F.transform(likely, compare), lambda x: (x["family"] != UNKNOWN) & (x["chance"] >= LEAST_CHANCE) & (x["shared"] >= LEAST_SHARED))
+    sure = F.when(F.col(text_col).cast("string").rlike(pattern), sure)
     return documents.select(F.col(id_col), F.coalesce(sure, F.array().cast("array<struct<line:bigint,family:string,chance:double,shared:double>>")).alias("licences"))
