@@ -28,7 +28,7 @@ SHARE = 1.5
 MAX_REPEATS = 2
 SHARD_WORDS = 1 << 26
 BLOCKS_PER_SHARD = 64
-SLICE_DOCUMENTS = 20_000
+SLICE_DOCUMENTS = 2_000
 # Levels of the tree that run on one row before nodes are spread over tasks.
 LEVELS_TOGETHER = 6
 
