@@ -85,6 +85,11 @@ def geocode_records(records: DataFrame, gaz: DataFrame, id_col: str) -> DataFram
     return m.withColumn("status", F.when(F.col("matched_by").isNotNull(), "ok").otherwise("not_found"))
 
 
+def geocoded_pool(gaz: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """A step that adds status, lat and lng to an address pool, so that drawn addresses are looked up once."""
+    return lambda pool: geocode_records(pool, gaz, "pos").select(*pool.columns, "status", "lat", "lng")
+
+
 def geocode_lines(lines: DataFrame, gaz: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Parsed non-blank lines with status, key columns, matched_by, lat and lng.
 

@@ -2,23 +2,22 @@
 
 Rows come from ``spark.range(n)``; each row draws a first name, a last name
 and an address line by position with a seeded hash (see
-``geoforge.functions.draws``), then joins the pools on position.  The pools
-are small lookup tables: they are broadcast when their row count is below a
-checked bound, otherwise joined by a regular shuffle join.  Generated rows
-are never shuffled on the broadcast path.
+``geoforge.functions.draws``), then joins the pools on position.  Spark
+broadcasts pools whose size it knows to be small, so generated rows aren't shuffled.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geoforge.functions.draws import draw_position
 from geoforge.functions.text import csv_fields, field, strip_ws
+from geoforge.session import stored
 from geoforge.sources.tables import POOL_ADDRESS_FIELDS
 
-# Pools with at most this many rows are broadcast to every task.
-BROADCAST_POOL_ROWS = 2_000_000
 DEFAULT_DOMAIN = "test.com"
 ROWS_PER_PARTITION = 1_000_000
 
@@ -50,10 +49,6 @@ def _pool_size(pool: DataFrame) -> int:
     return size
 
 
-def _lookup(pool: DataFrame, size: int) -> DataFrame:
-    return F.broadcast(pool) if size <= BROADCAST_POOL_ROWS else pool
-
-
 def generate_rows(spark: SparkSession, n: int) -> DataFrame:
     """Exactly n rows with row_id 0..n-1."""
     if n is None or n < 0:
@@ -75,8 +70,8 @@ def sample_name_pairs(spark: SparkSession, names: DataFrame, n: int, seed: int,
         draw_position(seed, "first", F.col("row_id"), size, skip_first).alias("first_pos"),
         draw_position(seed, "last", F.col("row_id"), size, skip_first).alias("last_pos"),
     )
-    first = _lookup(pool.select(F.col("pos").alias("first_pos"), F.col("name").alias("first_name")), size)
-    last = _lookup(pool.select(F.col("pos").alias("last_pos"), F.col("name").alias("last_name")), size)
+    first = pool.select(F.col("pos").alias("first_pos"), F.col("name").alias("first_name"))
+    last = pool.select(F.col("pos").alias("last_pos"), F.col("name").alias("last_name"))
     return rows.join(first, "first_pos").join(last, "last_pos").select(
         "row_id", "first_pos", "last_pos", "first_name", "last_name"
     )
@@ -85,7 +80,7 @@ def sample_name_pairs(spark: SparkSession, names: DataFrame, n: int, seed: int,
 def sample_addresses(spark: SparkSession, addresses: DataFrame, n: int, seed: int, skip_first: bool = True) -> DataFrame:
     """row_id, addr_pos and the six address fields of the drawn pool line."""
     size = _pool_size(addresses)
-    pool = _lookup(scan_address_pool(addresses).withColumnRenamed("pos", "addr_pos"), size)
+    pool = scan_address_pool(addresses).withColumnRenamed("pos", "addr_pos")
     rows = generate_rows(spark, n).select(
         "row_id", draw_position(seed, "address", F.col("row_id"), size, skip_first).alias("addr_pos")
     )
@@ -123,38 +118,37 @@ def member_records(pairs: DataFrame, password: str, domain: str = DEFAULT_DOMAIN
     )
 
 
-def user_address_records(pairs: DataFrame, drawn: DataFrame) -> DataFrame:
-    """username followed by the drawn address fields: a record that can be geocoded."""
-    u = derive_username(pairs).select("row_id", "username")
-    return u.join(drawn, "row_id").select("row_id", "username", *POOL_ADDRESS_FIELDS)
-
-
 def generate_members(
     spark: SparkSession, names: DataFrame, addresses: DataFrame, n: int, seed: int, password: str,
-    domain: str = DEFAULT_DOMAIN, skip_first: bool = True,
+    domain: str = DEFAULT_DOMAIN, skip_first: bool = True, extend_pool: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """Member record and drawn address for every row_id, from one set of draws.
 
+    ``extend_pool`` may add columns to the address pool, one row per ``pos``; every
+    row that draws the address gets them.
+
     Both draws are computed from row_id alone, so the name side and the
     address side are built in the same pass over ``range(n)`` without a join
     on row_id.
     """
     name_size, addr_size = _pool_size(names), _pool_size(addresses)
     npool = scan_name_pool(names)
-    apool = _lookup(scan_address_pool(addresses).withColumnRenamed("pos", "addr_pos"), addr_size)
+    apool = scan_address_pool(addresses)
+    # Stored, the extended pool has a known size and can be broadcast like a plain one.
+    apool = (stored(extend_pool(apool), "pool") if extend_pool else apool).withColumnRenamed("pos", "addr_pos")
     rows = generate_rows(spark, n).select(
         "row_id",
         draw_position(seed, "first", F.col("row_id"), name_size, skip_first).alias("first_pos"),
         draw_position(seed, "last", F.col("row_id"), name_size, skip_first).alias("last_pos"),
         draw_position(seed, "address", F.col("row_id"), addr_size, skip_first).alias("addr_pos"),
     )
-    first = _lookup(npool.select(F.col("pos").alias("first_pos"), F.col("name").alias("first_name")), name_size)
-    last = _lookup(npool.select(F.col("pos").alias("last_pos"), F.col("name").alias("last_name")), name_size)
+    first = npool.select(F.col("pos").alias("first_pos"), F.col("name").alias("first_name"))
+    last = npool.select(F.col("pos").alias("last_pos"), F.col("name").alias("last_name"))
     joined = rows.join(first, "first_pos").join(last, "last_pos").join(apool, "addr_pos")
     u = username_of(F.col("first_name"), F.col("last_name"))
     return joined.select(
         "row_id", u.alias("username"), "first_name", "last_name", F.lit(password).alias("password"),
-        F.lit(True).alias("active"), F.concat(u, F.lit("@" + domain)).alias("email"), *POOL_ADDRESS_FIELDS,
+        F.lit(True).alias("active"), F.concat(u, F.lit("@" + domain)).alias("email"), *[c for c in apool.columns if c != "addr_pos"],
     )
 
 

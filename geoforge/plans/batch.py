@@ -277,20 +277,19 @@ def member_records(spark: SparkSession, base: str) -> DataFrame:
 
 
 def user_address_records(spark: SparkSession, base: str) -> DataFrame:
-    return synth.user_address_records(sample_name_pairs(spark, base), sample_addresses(spark, base))
+    return generate_members(spark, base).select("row_id", *GEOCODED_CSV_FIELDS)
 
 
-def generate_members(spark: SparkSession, base: str) -> DataFrame:
+def generate_members(spark: SparkSession, base: str, extend_pool=None) -> DataFrame:
     return synth.generate_members(
         spark, t.name_pool(spark, base), t.address_pool(spark, base), generation_size(spark, base),
-        DEFAULT_SEED, DEFAULT_PASSWORD,
+        DEFAULT_SEED, DEFAULT_PASSWORD, extend_pool=extend_pool,
     )
 
 
 def generate_and_geocode(spark: SparkSession, base: str) -> DataFrame:
-    gen = generate_members(spark, base)
-    g = lookup.geocode_records(gen, t.gazetteer(spark, base), "row_id")
-    return g.select("row_id", "username", "address", "address2", "city", "state", "zip", "country", "status", "lat", "lng")
+    gen = generate_members(spark, base, lookup.geocoded_pool(t.gazetteer(spark, base)))
+    return gen.select("row_id", *GEOCODED_CSV_FIELDS, "status", "lat", "lng")
 
 
 def draw_uniformity_check(spark: SparkSession, base: str) -> DataFrame:

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from geoforge.functions.dates import utc_date
 from geoforge.plans import jobs
 from geoforge.session import work_dir
 from geoforge.sources import tables as t
@@ -36,12 +37,12 @@ def geocode_restart_after_stop(spark: SparkSession, base: str, parts: int = 4) -
 def export_geocoded_by_date(spark: SparkSession, base: str) -> DataFrame:
     """Export all lines, then again the lines of the later dates, to one date-partitioned table.
 
-    The second run replaces only the later dates' partitions.
+    The second run replaces only the later dates' partitions, and is given whole dates.
     """
     lines, gaz = t.address_lines(spark, base), t.gazetteer(spark, base)
     out = work_dir(spark, "geocoded-by-date")
     lo, hi = lines.agg(F.min("exported_at"), F.max("exported_at")).first()
     middle = lo + (hi - lo) / 2
     jobs.export_geocoded_by_date(lines, gaz, out)
-    jobs.export_geocoded_by_date(lines.filter(F.col("exported_at") >= F.lit(middle)), gaz, out)
+    jobs.export_geocoded_by_date(lines.filter(utc_date(F.col("exported_at")) >= utc_date(F.lit(middle))), gaz, out)
     return spark.read.parquet(out)

@@ -103,9 +103,9 @@ def generate_files(spark: SparkSession, names: DataFrame, addresses: DataFrame,
 
 def generate_and_geocode_files(spark: SparkSession, names: DataFrame, addresses: DataFrame, gaz: DataFrame, n: int,
                                seed: int, password: str, out_dir: str, skip_first: bool = True) -> dict[str, str]:
-    """Generate members, geocode their drawn addresses in the same plan, write both CSVs."""
-    gen = synth.generate_members(spark, names, addresses, n, seed, password, skip_first=skip_first)
-    geo = lookup.geocode_records(gen, gaz, "row_id").checkpoint()
+    """Generate members from a pool of geocoded addresses, write both CSVs."""
+    geo = synth.generate_members(spark, names, addresses, n, seed, password, skip_first=skip_first,
+                                 extend_pool=lookup.geocoded_pool(gaz)).checkpoint()
     paths = {"members": f"{out_dir}/members", "geocoded": f"{out_dir}/geocoded"}
     write_text_lines(member_text(geo), paths["members"])
     ok = geo.filter(F.col("status") == "ok")
@@ -204,11 +204,15 @@ def read_restartable(spark: SparkSession, out_dir: str) -> DataFrame:
 # Date-partitioned export ----------------------------------------------------------
 
 def export_geocoded_by_date(lines: DataFrame, gaz: DataFrame, out_dir: str) -> None:
-    """Write geocoded lines partitioned by UTC export date, replacing only the dates present."""
+    """Write geocoded lines partitioned by UTC export date, replacing only the dates present.
+
+    A date present is replaced whole, so ``lines`` must hold all of its lines.
+    """
     g = lookup.geocode_lines(lines, gaz, ["line_id", "source", "line_no", "exported_at"])
     g = g.select(*GEOCODED_COLUMNS, utc_date(F.col("exported_at")).alias("export_date"))
     (
-        g.repartition("export_date")
+        # Dates with many lines are split over several tasks.
+        g.hint("rebalance", "export_date")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("export_date")

@@ -207,3 +207,15 @@ def test_member_load_and_history_tables(spark, scratch):
     jobs.write_history(mem.address_history_scd2(changes, members), f"{scratch}/history")
     h = spark.read.parquet(f"{scratch}/history").orderBy("valid_from").collect()
     assert [(r["change_id"], r["valid_to"], r["is_current"]) for r in h] == [(0, datetime(2026, 2, 1), False), (1, None, True)]
+
+
+def test_second_export_keeps_the_morning_of_the_day_it_begins_with(spark, scratch):
+    from geoforge.plans import incremental
+
+    # The middle of the exports falls between the two groups of lines of one day.
+    early, late = lines_df(spark, LINES), lines_df(spark, LINES, source="late.csv", start_id=50)
+    both = early.unionByName(late.withColumn("exported_at", F.col("exported_at") + F.expr("INTERVAL 9 HOURS")))
+    both.write.parquet(f"{scratch}/address_lines.parquet")
+    gaz_df(spark, GAZ).write.parquet(f"{scratch}/gazetteer.parquet")
+    exported = incremental.export_geocoded_by_date(spark, scratch)
+    assert sorted(r.line_id for r in exported.collect()) == sorted(r.line_id for r in lookup.geocode_table(both, gaz_df(spark, GAZ)).collect())

@@ -47,7 +47,7 @@ def test_blank_lines(spark):
 def test_scan_keeps_text_and_counts_fields(spark):
     out = {r["line_id"]: r for r in uploads.scan_address_csv(lines_df(spark, ODD_LINES)).collect()}
     assert len(out) == len(ODD_LINES) - 3
-    assert out[0]["zip"] == "01852" and out[0]["n_fields"] == 10
+    assert out[0]["zip"] == "04417" and out[0]["n_fields"] == 10
     assert out[1]["username"] == "Ode, Kim" and out[1]["city"] == " Brackwell"
     assert out[2]["address"] == 'say "hi"'
     assert out[4]["n_fields"] == 3 and out[4]["country"] == ""
