@@ -89,7 +89,7 @@ def coordinate_text(c: Column) -> Column:
     decimal so the text stays a plain decimal.
     """
     plain = F.regexp_replace(
-        F.regexp_replace(c.cast("decimal(38,20)").cast("string"), r"0+\z", ""), r"\.\z", ".0"
+        F.regexp_replace(c.cast("decimal(38,37)").cast("string"), r"0+\z", ""), r"\.\z", ".0"
     )
     return (
         F.when(c.isNull(), F.lit(""))

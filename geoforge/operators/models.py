@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import math
+import warnings
+from functools import reduce
+from operator import and_, or_
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
@@ -13,7 +16,7 @@ from pyspark.sql import functions as F
 
 from geoforge.functions.draws import draw_hash
 from geoforge.operators.provider import provider_calls
-from geoforge.session import ensure_checkpoint_dir
+from geoforge.session import ensure_checkpoint_dir, stored
 
 COS_42 = math.cos(math.radians(42.0))
 
@@ -25,9 +28,8 @@ def kmeans_points(points: DataFrame, k: int = 20, max_rounds: int = 100, lng_sca
     round assigns every point to its nearest centre (ties to the lower
     cluster) with one array expression over the ``k`` centres, and moves the
     centres to their points' means with a grouped average; only the ``k``
-    centres travel to the driver.  Rounds stop when the centres stop moving,
-    (by more than 1e-9 degrees), which is when no assignment changes, or
-    after ``max_rounds``.
+    centres travel to the driver.  Rounds stop when no assignment changes,
+    counted in the same pass, or after ``max_rounds``.
     Returns the input columns plus cluster, center_lat, center_lng.
     """
     ensure_checkpoint_dir(points.sparkSession)
@@ -39,18 +41,17 @@ def kmeans_points(points: DataFrame, k: int = 20, max_rounds: int = 100, lng_sca
         d = F.array(*[F.pow(F.col("_x") - F.lit(x), 2) + F.pow(F.col("_y") - F.lit(y), 2) for x, y in cs])
         return (F.array_position(d, F.array_min(d)) - 1).cast("int")
 
+    before = F.lit(-1)
     for _ in range(max_rounds):
-        means = p.groupBy(assign(centres).alias("cluster")).agg(F.avg("_x").alias("x"), F.avg("_y").alias("y")).collect()
-        moved = dict(enumerate(centres))
-        for r in means:
-            moved[r["cluster"]] = (r["x"], r["y"])
-        new = [moved[i] for i in range(len(centres))]
-        # Means can differ in the last bit between rounds (summation order),
-        # so "unchanged" allows a movement far below any assignment change.
-        shift = max(abs(a - b) for c, d in zip(new, centres) for a, b in zip(c, d))
-        centres = new
-        if shift <= 1e-9:
+        now = assign(centres)
+        means = p.groupBy(now.alias("cluster")).agg(
+            F.avg("_x").alias("x"), F.avg("_y").alias("y"), F.count_if(now != before).alias("changed")
+        ).collect()
+        if not any(r["changed"] for r in means):
             break
+        before = now
+        moved = {r["cluster"]: (r["x"], r["y"]) for r in means}
+        centres = [moved.get(i, c) for i, c in enumerate(centres)]
     cx = F.array(*[F.lit(x) for x, _ in centres])
     cy = F.array(*[F.lit(y) for _, y in centres])
     out = p.withColumn("cluster", assign(centres))
@@ -118,60 +119,98 @@ def geocode_failure_model(log: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 # Duplicate accounts: Fellegi-Sunter record linkage ---------------------------------------
 
-AGREEMENTS = ["same_email", "same_first", "same_last", "same_address", "same_zip"]
-
-
-def candidate_pairs(members: DataFrame, current: DataFrame) -> DataFrame:
-    """Pairs (member_id, candidate_id) of accounts sharing a blocking value.
-
-    Blocks are a normalised email, a username, or a current address key with
-    ZIP.  Each account is paired with the first (smallest id) account of each
-    block it is in, so a block of n accounts gives n - 1 pairs, not n^2.
-    """
-    from geoforge.functions.keys import with_keys
-    from geoforge.functions.text import strip_ws
-
-    email = F.lower(strip_ws(F.col("email")))
-    by_email = members.select("member_id", F.concat(F.lit("e|"), email).alias("block")).filter(email.contains("@"))
-    by_name = members.select("member_id", F.concat(F.lit("u|"), F.col("username")).alias("block"))
-    keyed = with_keys(current).filter("k_address != '' AND k_zip != ''")
-    by_addr = keyed.select("member_id", F.concat_ws("|", F.lit("a"), "k_address", "k_zip").alias("block"))
-    blocks = by_email.unionByName(by_name).unionByName(by_addr)
-    first = blocks.groupBy("block").agg(F.min("member_id").alias("candidate_id"))
-    pairs = blocks.join(first, "block").filter(F.col("member_id") != F.col("candidate_id"))
-    return pairs.select("member_id", "candidate_id").distinct()
-
-
-def _profiles(members: DataFrame, current: DataFrame) -> DataFrame:
+DETAILS = ["email", "first", "last", "address", "zip"]
+AGREEMENTS = [f"same_{c}" for c in DETAILS]
+# What counts as evidence; the ZIP follows from the address and would count twice.
+EVIDENCE = ["email", "first", "last", "address"]
+# People keep, and change, each detail at least this often, so no single one decides.
+LEAST_RATE = 0.05
+# Details that two accounts of one person share, and the detail that splits a large block of them.
+BLOCKS = [
+    (("first", "email"), "address"),
+    (("email", "address"), "zip"),
+    (("last", "address", "zip"), "first"),
+    (("first", "address", "zip"), "last"),
+    (("first", "last", "zip"), "address"),
+]
+
+
+def account_details(members: DataFrame, current: DataFrame) -> DataFrame:
+    """member_id and the normalised ``DETAILS`` of every account; missing ones are empty."""
     from geoforge.functions.keys import norm_text, with_keys
     from geoforge.functions.text import strip_ws
 
-    addr = with_keys(current).select("member_id", "k_address", "k_zip")
+    addr = with_keys(current).select("member_id", F.col("k_address").alias("address"), F.col("k_zip").alias("zip"))
     return members.select(
         "member_id",
-        F.lower(strip_ws(F.col("email"))).alias("email"),
+        F.coalesce(F.lower(strip_ws(F.col("email"))), F.lit("")).alias("email"),
         norm_text(F.col("first_name")).alias("first"),
         norm_text(F.col("last_name")).alias("last"),
-    ).join(addr, "member_id", "left")
+    ).join(addr, "member_id", "left").fillna("", ["address", "zip"])
 
 
 def _agreement(a: str, b: str) -> F.Column:
     return F.coalesce((F.col(a) == F.col(b)) & (F.col(a) != ""), F.lit(False)).cast("int")
 
 
-def fellegi_sunter_em(counts: list[tuple[tuple[int, ...], int]], rounds: int = 200, tol: float = 1e-10):
-    """EM for the two-class model with independent agreements; returns (p, m, u).
+def candidate_pairs(accounts: DataFrame, large_block: int = 100) -> DataFrame:
+    """Pairs of accounts (member_id > candidate_id) worth comparing, with their agreements.
 
-    ``counts`` holds (agreement pattern, number of pairs); at most 2^k patterns.
+    Accounts with the same details form one profile, and each is paired with the
+    profile's first account.  Every two profiles that share a block are
+    paired through their first accounts.  A block is a combination of
+    details that few people share (``BLOCKS``); one of more than ``large_block``
+    profiles is split by a further detail.
+    """
+    profiles = accounts.groupBy(*DETAILS).agg(F.min("member_id").alias("member_id"))
+
+    def complete(details):
+        return reduce(and_, [F.col(c) != "" for c in details])
+
+    first = profiles.withColumnRenamed("member_id", "candidate_id")
+    copies = accounts.join(first, DETAILS).where(F.col("member_id") != F.col("candidate_id"))
+    copies = copies.where(reduce(or_, [complete(shared) for shared, _ in BLOCKS]))
+    copies = copies.select("member_id", "candidate_id", *[(F.col(c) != "").cast("int").alias(f"same_{c}") for c in DETAILS])
+
+    def block(number, shared, further):
+        key = F.struct(F.lit(number).alias("rule"), *[F.col(c).alias(f"key_{i}") for i, c in enumerate(shared)])
+        return F.when(complete(shared), F.struct(key.alias("block"), F.col(further).alias("further")))
+
+    # Two-part keys repeat a part, so that all keys have the same shape.
+    keys = F.array(*[block(i, (*shared, shared[-1])[:3], further) for i, (shared, further) in enumerate(BLOCKS)])
+    blocks = profiles.select("*", F.explode(F.array_compact(keys)).alias("_k")).select("member_id", *DETAILS, "_k.*")
+    large = blocks.groupBy("block").count().where(F.col("count") > large_block).select("block", F.lit(True).alias("large"))
+    blocks = blocks.join(large, "block", "left").withColumn("further", F.when(F.col("large"), F.col("further")).otherwise(""))
+    a, b = blocks.alias("a"), blocks.alias("b")
+    same = [_agreement(f"a.{c}", f"b.{c}").alias(f"same_{c}") for c in DETAILS]
+    near = a.join(b, (F.col("a.block") == F.col("b.block")) & (F.col("a.further") == F.col("b.further"))
+                  & (F.col("a.member_id") > F.col("b.member_id")))
+    near = near.select(F.col("a.member_id"), F.col("b.member_id").alias("candidate_id"), *same).distinct()
+    return copies.unionByName(near)
+
+
+def chance_agreement(accounts: DataFrame) -> dict[str, float]:
+    """Per detail, how often two accounts drawn at random agree on it."""
+    values = accounts.select(F.explode(F.array(*[F.struct(F.lit(c).alias("detail"), F.col(c).alias("value")) for c in DETAILS])).alias("_v"))
+    held = values.groupBy("_v").count().groupBy("_v.detail").agg(
+        F.sum(F.when(F.col("_v.value") != "", F.pow("count", F.lit(2)))).alias("same"), F.sum("count").alias("all"))
+    return {r["detail"]: (r["same"] or 0.0) / r["all"] ** 2 for r in held.collect()}
+
+
+def fellegi_sunter_em(counts: list[tuple[tuple[int, ...], int]], u: list[float], total: float, rounds: int = 20_000, tol: float = 1e-10):
+    """EM for the two-class model with independent agreements; returns (p, m).
+
+    ``counts`` holds (agreement pattern, number of candidate pairs); at most 2^k
+    patterns, so rounds are cheap.  The rest of the ``total`` pairs of accounts are
+    taken for different people, who agree at the rates ``u``.  ``p`` is the
+    share of all pairs that are one person.  Warns if the rates still move after ``rounds``.
     """
     k = len(counts[0][0]) if counts else 0
-    total = sum(n for _, n in counts) or 1
-    p, m = 0.1, [0.9] * k
+    p, m = 0.1 * sum(n for _, n in counts) / total, [0.9] * k
 
     def clamp(x):
-        return max(1e-6, min(1 - 1e-6, x))
+        return max(LEAST_RATE, min(1 - LEAST_RATE, x))
 
-    u = [clamp(sum(n * g[i] for g, n in counts) / total) for i in range(k)]
     for _ in range(rounds):
         post = []
         for g, n in counts:
@@ -181,42 +220,38 @@ def fellegi_sunter_em(counts: list[tuple[tuple[int, ...], int]], rounds: int = 2
                 wu *= u[i] if gi else 1 - u[i]
             post.append((g, n, wm / (wm + wu)))
         sm = sum(n * q for _, n, q in post)
-        su = total - sm
-        new_p = clamp(sm / total)
+        new_p = sm / total
         new_m = [clamp(sum(n * q * g[i] for g, n, q in post) / max(sm, 1e-12)) for i in range(k)]
-        new_u = [clamp(sum(n * (1 - q) * g[i] for g, n, q in post) / max(su, 1e-12)) for i in range(k)]
-        delta = abs(new_p - p) + sum(abs(a - b) for a, b in zip(new_m + new_u, m + u))
-        p, m, u = new_p, new_m, new_u
+        delta = abs(new_p - p) / p + sum(abs(a - b) for a, b in zip(new_m, m))
+        p, m = new_p, new_m
         if delta < tol:
             break
-    return p, m, u
+    else:
+        warnings.warn(f"agreement rates still moved by {delta:.1e} after {rounds} rounds", stacklevel=2)
+    return p, m
 
 
 def duplicate_account_model(members: DataFrame, current: DataFrame) -> DataFrame:
     """Probability that each candidate pair of accounts belongs to one person.
 
-    Candidate pairs come from ``candidate_pairs``; each pair gets an
-    agreement pattern over email, first name, last name, address key and
-    ZIP.  The pattern counts (at most 32 rows) are the only data brought to
-    the driver, where EM fits the match and non-match agreement rates of the
-    Fellegi-Sunter model; pairs are then scored by their pattern.  Output:
+    Candidate pairs come from ``candidate_pairs``, with an agreement
+    pattern over email, first name, last name, address key and ZIP.  The
+    pattern counts (at most 16 rows) are the only data brought to the driver,
+    where EM fits the rates at which accounts of one person agree
+    (Fellegi-Sunter); the rates of other pairs are those of random accounts.
+    Pairs are then scored by their pattern.  Output:
     member_id, candidate_id, the agreements and p_same_person.
     """
-    prof = _profiles(members, current)
-    a = prof.select(*[F.col(c).alias("a_" + c) for c in prof.columns])
-    b = prof.select(*[F.col(c).alias("b_" + c) for c in prof.columns])
-    pairs = candidate_pairs(members, current)
-    j = pairs.join(a, F.col("member_id") == F.col("a_member_id")).join(b, F.col("candidate_id") == F.col("b_member_id"))
-    scored = j.select(
-        "member_id", "candidate_id",
-        _agreement("a_email", "b_email").alias("same_email"), _agreement("a_first", "b_first").alias("same_first"),
-        _agreement("a_last", "b_last").alias("same_last"), _agreement("a_k_address", "b_k_address").alias("same_address"),
-        _agreement("a_k_zip", "b_k_zip").alias("same_zip"),
-    ).checkpoint()
-    counts = [(tuple(r[c] for c in AGREEMENTS), r["n"]) for r in scored.groupBy(*AGREEMENTS).agg(F.count("*").alias("n")).collect()]
+    accounts = stored(account_details(members, current), "accounts")
+    scored = stored(candidate_pairs(accounts), "pairs")
+    evidence = [f"same_{c}" for c in EVIDENCE]
+    counts = [(tuple(r[c] for c in evidence), r["n"]) for r in scored.groupBy(*evidence).agg(F.count("*").alias("n")).collect()]
     if not counts:
         return scored.withColumn("p_same_person", F.lit(None).cast("double"))
-    p, m, u = fellegi_sunter_em(counts)
+    chance = chance_agreement(accounts)
+    u = [max(1e-12, min(1 - 1e-6, chance[c])) for c in EVIDENCE]
+    n = accounts.count()
+    p, m = fellegi_sunter_em(counts, u, n * (n - 1) / 2)
     rows = []
     for g, _ in counts:
         wm, wu = p, 1 - p
@@ -225,5 +260,5 @@ def duplicate_account_model(members: DataFrame, current: DataFrame) -> DataFrame
             wu *= u[i] if gi else 1 - u[i]
         rows.append((*g, wm / (wm + wu)))
     spark = members.sparkSession
-    table = spark.createDataFrame(rows, ", ".join(f"{c} int" for c in AGREEMENTS) + ", p_same_person double")
-    return scored.join(F.broadcast(table), AGREEMENTS).select("member_id", "candidate_id", *AGREEMENTS, "p_same_person")
+    table = spark.createDataFrame(rows, ", ".join(f"{c} int" for c in evidence) + ", p_same_person double")
+    return scored.join(F.broadcast(table), evidence).select("member_id", "candidate_id", *AGREEMENTS, "p_same_person")

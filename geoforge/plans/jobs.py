@@ -1,8 +1,8 @@
 """Jobs that write results: CSV outputs, an appended table, a restartable run.
 
-Inputs are resolved (read and validated) before any output is touched, and
-every output folder is written by Spark's file committer, so a reader sees
-either the previous complete output or the new one's complete files.
+Inputs are resolved (read and validated) before any output is touched.  Tables
+that later runs build on are written as new versions and then recorded, so a
+run that stops midway leaves the last version in use.
 """
 
 from __future__ import annotations
@@ -24,6 +24,28 @@ CRLF = "\r\n"
 GEOCODED_FIELDS = ["username", "address", "address2", "city", "state", "zip", "country"]
 
 
+def _latest_version(spark: SparkSession, table_dir: str) -> str | None:
+    log = read_parquet_if_exists(spark, f"{table_dir}/_versions")
+    return None if log is None else log.agg(F.max_by("path", "version")).first()[0]
+
+
+def read_latest_version(spark: SparkSession, table_dir: str) -> DataFrame | None:
+    """The last recorded version of a table, or None before the first."""
+    path = _latest_version(spark, table_dir)
+    return None if path is None else spark.read.parquet(path)
+
+
+def commit_version(df: DataFrame, table_dir: str) -> str:
+    """Write ``df`` as a new version of a table, then record it; returns the version's folder."""
+    spark = df.sparkSession
+    path = f"{table_dir}/versions/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    log = read_parquet_if_exists(spark, f"{table_dir}/_versions")
+    version = 0 if log is None else log.agg(F.max("version")).first()[0] + 1
+    spark.createDataFrame([(version, path)], "version bigint, path string").write.mode("append").parquet(f"{table_dir}/_versions")
+    return path
+
+
 def _ordered_text(df: DataFrame, order: list[str], text: F.Column, group: list[str] | None = None) -> DataFrame:
     """Rows range-partitioned and sorted so part files concatenate in order."""
     keys = (group or []) + order
@@ -40,18 +62,26 @@ def write_text_lines(df: DataFrame, path: str, partition_by: list[str] | None =
     w.text(path)
 
 
-def geocoded_csv_frame(geocoded: DataFrame) -> DataFrame:
-    """The 'ok' rows as nine-field CSV text, ordered per source by (line_no, line_id)."""
+def geocoded_csv_frame(geocoded: DataFrame, sources: DataFrame) -> DataFrame:
+    """The 'ok' rows as nine-field CSV text, ordered per source by (line_no, line_id).
+
+    Each of ``sources`` without such a row gets one blank line.
+    """
     ok = geocoded.filter(F.col("status") == "ok")
     text = csv_line(*[F.col(c) for c in GEOCODED_FIELDS], coordinate_text(F.col("lat")), coordinate_text(F.col("lng")))
-    return _ordered_text(ok, ["line_no", "line_id"], text, ["source"])
+    rows = ok.select("source", "line_no", "line_id", text.alias("value"))
+    blank = sources.select("source").subtract(ok.select("source")).withColumn("value", F.lit(""))
+    return _ordered_text(rows.unionByName(blank, allowMissingColumns=True), ["line_no", "line_id"], F.col("value"), ["source"])
 
 
 def geocode_files(lines: DataFrame, gaz: DataFrame, out_dir: str, on_error: str = "keep") -> dict[str, str]:
     """Geocode upload lines; write one CSV output per source and the rejects table.
 
     The geocoded rows are checkpointed once so both outputs come from one
-    computation; outputs of sources not in this run are left alone.  With
+    computation; outputs and rejects of sources not in this run are kept.  A
+    source without any written line gets a single blank line, which readers of
+    address files skip, in place of its earlier output.  The rejects of all
+    sources are a new table version; the returned path is that version's.  With
     ``on_error='stop'`` each source's CSV output holds only the lines before
     its first failing line, as a run that stops at the first error would.
     """
@@ -61,13 +91,17 @@ def geocode_files(lines: DataFrame, gaz: DataFrame, out_dir: str, on_error: str
     geocoded = lookup.geocode_lines(lines, gaz, ["line_id", "source", "line_no", "line"]).checkpoint()
     csv_dir, rejects_dir = f"{out_dir}/geocoded", f"{out_dir}/rejects"
     written = lookup.stop_at_first_failure(geocoded) if on_error == "stop" else geocoded
-    write_text_lines(geocoded_csv_frame(written), csv_dir, ["source"])
+    write_text_lines(geocoded_csv_frame(written, geocoded), csv_dir, ["source"])
     bad = geocoded.filter(F.col("status") != "ok")
     reason = F.when(F.col("status") == "malformed", lookup.REJECT_REASONS["malformed"]).otherwise(
         lookup.REJECT_REASONS["not_found"]
     )
-    bad.select("line_id", "source", "line_no", "line", "status", reason.alias("error")).write.mode("overwrite").parquet(rejects_dir)
-    return {"geocoded": csv_dir, "rejects": rejects_dir}
+    rejects = bad.select("line_id", "source", "line_no", "line", "status", reason.alias("error"))
+    earlier = read_latest_version(lines.sparkSession, rejects_dir)
+    if earlier is not None:
+        here = geocoded.select(F.col("source").alias("_source")).distinct()
+        rejects = rejects.unionByName(earlier.join(here, F.col("source").eqNullSafe(F.col("_source")), "left_anti"))
+    return {"geocoded": csv_dir, "rejects": commit_version(rejects, rejects_dir)}
 
 
 def geocode_file(spark: SparkSession, paths, gaz: DataFrame, out_dir: str, on_error: str = "keep") -> dict[str, str]:
@@ -261,13 +295,6 @@ def check_member_emails_job(members: DataFrame, out_dir: str) -> dict[str, str]:
 
 # Change feed into a member-keyed table ----------------------------------------------------------
 
-def _latest_version(spark: SparkSession, table_dir: str) -> str | None:
-    log = read_parquet_if_exists(spark, f"{table_dir}/_versions")
-    if log is None:
-        return None
-    return log.orderBy(F.col("version").desc()).first()["path"]
-
-
 def upsert_changes(spark: SparkSession, changes: DataFrame, members: DataFrame, table_dir: str) -> dict[str, int]:
     """Merge a batch of changes into the member-keyed table of winning changes.
 
@@ -284,13 +311,10 @@ def upsert_changes(spark: SparkSession, changes: DataFrame, members: DataFrame,
     tag = uuid.uuid4().hex
     unknown.write.parquet(f"{table_dir}/quarantine/batch={tag}")
     incoming = mem.latest_changes(mem.clean_changes(changes, members))
-    current = _latest_version(spark, table_dir)
-    merged = incoming if current is None else incoming.unionByName(spark.read.parquet(current))
+    current = read_latest_version(spark, table_dir)
+    merged = incoming if current is None else incoming.unionByName(current)
     winners = mem.latest_changes(merged).select("member_id", "changed_at", "change_id", "op", *mem.CHANGE_FIELDS)
-    path = f"{table_dir}/versions/{tag}"
-    winners.repartition("member_id").write.parquet(path)
-    version = 0 if current is None else spark.read.parquet(f"{table_dir}/_versions").agg(F.max("version")).first()[0] + 1
-    spark.createDataFrame([(version, path)], "version bigint, path string").write.mode("append").parquet(f"{table_dir}/_versions")
+    commit_version(winners, table_dir)
     counts["quarantined"] = spark.read.parquet(f"{table_dir}/quarantine/batch={tag}").count()
     return counts
 
@@ -299,7 +323,7 @@ def read_current_table(spark: SparkSession, table_dir: str) -> DataFrame:
     """Members whose winning change is an upsert, as in ``apply_address_changes``."""
     from geoforge.operators.members import CURRENT_COLUMNS
 
-    return spark.read.parquet(_latest_version(spark, table_dir)).filter(F.col("op") == "upsert").select(*CURRENT_COLUMNS)
+    return read_latest_version(spark, table_dir).filter(F.col("op") == "upsert").select(*CURRENT_COLUMNS)
 
 
 def write_history(history: DataFrame, path: str) -> None:
@@ -313,10 +337,11 @@ def write_history(history: DataFrame, path: str) -> None:
 def load_members_job(members: DataFrame, generated: DataFrame, path: str) -> int:
     """Write the member table with generated usernames merged in; existing rows unchanged.
 
-    Returns the number of accounts added.
+    The result is a new version under ``path`` (see ``read_latest_version``), so
+    ``members`` may be its last one and is never lost.  Returns the number of accounts added.
     """
     from geoforge.operators.members import load_generated_members
 
     merged = load_generated_members(members, generated).checkpoint()
-    merged.write.mode("overwrite").parquet(path)
+    commit_version(merged, path)
     return merged.filter("is_new").count()

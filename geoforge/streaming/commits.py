@@ -20,7 +20,7 @@ from geoforge.sources.tables import read_parquet_if_exists
 def commit_batch(df: DataFrame, out_dir: str, epoch: int) -> None:
     spark = df.sparkSession
     path = f"{out_dir}/epochs/epoch={epoch}/attempt={uuid.uuid4().hex}"
-    df.write.parquet(path)
+    df.withColumn("_epoch", F.lit(epoch).cast("bigint")).write.parquet(path)
     spark.createDataFrame([(epoch, path)], "epoch bigint, path string").write.mode("append").parquet(f"{out_dir}/_commits")
 
 
@@ -36,13 +36,8 @@ def committed_paths(spark: SparkSession, out_dir: str, before_epoch: int | None
 
 def read_committed(spark: SparkSession, out_dir: str, schema: str, before_epoch: int | None = None,
                    with_epoch: bool = False) -> DataFrame:
-    """Union of the committed attempts (optionally only epochs before ``before_epoch``)."""
-    parts = committed_paths(spark, out_dir, before_epoch)
-    if not parts:
-        empty = spark.createDataFrame([], schema)
-        return empty.withColumn("_epoch", F.lit(None).cast("bigint")) if with_epoch else empty
-    frames = [spark.read.schema(schema).parquet(p).withColumn("_epoch", F.lit(e)) for e, p in parts]
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
+    """The committed attempts (optionally only epochs before ``before_epoch``), in one read."""
+    paths = [path for _, path in committed_paths(spark, out_dir, before_epoch)]
+    schema = f"{schema}, _epoch bigint"
+    out = spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
     return out if with_epoch else out.drop("_epoch")

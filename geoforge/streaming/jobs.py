@@ -30,37 +30,23 @@ def _start(df: DataFrame, fn, checkpoint: str, mode: str = "append", trigger: di
 GEOCODED_SCHEMA = lookup.geocoded_schema()
 
 
-def _first_arrival(key, batches, state):
-    """Per file line: emit its smallest line_id the first time it is seen, then nothing."""
-    import pandas as pd
-
-    frames = list(batches)
-    if state.exists or not frames:
-        return
-    pdf = pd.concat(frames, ignore_index=True)
-    state.update((True,))
-    yield pdf.loc[[pdf["line_id"].idxmin()]]
-
-
 def geocode_upload_stream(lines: DataFrame, gaz: DataFrame, out_dir: str, checkpoint: str,
                           trigger: dict | None = None) -> StreamingQuery:
     """Geocode each (source, line_no) once, from its first arrival (smallest line_id).
 
-    Blank lines are dropped; keyed streaming state on (source, line_no)
-    remembers which file lines were already emitted, so a re-sent file adds
-    nothing and, within one micro-batch, the smallest line_id wins.  The state
-    lives in the query's checkpointed state store.  Each micro-batch's new
-    lines are geocoded and committed.
+    Blank lines are dropped.  Each micro-batch keeps the smallest line_id of
+    every file line that no earlier micro-batch has committed, so a re-sent file
+    adds nothing; the output itself is the memory, and no stream state grows.
     """
-    nb = lines.filter(~is_blank(F.col("line")))
-    firsts = nb.groupBy("source", "line_no").applyInPandasWithState(
-        _first_arrival, nb.schema, "seen boolean", "append", "NoTimeout"
-    )
+    columns = ["line_id", *[c for c in lines.columns if c != "line_id"]]
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        commit_batch(lookup.geocode_table(batch, gaz), out_dir, epoch)
+        done = read_committed(batch.sparkSession, out_dir, GEOCODED_SCHEMA, before_epoch=epoch)
+        first = batch.groupBy("source", "line_no").agg(F.min(F.struct(*columns)).alias("_first")).select("_first.*")
+        new = first.join(done.select("source", "line_no"), ["source", "line_no"], "left_anti")
+        commit_batch(lookup.geocode_table(new.select(*lines.columns), gaz), out_dir, epoch)
 
-    return _start(firsts, handle, checkpoint, trigger=trigger)
+    return _start(lines.filter(~is_blank(F.col("line"))), handle, checkpoint, trigger=trigger)
 
 
 def read_geocoded_uploads(spark: SparkSession, out_dir: str) -> DataFrame:

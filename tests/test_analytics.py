@@ -165,3 +165,20 @@ def test_duplicate_model_ranks_planted_duplicates_first(spark):
     dup = [scores[p] for p in dup_pairs]
     other = [v for p, v in scores.items() if p not in dup_pairs]
     assert other and min(dup) > max(other)
+
+
+def test_duplicate_candidates_reach_past_the_first_account_of_a_block(spark):
+    from geoforge.operators.models import account_details, candidate_pairs
+
+    # Made-up accounts: all share first name and email; 3 and 4 also share an address, 5 is a copy of 4.
+    rows = [(i, "Ann", f"Last{i}", "ann@x.org") for i in range(1, 5)] + [(5, "ANN", "Last4", "Ann@x.org "), (6, None, None, None)]
+    places = [(1, "1 MAIN ST"), (2, "2 MAIN ST"), (3, "3 MAIN ST"), (4, "3 Main Street"), (5, "3 MAIN ST")]
+    members = spark.createDataFrame(rows, "member_id bigint, first_name string, last_name string, email string")
+    current = spark.createDataFrame([(i, a, "", "T", "MA", "01001", "USA") for i, a in places],
+                                    "member_id bigint, address string, address2 string, city string, state string, zip string, country string")
+
+    def pairs(large_block):
+        return sorted((r["candidate_id"], r["member_id"]) for r in candidate_pairs(account_details(members, current), large_block).collect())
+
+    assert pairs(100) == [(1, 2), (1, 3), (1, 4), (2, 3), (2, 4), (3, 4), (4, 5)]
+    assert pairs(2) == [(3, 4), (4, 5)]

@@ -183,6 +183,19 @@ def test_sources_replace_only_their_own_output(spark, scratch):
     assert counts == {"source=a.csv": 1, "source=b.csv": 3}
 
 
+def test_rerun_without_matches_replaces_output_and_keeps_other_rejects(spark, scratch):
+    g = gaz_df(spark, GAZ)
+    a, b = lines_df(spark, LINES, source="a.csv"), lines_df(spark, LINES, source="b.csv", start_id=10)
+    jobs.geocode_files(a.unionByName(b), g, scratch)
+    out = jobs.geocode_files(lines_df(spark, LINES[2:], source="b.csv", start_id=20), g, scratch)
+    assert _read_bytes(f"{scratch}/geocoded/source=b.csv") == b"\r\n"
+    assert _read_bytes(f"{scratch}/geocoded/source=a.csv").count(b"\r\n") == 2
+    rejects = spark.read.parquet(out["rejects"]).collect()
+    assert sorted((r["source"], r["line_id"]) for r in rejects) == [("a.csv", 2), ("a.csv", 3), ("b.csv", 20), ("b.csv", 21)]
+    out = jobs.geocode_files(lines_df(spark, LINES[:1], source="a.csv"), g, scratch)
+    assert {r["source"] for r in spark.read.parquet(out["rejects"]).collect()} == {"b.csv"}
+
+
 def test_member_load_and_history_tables(spark, scratch):
     from datetime import datetime
 
@@ -197,9 +210,13 @@ def test_member_load_and_history_tables(spark, scratch):
          (2, "BOak", "Bea", "Oak", "pw", True, "BOak@test.com")],
         "row_id bigint, username string, first_name string, last_name string, password string, active boolean, email string")
     added = jobs.load_members_job(members, gen, f"{scratch}/members")
-    table = {r["username"]: r for r in spark.read.parquet(f"{scratch}/members").collect()}
+    table = {r["username"]: r for r in jobs.read_latest_version(spark, f"{scratch}/members").collect()}
     assert added == 1 and table["AWren"]["password"] == "old" and not table["AWren"]["is_new"]
     assert table["BOak"]["first_name"] == "Bo" and table["BOak"]["member_id"] > 5
+    # A load that stopped before it was recorded changes nothing; the next one builds on the last recorded table.
+    members.limit(0).write.parquet(f"{scratch}/members/versions/stopped")
+    assert jobs.load_members_job(jobs.read_latest_version(spark, f"{scratch}/members").drop("is_new"), gen, f"{scratch}/members") == 0
+    assert {r["username"] for r in jobs.read_latest_version(spark, f"{scratch}/members").collect()} == {"AWren", "BOak"}
     changes = spark.createDataFrame(
         [(0, 5, "upsert", "1 A ST", None, "T", "MA", "01001", "USA", datetime(2026, 1, 1), datetime(2026, 1, 1)),
          (1, 5, "upsert", "2 B ST", None, "T", "MA", "01001", "USA", datetime(2026, 2, 1), datetime(2026, 2, 1))],

@@ -1,4 +1,4 @@
-"""Provider lookups: one call per distinct location, pause after success, errors per location."""
+"""Provider lookups: one call per distinct location, a pause after each, errors per location."""
 
 from geoforge.operators import provider
 
@@ -9,9 +9,12 @@ LINES = ["a,1 A ST,,T,MA,01001,USA", "b,1 A ST,,T,MA,01001,USA", "c,1 A ST,,T,MA
          "d,2 B ST,,T,MA,01001,USA", "e,3 BOOM ST,,T,MA,01001,USA", "short"]
 
 
-def fake_client():
-    """An in-process stand-in for a provider: answers from the street number."""
+def fake_client(calls=None):
+    """An in-process stand-in for a provider: answers from the street number, notes each call in a file."""
     def lookup(location):
+        if calls:
+            with open(calls, "a") as f:
+                f.write(location + "\n")
         if "BOOM" in location:
             raise RuntimeError("provider unavailable")
         if location.startswith("2 "):
@@ -20,30 +23,45 @@ def fake_client():
     return lookup
 
 
-def test_pause_after_each_success_only():
+def test_pause_after_each_call():
     import pandas as pd
 
     pauses = []
     batch = pd.DataFrame({"location": ["1 A ST, T", "2 B ST, T", "3 BOOM ST, T", "4 D ST, T"]})
     out = pd.concat(provider.lookup_batches(iter([batch]), fake_client(), 0.05, pauses.append))
     assert list(out["status"]) == ["ok", "not_found", "error", "ok"]
-    assert pauses == [0.05, 0.05]
+    assert pauses == [0.05] * 4
 
 
-def test_one_call_per_location(spark):
+def test_one_call_per_location(spark, scratch):
     wf = provider.well_formed_lines(lines_df(spark, LINES), ["line_id"])
     answers = provider.call_provider(
-        wf.select(provider.location_text(wf).alias("location")), fake_client, pause_s=0.0, partitions=2,
+        wf.select(provider.location_text(wf).alias("location")), lambda: fake_client(f"{scratch}/calls"), partitions=2,
     ).collect()
     by = {r["location"]: r for r in answers}
-    assert len(answers) == 3 and sum(r["calls"] for r in answers) == 3
+    assert len(answers) == 3
+    assert sorted(open(f"{scratch}/calls").read().splitlines()) == sorted(by)
     assert by["1 A ST, T MA 01001 USA"]["status"] == "ok"
     assert by["2 B ST, T MA 01001 USA"]["status"] == "not_found"
     assert by["3 BOOM ST, T MA 01001 USA"]["status"] == "error"
     assert "provider unavailable" in by["3 BOOM ST, T MA 01001 USA"]["error"]
 
 
-def test_geocode_with_provider_joins_back(spark):
-    out = provider.geocode_with_provider(lines_df(spark, LINES), fake_client, sleep=lambda s: None).collect()
+def test_default_pace_is_twenty_calls_a_second_in_total(spark, scratch):
+    def note(seconds):
+        with open(f"{scratch}/pauses", "a") as f:
+            f.write(f"{seconds}\n")
+
+    locations = spark.createDataFrame([(f"{i} A ST",) for i in range(40)], "location string").repartition(8)
+    for tasks in (1, 4):
+        answers = provider.call_provider(locations, fake_client, partitions=tasks, sleep=note)
+        assert answers.rdd.getNumPartitions() == tasks and answers.count() == 40
+    assert [float(x) for x in open(f"{scratch}/pauses")] == [1 / 20] * 40 + [4 / 20] * 40
+
+
+def test_geocode_with_provider_joins_back(spark, scratch):
+    done = provider.geocode_with_provider(lines_df(spark, LINES), lambda: fake_client(f"{scratch}/calls"), sleep=lambda s: None)
+    out = done.collect()
+    assert done.count() == 5 and len(open(f"{scratch}/calls").readlines()) == 3
     assert len(out) == 5
     assert sum(1 for r in out if r["status"] == "ok") == 3
