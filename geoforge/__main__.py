@@ -5,7 +5,8 @@
 
 A gazetteer is a parquet table with address, city, state, zip, country, lat
 and lng columns.  Outputs are folders of CSV part files with CRLF line ends
-(concatenate the parts in name order) plus a parquet rejects table.
+(concatenate the parts in name order) plus a parquet rejects table, whose last
+version ``geoforge.plans.jobs.read_latest_version`` reads from ``DIR/rejects``.
 """
 
 from __future__ import annotations
