@@ -6,8 +6,9 @@ five-word shingles reaches a threshold (0.85 by default):
 1. Every text gives a MinHash signature.  Its samples are cut into bands, and
    folded into an odd sketch: a bitmap in which each sample flips one bit.
    Texts with equal shingle sets are one class from here on.
-2. Classes that share no band with another class are done.  At the threshold, a
-   pair shares none of the 24 bands of 5 samples once in a million cases.
+2. Classes that share no band with another class are done.  The bands are as long as
+   the threshold allows: a pair at it shares none of them at most once in a million
+   cases (24 bands of 5 samples at 0.85, 30 of 4 at 0.8).
 3. The others are paired over their rarest shingles: two sets above the
    threshold must share one among the first ``n - ceil(t n) + 1`` of each, in
    any common order of shingles.  The rarest come first, so passages that
@@ -22,7 +23,9 @@ five-word shingles reaches a threshold (0.85 by default):
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
+from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -34,12 +37,11 @@ from geoforge.operators.graph import linked_components
 from geoforge.session import stored
 
 WORDS = 5
-BANDS = 24
-ROWS = 5
-SAMPLES = BANDS * ROWS
+SAMPLES = 120
 SKETCH_BITS = 256
-# Differing sketch bits of a pair at similarity 0.85 stay under this but for one pair in ten million.
-MAX_DIFFERENT_BITS = 84
+# Shares of the pairs at the threshold that may share no band, and that may differ in more sketch bits than allowed.
+# The second leaves a wide margin, as the samples of real texts aren't quite independent.
+BAND_MISSES, SKETCH_MISSES = 1e-6, 1e-13
 # A list of document ids up to this many rows (16 MB) is broadcast; a longer one is joined by shuffling.
 BROADCAST_IDS = 2_000_000
 
@@ -48,6 +50,30 @@ _FLIP = _rng.integers(0, 1 << 32, SAMPLES, dtype=np.uint32)
 _TIMES = _rng.integers(0, 1 << 32, SAMPLES, dtype=np.uint32) | np.uint32(1)
 
 
+def band_rows(similarity: float) -> int:
+    """Samples per band: the most at which pairs of this similarity still meet in a band.
+
+    Below a similarity of 0.11, single samples are the best there is, and more pairs are missed.
+    """
+    fitting = [n for n in range(1, SAMPLES + 1) if SAMPLES % n == 0 and (1 - similarity**n) ** (SAMPLES // n) <= BAND_MISSES]
+    return max(fitting, default=1)
+
+
+@lru_cache
+def most_different_bits(similarity: float) -> int:
+    """Sketch bits in which pairs of this similarity differ at most."""
+    # Each sample that differs flips two bits; ``odd`` has the chances of each number of set bits after so many flips.
+    odd, bits = np.eye(1, SKETCH_BITS + 1)[0], np.arange(SKETCH_BITS + 1)
+    chances = np.zeros(SKETCH_BITS + 1)
+    for differ in range(SAMPLES + 1):
+        chances += math.comb(SAMPLES, differ) * (1 - similarity) ** differ * similarity ** (SAMPLES - differ) * odd
+        for _ in range(2):
+            up, down = odd * (SKETCH_BITS - bits) / SKETCH_BITS, odd * bits / SKETCH_BITS
+            odd = np.append(0, up[:-1]) + np.append(down[1:], 0)
+    more = np.cumsum(chances[::-1])[::-1] - chances
+    return int(np.argmax(more <= SKETCH_MISSES))
+
+
 def _signatures(grams: np.ndarray, first: np.ndarray) -> np.ndarray:
     """MinHash samples, a row per text that has shingles."""
     x = (grams >> np.uint64(32)).astype(np.uint32)
@@ -57,9 +83,9 @@ def _signatures(grams: np.ndarray, first: np.ndarray) -> np.ndarray:
     return out
 
 
-def _bands(samples: np.ndarray) -> np.ndarray:
+def _bands(samples: np.ndarray, rows: int) -> np.ndarray:
     parts = mix64(samples.astype(np.uint64) + (np.arange(SAMPLES, dtype=np.uint64) << np.uint64(32)))
-    return mix64(parts.reshape(-1, BANDS, ROWS).sum(axis=2, dtype=np.uint64)).view(np.int64)
+    return mix64(parts.reshape(-1, SAMPLES // rows, rows).sum(axis=2, dtype=np.uint64)).view(np.int64)
 
 
 def _odd_sketches(samples: np.ndarray) -> np.ndarray:
@@ -94,18 +120,24 @@ def _keys(keys: np.ndarray, sizes: np.ndarray) -> pa.Array:
     return pa.array([k.tobytes() if n else None for k, n in zip(keys, sizes)], pa.binary())
 
 
-def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for a, b, shingles, sizes, keys in _text_sets(batch.column(1)):
-            full = np.flatnonzero(sizes)
-            bands, sketches = np.zeros((0, BANDS), np.int64), np.zeros((0, SKETCH_BITS // 64), np.int64)
-            if len(full):
-                samples = _signatures(shingles, np.cumsum(sizes)[full] - sizes[full])
-                bands, sketches = _bands(samples), _odd_sketches(samples)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0).slice(a, b - a), pa.array(sizes), _keys(keys, sizes),
-                 _lists(bands.ravel(), (sizes > 0) * BANDS), _lists(sketches.ravel(), (sizes > 0) * (SKETCH_BITS // 64))],
-                ["id", "n", "key", "bands", "sketch"])
+def _sign(rows: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Signs (id, text) rows, with bands of so many samples."""
+    n_bands = SAMPLES // rows
+
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for a, b, shingles, sizes, keys in _text_sets(batch.column(1)):
+                full = np.flatnonzero(sizes)
+                bands, sketches = np.zeros((0, n_bands), np.int64), np.zeros((0, SKETCH_BITS // 64), np.int64)
+                if len(full):
+                    samples = _signatures(shingles, np.cumsum(sizes)[full] - sizes[full])
+                    bands, sketches = _bands(samples, rows), _odd_sketches(samples)
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).slice(a, b - a), pa.array(sizes), _keys(keys, sizes),
+                     _lists(bands.ravel(), (sizes > 0) * n_bands), _lists(sketches.ravel(), (sizes > 0) * (SKETCH_BITS // 64))],
+                    ["id", "n", "key", "bands", "sketch"])
+
+    return sign
 
 
 def _shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -121,7 +153,7 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFram
     left, right = (brief.select(*[F.col(c).alias(f"{c}_{s}") for c in brief.columns]) for s in "ab")
     differ = sum(F.bit_count(F.col("sketch_a")[i].bitwiseXOR(F.col("sketch_b")[i])) for i in range(SKETCH_BITS // 64))
     near = (pairs.join(left, F.col("a") == F.col("key_a")).join(right, F.col("b") == F.col("key_b"))
-            .where(100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")).where(differ <= MAX_DIFFERENT_BITS)
+            .where(100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")).where(differ <= most_different_bits(similarity))
             .select("a", "b", "n_a", "n_b"))
     both = (near.join(sets.select(F.col("key").alias("a"), F.col("shingles").alias("set_a")), "a")
             .join(sets.select(F.col("key").alias("b"), F.col("shingles").alias("set_b")), "b")
@@ -164,7 +196,7 @@ def near_duplicate_groups(documents: DataFrame, id_col: str = "doc_id", text_col
     """
     docs = documents.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
     kind = docs.schema["id"].dataType.simpleString()
-    signed = stored(docs.mapInArrow(_sign, f"id {kind}, n bigint, key binary, bands array<bigint>, sketch array<bigint>"), "signatures")
+    signed = stored(docs.mapInArrow(_sign(band_rows(similarity)), f"id {kind}, n bigint, key binary, bands array<bigint>, sketch array<bigint>"), "signatures")
 
     # Classes that share a band with another class, with their full sets.
     classes = signed.where("key is not null").groupBy("key").agg(F.min("id").alias("id"), F.count("*").alias("copies"))

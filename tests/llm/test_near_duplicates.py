@@ -3,7 +3,10 @@
 import random
 import re
 
-from geoforge.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
+import pytest
+
+from corpus_pipeline import drop_copies
+from geoforge.llm.near_duplicates import band_rows, drop_near_duplicates, most_different_bits, near_duplicate_groups
 
 
 def shingles(text):
@@ -12,12 +15,12 @@ def shingles(text):
     return {tuple(words[i : i + 5]) for i in range(len(words) - 4)} if len(words) >= 5 else {tuple(words)} if words else set()
 
 
-def expected(rows):
+def expected(rows, percent=85):
     sets = [shingles(t) for _, t in rows]
     group = list(range(len(rows)))
     for i, a in enumerate(sets):
         for j, b in enumerate(sets[:i]):
-            if a and b and 100 * len(a & b) >= 85 * len(a | b) and group[i] != group[j]:
+            if a and b and 100 * len(a & b) >= percent * len(a | b) and group[i] != group[j]:
                 old, new = group[i], group[j]
                 group = [new if g == old else g for g in group]
     low = {g: min(rows[i][0] for i in range(len(rows)) if group[i] == g) for g in set(group)}
@@ -51,6 +54,26 @@ def test_groups_match_all_pairs(spark):
     assert sorted(map(tuple, near_duplicate_groups(df).collect())) == expected(rows)
 
 
+@pytest.mark.parametrize("similarity", [0.8, 0.5])
+def test_lower_thresholds_match_all_pairs(spark, similarity):
+    rows = list(enumerate(made_up_texts()))
+    got = near_duplicate_groups(spark.createDataFrame(rows, "doc_id bigint, text string"), similarity=similarity).collect()
+    assert sorted(map(tuple, got)) == expected(rows, round(100 * similarity))
+
+
+def test_bands_and_sketch_limit_follow_the_similarity():
+    assert [band_rows(s) for s in (0.5, 0.8, 0.85)] == [2, 4, 5]
+    assert most_different_bits(0.5) > most_different_bits(0.8) > most_different_bits(0.85) > most_different_bits(1.0) == 0
+
+
+def test_corpus_stage_drops_copies_from_four_fifths(spark):
+    # Made-up words; one changed word of 50 leaves 41 of 51 shingles common, a similarity of 0.804.
+    words = [f"w{i}" for i in range(50)]
+    rows = [(1, " ".join(words)), (2, " ".join([*words[:20], "other", *words[21:]])), (3, "something else")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    assert sorted(r.doc_id for r in drop_copies(spark, docs, "").collect()) == [1, 3]
+
+
 def test_nulls_repeats_and_long_text(spark):
     long = " ".join(str(i) for i in range(300_000))
     rows = [(1, None), (2, "a b c d e f"), (2, "a b c d e f"), (None, "a b c d e f"), (None, "x y"), (5, long), (4, long)]
