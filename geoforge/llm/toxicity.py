@@ -6,14 +6,15 @@ many bytes of ordinary words.  A text is cut into windows of a few words, and ea
 compressed with both.  Ordinary windows come out equally long, those with
 toxic segments shorter under the toxic dictionary.  Such windows, about one in
 a hundred, are checked for a whole segment.  A text's number of confirmed windows and
-saved bytes give its score, calibrated on the labelled texts.
+saved bytes, against those that ordinary texts of its length have by chance, give its
+score, calibrated on the labelled texts.
 """
 
 from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -22,8 +23,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 WINDOW_WORDS = 4
-# Labelled texts a model learns from, at most, by label, and the longest text taken for that.
-TOXIC_TEXTS, ORDINARY_TEXTS, LONGEST_TEXT = 1_200, 2_400, 20_000
+# Labelled texts a model learns from, at most, by label.
+TOXIC_TEXTS, ORDINARY_TEXTS = 1_200, 2_400
+# Parts of them that are scored by what the others teach, for the calibration.
+FOLDS = 3
 COMMON_WORDS = 1_500
 MAX_SEGMENTS = 400
 # A segment must be this many standard errors more frequent in toxic texts, and at most so frequent in others.
@@ -42,11 +45,15 @@ def _words(text: bytes) -> list[bytes]:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Dictionary contents, the segments that confirm a window, and the calibration of a text's evidence."""
+    """Dictionary contents, the segments that confirm a window, and the calibration of a text's evidence.
+
+    ``chance`` has the confirmed windows and saved bytes per window of ordinary texts.
+    """
 
     ordinary: bytes
     toxic: bytes
     segments: tuple[bytes, ...]
+    chance: tuple[float, float] = (0.0, 0.0)
     weights: tuple[float, float, float] = (0.0, 0.0, 0.0)
 
     def compressors(self) -> tuple:
@@ -62,8 +69,8 @@ def _compressor(content: bytes) -> zstandard.ZstdCompressor:
     return zstandard.ZstdCompressor(dict_data=dictionary, compression_params=params)
 
 
-def _evidence(text: bytes, model: ToxicityModel, ordinary, toxic) -> tuple[int, int]:
-    """Confirmed windows of a text, and the bytes that the toxic dictionary saves in them."""
+def _evidence(text: bytes, model: ToxicityModel, ordinary, toxic) -> tuple[int, int, int]:
+    """Confirmed windows of a text, the bytes that the toxic dictionary saves in them, and the number of all windows."""
     words, windows, saved = _words(text), 0, 0
     for at in range(0, len(words), WINDOW_WORDS):
         window = b" " + b" ".join(words[at : at + WINDOW_WORDS]) + b" "
@@ -71,17 +78,40 @@ def _evidence(text: bytes, model: ToxicityModel, ordinary, toxic) -> tuple[int,
         if gain > 0 and any(s in window for s in model.segments):
             windows += 1
             saved += gain
-    return windows, saved
+    return windows, saved, -(-len(words) // WINDOW_WORDS)
+
 
+def _features(found: np.ndarray, chance: tuple[float, float]) -> np.ndarray:
+    """A constant, and how far (windows, saved bytes, all windows) rows exceed what chance gives texts of that length."""
+    return np.c_[np.ones(len(found)), np.log1p(found[:, :2]) - np.log1p(found[:, 2:3] * np.array(chance))]
 
-def _score(windows: np.ndarray, saved: np.ndarray, weights: tuple[float, float, float]) -> np.ndarray:
-    x = weights[0] + weights[1] * np.log1p(windows) + weights[2] * np.log1p(saved)
-    return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
+
+def _score(found: np.ndarray, model: ToxicityModel) -> np.ndarray:
+    return 1 / (1 + np.exp(-np.clip(_features(found, model.chance) @ np.array(model.weights), -30, 30)))
 
 
 def fit_toxicity(toxic_texts: Iterable[bytes], ordinary_texts: Iterable[bytes]) -> ToxicityModel | None:
     """Learn a model from texts; None if a class has no text or nothing sets toxic texts apart."""
     texts = {1: list(dict.fromkeys(toxic_texts)), 0: list(dict.fromkeys(ordinary_texts))}
+    model = _uncalibrated(texts)
+    if model is None:
+        return None
+    found, labels = [], []
+    # Segments are rarer in the ordinary texts that they were chosen by than in others, so others tell how common they are.
+    for fold in range(FOLDS):
+        part = _uncalibrated({k: [t for i, t in enumerate(v) if i % FOLDS != fold] for k, v in texts.items()}) or model
+        pair = part.compressors()
+        for label, some in texts.items():
+            found += [_evidence(t, part, *pair) for t in some[fold::FOLDS]]
+            labels += [label] * len(some[fold::FOLDS])
+    rows, y = np.array(found, dtype=float), np.array(labels, dtype=float)
+    windows, saved, all_windows = rows[y == 0].sum(axis=0)
+    chance = (float(windows / max(1, all_windows)), float(saved / max(1, all_windows)))
+    return replace(model, chance=chance, weights=_calibrated(_features(rows, chance), y))
+
+
+def _uncalibrated(texts: dict[int, list[bytes]]) -> ToxicityModel | None:
+    """Dictionaries and segments from texts by label."""
     counts = {k: Counter(s for t in texts[k] for s in _segments(t)) for k in texts}
     n1, n0 = len(texts[1]), len(texts[0])
     if not n1 or not n0:
@@ -108,9 +138,7 @@ def fit_toxicity(toxic_texts: Iterable[bytes], ordinary_texts: Iterable[bytes])
     words = [w[:-1] for w, _ in sorted(counts[0].items(), key=lambda r: (-r[1], r[0])) if w.endswith(b" ") and len(w) > 3]
     common = b"".join(reversed(words[:COMMON_WORDS])) + b" "
     filler = b"".join(words[COMMON_WORDS : COMMON_WORDS + len(special)])[: len(special)].rjust(len(special))
-    model = ToxicityModel(common + filler, common + special, tuple(grown))
-    found = [(*_evidence(t, model, *pair), y) for pair in [model.compressors()] for y in (1, 0) for t in texts[y]]
-    return ToxicityModel(model.ordinary, model.toxic, model.segments, _calibrated(np.array(found, dtype=float)))
+    return ToxicityModel(common + filler, common + special, tuple(grown))
 
 
 def _segments(text: bytes) -> set[bytes]:
@@ -134,10 +162,9 @@ def _contexts(texts: list[bytes], segments: set[bytes]) -> Counter:
     return Counter(s for s, _, _ in seen)
 
 
-def _calibrated(found: np.ndarray) -> tuple[float, float, float]:
-    """Logistic weights for (windows, saved bytes, label) rows, moved so that the best cut scores ``THRESHOLD``."""
-    x = np.c_[np.ones(len(found)), np.log1p(found[:, 0]), np.log1p(found[:, 1])]
-    y, w = found[:, 2], np.zeros(3)
+def _calibrated(x: np.ndarray, y: np.ndarray) -> tuple[float, float, float]:
+    """Logistic weights for rows of features and their labels, moved so that the best cut scores ``THRESHOLD``."""
+    w = np.zeros(3)
     for _ in range(50):
         p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
         step = np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + 0.1 * np.eye(3), x.T @ (y - p) - 0.1 * w)
@@ -154,7 +181,7 @@ def _calibrated(found: np.ndarray) -> tuple[float, float, float]:
 
 
 def train_toxicity(documents: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic",
-                   toxic_texts: int = TOXIC_TEXTS, ordinary_texts: int = ORDINARY_TEXTS, longest_text: int = LONGEST_TEXT) -> ToxicityModel | None:
+                   toxic_texts: int = TOXIC_TEXTS, ordinary_texts: int = ORDINARY_TEXTS) -> ToxicityModel | None:
     """Fit a model on a bounded sample of labelled documents, drawn by a hash of their ids."""
     drawn = None
     for label, most in ((1, toxic_texts), (0, ordinary_texts)):
@@ -162,9 +189,9 @@ def train_toxicity(documents: DataFrame, labels: DataFrame, id_col: str = "doc_i
         some = ids.orderBy(F.xxhash64("_id"), "_id").limit(most).withColumn("_label", F.lit(label))
         drawn = some if drawn is None else drawn.union(some)
     text = F.col(text_col).cast("string")
-    # At most toxic_texts + ordinary_texts ids are broadcast, and as many texts of limited length collected.
+    # At most toxic_texts + ordinary_texts ids are broadcast, and as many texts collected, whatever their length.
     rows = (documents.select(F.col(id_col).alias("_id"), text.alias("_text")).join(F.broadcast(drawn), "_id")
-            .where(F.length("_text") <= longest_text).groupBy("_id", "_label").agg(F.min("_text").alias("_text")).orderBy("_id").collect())
+            .groupBy("_id", "_label").agg(F.min("_text").alias("_text")).orderBy("_id").collect())
     return fit_toxicity(*([r["_text"].encode() for r in rows if r["_label"] == k] for k in (1, 0)))
 
 
@@ -183,7 +210,7 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel | None, text_col:
         pair = shared.value.compressors()
         for batch in batches:
             texts = batch.column(place).cast(pa.string()).cast(pa.binary())
-            found = np.array([_evidence(t.as_py() or b"", shared.value, *pair) for t in texts], dtype=float).reshape(-1, 2)
-            yield batch.append_column(score_col, pa.array(_score(found[:, 0], found[:, 1], shared.value.weights)))
+            found = np.array([_evidence(t.as_py() or b"", shared.value, *pair) for t in texts], dtype=float).reshape(-1, 3)
+            yield batch.append_column(score_col, pa.array(_score(found, shared.value)))
 
     return kept.mapInArrow(score, kept.withColumn(score_col, F.lit(0.0)).schema)

@@ -29,6 +29,20 @@ def test_odd_rows(spark):
     assert all(0 <= r.score <= 1 for r in got) and got[0].text is None
 
 
+def test_chance_hits_of_long_texts(spark):
+    # Made-up sentences: "grumbold" stands for an insult that long harmless texts mention now and then.
+    def long(n):
+        return " ".join(f"{'the mill by the old river ' * 400}grumbold {n + i}" for i in range(5))
+
+    clean = [f"the river runs by house number {i} and the old mill" for i in range(200)] + [long(0), long(10)]
+    toxic = [f"house number {i} grumbold {i + 1} and the old grumbold {i + 2} mill by grumbold {i + 3} river" for i in range(60)]
+    rows = [(i, t, int(i >= len(clean))) for i, t in enumerate(clean + toxic)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, toxic int")
+    model = train_toxicity(docs.select("doc_id", "text"), docs.select("doc_id", "toxic"))
+    new = spark.createDataFrame([(1, long(500)), (2, toxic[0].replace("house", "mill"))], "doc_id bigint, text string")
+    assert [r.score >= 0.7 for r in score_toxicity(new, model).collect()] == [False, True]
+
+
 @pytest.mark.parametrize("toxic, ordinary", [([], [b"a b"]), ([b"a b"], []), ([b"a b"], [b"a b"])])
 def test_nothing_to_learn(spark, toxic, ordinary):
     model = fit_toxicity(toxic, ordinary)
