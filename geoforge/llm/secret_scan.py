@@ -30,6 +30,9 @@ PLACEHOLDER = "[secret removed]"
 TRAINING_DOCUMENTS, CREDENTIALS, ORDINARY_TOKENS = 20_000, 1_000, 20_000
 # Confidence of the merge test, and the chance given to a character never seen in a state.
 MERGE_ALPHA, UNSEEN = 0.05, 1e-4
+# A secret is at least so many times likelier as a credential than as an ordinary token.
+LEAST_RATIO = 1_000
+KNOWN = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_.=-"
 
 
 def pattern_spans(text: str) -> list[tuple[str, int, int, str]]:
@@ -136,19 +139,38 @@ class SecretModel:
 
     def score(self, token: str) -> float:
         usual = sum(self.ordinary.get(c, math.log(UNSEEN)) for c in token) / max(1, len(token))
+        if token.isdigit():
+            # Plain numbers are ordinary, however rare digits are in other tokens.
+            usual = max(usual, -math.log(10))
         return max((a.log_likelihood(token) for a in self.automata), default=-math.inf) - usual
 
+    def is_secret(self, token: str) -> bool:
+        score = self.score(token)
+        return score >= self.least and score * len(token) >= math.log(LEAST_RATIO)
+
+
+def _characters(tokens: Iterable[str]) -> dict[str, float]:
+    """Natural logarithms of the shares of characters in tokens."""
+    counts = Counter(c for t in tokens for c in t)
+    total = sum(counts.values()) + len(KNOWN)
+    return {c: math.log((counts[c] + 1) / total) for c in KNOWN}
+
 
 def fit_secret_formats(credentials: dict[str, list[str]], ordinary: list[str]) -> SecretModel:
-    """Infer an automaton per kind, and set the limit where 98% of credentials and under 0.5% of ordinary tokens pass."""
-    counts = Counter(c for t in ordinary for c in t)
-    total = sum(counts.values()) + 64
-    known = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_.=-"
-    model = SecretModel([Automaton(v) for _, v in sorted(credentials.items()) if v], {c: math.log((counts[c] + 1) / total) for c in known}, math.inf)
-    scores = sorted(model.score(t) for v in credentials.values() for t in v)
-    if scores:
-        usual = sorted(model.score(t) for t in ordinary)
-        model.least = max(scores[len(scores) // 50], usual[int(0.995 * len(usual))] if usual else 0.0, 0.0)
+    """Infer an automaton per kind, and set the limit where 98% of credentials pass that the automata haven't seen.
+
+    ``ordinary`` tokens may hold secrets, however many: those that look like one
+    don't count as ordinary, and no share of them moves the limit.
+    """
+    kinds = [v for _, v in sorted(credentials.items()) if v]
+    model = SecretModel([Automaton(v) for v in kinds], _characters(ordinary), -math.inf)
+    model.ordinary = _characters(t for t in ordinary if not model.is_secret(t))
+    scores = []
+    for half in (0, 1):
+        # A kind's only credential is scored by its own automaton.
+        other = SecretModel([Automaton(v[1 - half :: 2] or v) for v in kinds], model.ordinary, -math.inf)
+        scores += [other.score(t) for v in kinds for t in v[half::2]]
+    model.least = sorted(scores)[len(scores) // 50] if scores else math.inf
     return model
 
 
@@ -174,7 +196,7 @@ def train_secret_formats(documents: DataFrame, id_col: str = "doc_id", text_col:
 
 def _all_spans(text: str, model: SecretModel) -> list[tuple[str, int, int]]:
     spans = pattern_spans(text)
-    more = [("learned", *m.span()) for m in _candidates(text, spans) if model.score(m[0]) >= model.least]
+    more = [("learned", *m.span()) for m in _candidates(text, spans) if model.is_secret(m[0])]
     return sorted([s[:3] for s in spans] + more, key=lambda s: (s[1], KINDS.index(s[0])))
 
 

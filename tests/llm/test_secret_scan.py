@@ -37,6 +37,15 @@ def test_learned_format_finds_what_no_pattern_does(spark):
     assert got == [[("learned", 4, 24)]]
 
 
+def test_many_unlabelled_secrets_are_all_found():
+    # Half of the unlabelled tokens are made-up credentials, too short for the fixed patterns.
+    short = ["".join(RND.choice("0123456789abcdef") for _ in range(20)) for _ in range(300)]
+    numbers = ["".join(RND.choice("0123456789") for _ in range(16)) for _ in range(50)]
+    model = fit_secret_formats({"hex": HEX}, PLAIN + short + numbers)
+    assert sum(map(model.is_secret, short)) >= 0.95 * len(short)
+    assert not any(map(model.is_secret, PLAIN + numbers))
+
+
 def test_merging_gives_few_states_and_keeps_chances():
     # After each pair, a word ends with the same chance: two states tell all there is.
     automaton = Automaton(["ab" * (1 + int(RND.expovariate(0.3))) for _ in range(300)])
