@@ -125,14 +125,8 @@ AGREEMENTS = [f"same_{c}" for c in DETAILS]
 EVIDENCE = ["email", "first", "last", "address"]
 # People keep, and change, each detail at least this often, so no single one decides.
 LEAST_RATE = 0.05
-# Details that two accounts of one person share, and the detail that splits a large block of them.
-BLOCKS = [
-    (("first", "email"), "address"),
-    (("email", "address"), "zip"),
-    (("last", "address", "zip"), "first"),
-    (("first", "address", "zip"), "last"),
-    (("first", "last", "zip"), "address"),
-]
+# Details that two accounts of one person share.
+BLOCKS = [("first", "email"), ("email", "address"), ("last", "address", "zip"), ("first", "address", "zip"), ("first", "last", "zip")]
 
 
 def account_details(members: DataFrame, current: DataFrame) -> DataFrame:
@@ -159,8 +153,9 @@ def candidate_pairs(accounts: DataFrame, large_block: int = 100) -> DataFrame:
     Accounts with the same details form one profile, and each is paired with the
     profile's first account.  Every two profiles that share a block are
     paired through their first accounts.  A block is a combination of
-    details that few people share (``BLOCKS``); one of more than ``large_block``
-    profiles is split by a further detail.
+    details that few people share (``BLOCKS``).  One of more than ``large_block``
+    profiles is cut into parts of about that size, and every two parts are compared
+    on their own, so that all its pairs are formed but no task has to form them alone.
     """
     profiles = accounts.groupBy(*DETAILS).agg(F.min("member_id").alias("member_id"))
 
@@ -169,22 +164,27 @@ def candidate_pairs(accounts: DataFrame, large_block: int = 100) -> DataFrame:
 
     first = profiles.withColumnRenamed("member_id", "candidate_id")
     copies = accounts.join(first, DETAILS).where(F.col("member_id") != F.col("candidate_id"))
-    copies = copies.where(reduce(or_, [complete(shared) for shared, _ in BLOCKS]))
+    copies = copies.where(reduce(or_, [complete(shared) for shared in BLOCKS]))
     copies = copies.select("member_id", "candidate_id", *[(F.col(c) != "").cast("int").alias(f"same_{c}") for c in DETAILS])
 
-    def block(number, shared, further):
+    def block(number, shared):
         key = F.struct(F.lit(number).alias("rule"), *[F.col(c).alias(f"key_{i}") for i, c in enumerate(shared)])
-        return F.when(complete(shared), F.struct(key.alias("block"), F.col(further).alias("further")))
+        return F.when(complete(shared), key)
 
     # Two-part keys repeat a part, so that all keys have the same shape.
-    keys = F.array(*[block(i, (*shared, shared[-1])[:3], further) for i, (shared, further) in enumerate(BLOCKS)])
-    blocks = profiles.select("*", F.explode(F.array_compact(keys)).alias("_k")).select("member_id", *DETAILS, "_k.*")
-    large = blocks.groupBy("block").count().where(F.col("count") > large_block).select("block", F.lit(True).alias("large"))
-    blocks = blocks.join(large, "block", "left").withColumn("further", F.when(F.col("large"), F.col("further")).otherwise(""))
+    keys = F.array(*[block(i, (*shared, shared[-1])[:3]) for i, shared in enumerate(BLOCKS)])
+    blocks = profiles.select("member_id", *DETAILS, F.explode(F.array_compact(keys)).alias("block"))
+    parts = F.ceil(F.col("count") / large_block).cast("int")
+    large = blocks.groupBy("block").count().where(F.col("count") > large_block).select("block", parts.alias("parts"))
+    blocks = blocks.join(large, "block", "left").withColumn("parts", F.coalesce("parts", F.lit(1)))
+    blocks = blocks.withColumn("part", F.pmod(F.xxhash64("member_id"), F.col("parts")).cast("int"))
+    blocks = blocks.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    blocks = blocks.withColumn("low", F.least("part", "other")).withColumn("high", F.greatest("part", "other"))
     a, b = blocks.alias("a"), blocks.alias("b")
     same = [_agreement(f"a.{c}", f"b.{c}").alias(f"same_{c}") for c in DETAILS]
-    near = a.join(b, (F.col("a.block") == F.col("b.block")) & (F.col("a.further") == F.col("b.further"))
-                  & (F.col("a.member_id") > F.col("b.member_id")))
+    # Pairs within a part meet where it is compared with itself.
+    near = a.join(b, (F.col("a.block") == F.col("b.block")) & (F.col("a.low") == F.col("b.low")) & (F.col("a.high") == F.col("b.high"))
+                  & (F.col("a.member_id") > F.col("b.member_id")) & ((F.col("a.low") == F.col("a.high")) | (F.col("a.part") != F.col("b.part"))))
     near = near.select(F.col("a.member_id"), F.col("b.member_id").alias("candidate_id"), *same).distinct()
     return copies.unionByName(near)
 

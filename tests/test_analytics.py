@@ -180,5 +180,6 @@ def test_duplicate_candidates_reach_past_the_first_account_of_a_block(spark):
     def pairs(large_block):
         return sorted((r["candidate_id"], r["member_id"]) for r in candidate_pairs(account_details(members, current), large_block).collect())
 
-    assert pairs(100) == [(1, 2), (1, 3), (1, 4), (2, 3), (2, 4), (3, 4), (4, 5)]
-    assert pairs(2) == [(3, 4), (4, 5)]
+    # However small the parts that blocks are compared in, each pair is formed once.
+    for large_block in (100, 2, 1):
+        assert pairs(large_block) == [(1, 2), (1, 3), (1, 4), (2, 3), (2, 4), (3, 4), (4, 5)]
