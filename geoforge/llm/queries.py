@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from geoforge.llm.decontamination import find_contamination
 from geoforge.llm.embedding_duplicates import embedding_groups
+from geoforge.llm.fill_in_middle import fill_in_middle, restored_text
 from geoforge.llm.licence_scan import find_licences, train_licences
 from geoforge.llm.mixing import mixing_plan
 from geoforge.llm.near_duplicates import near_duplicate_groups
@@ -15,6 +16,8 @@ from geoforge.llm.quality import score_quality, train_quality
 from geoforge.llm.secret_scan import KINDS, find_secrets, train_secret_formats
 from geoforge.llm.toxicity import THRESHOLD, score_toxicity, train_toxicity
 from geoforge.llm.url_filter import filter_urls
+from geoforge.llm.warc import index_archives, read_records, write_archives
+from geoforge.session import work_dir
 
 # Hosts with beginnings of paths, and what holds for them and their subdomains.
 URL_RULES = [("com", "/", "allow"), ("example.com", "/en/", "block"), ("www.example.com", "/en/", "allow"), ("net", "/es/", "block"), ("net", "/fr/", "block")]
@@ -91,3 +94,19 @@ def document_licences(spark: SparkSession, base: str) -> DataFrame:
     """Licence statements in every document, by line."""
     docs = _table(spark, base, "documents")
     return find_licences(docs, train_licences(docs))
+
+
+def documents_with_middles_last(spark: SparkSession, base: str) -> DataFrame:
+    """Where every document is cut and how its parts are ordered, with digests of the output and of the text rebuilt from it."""
+    done = fill_in_middle(_table(spark, base, "documents"))
+    return done.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+                       F.sha2(restored_text(F.col("form"), F.col("output")), 256).alias("restored_sha256"))
+
+
+def archived_pages(spark: SparkSession, base: str) -> DataFrame:
+    """All pages written to web archives and read back from them: size and digest of each payload, and where it is held."""
+    pages = _table(spark, base, "pages")
+    index = index_archives(write_archives(pages, work_dir(spark, "archives")))
+    found = read_records(index.where(F.col("record_type").isin("response", "revisit")))
+    page_id = pages.schema["page_id"].dataType
+    return found.select(F.col("id").cast(page_id).alias("page_id"), "payload_bytes", "payload_digest", "record_type", F.col("refers_to").cast(page_id).alias("refers_to"))
