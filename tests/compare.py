@@ -9,9 +9,6 @@ import duckdb
 import numpy as np
 import pandas as pd
 
-TABLES = ["address_lines", "gazetteer", "provider_log", "members", "address_changes", "name_pool", "address_pool"]
-
-
 def data_dir(scale: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
@@ -19,8 +16,8 @@ def data_dir(scale: str) -> str:
 def duckdb_frame(sql: str, base: str) -> pd.DataFrame:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{base}/{t}.parquet')")
+    for name in os.listdir(base):
+        con.execute(f"CREATE VIEW {name.removesuffix('.parquet')} AS SELECT * FROM read_parquet('{base}/{name}')")
     rel = con.sql(sql)
     types = [str(t) for t in rel.types]
     pdf = rel.df()
