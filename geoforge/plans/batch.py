@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geoforge.operators import gazetteer as gz
-from geoforge.operators import lookup, members as mem, provider, repair, reports, sketches, synth, uploads
+from geoforge.operators import lookup, members as mem, nearest, provider, repair, reports, sketches, synth, uploads
 from geoforge.operators.models import geocode_failure_model as fit_failure_model
 from geoforge.operators.models import member_location_clusters as cluster_members
 from geoforge.operators.ordering import ordered_row_numbers
@@ -117,6 +117,18 @@ def geocode_from_provider_log(spark: SparkSession, base: str) -> DataFrame:
     return provider.geocode_from_provider_log(t.address_lines(spark, base), t.provider_log(spark, base))
 
 
+def geocode_provider(spark: SparkSession, base: str) -> DataFrame:
+    """Geocode all lines by calls to a stand-in that gives a provider's recorded replies, on a clock that doesn't wait."""
+    clock = provider.SimulatedClock()
+    replies = provider.replies_by_location(t.provider_replies(spark, base))
+    tasks = spark.sparkContext.defaultParallelism
+    return provider.geocode_with_provider(t.address_lines(spark, base), lambda: provider.replaying_client(clock.sleep), partitions=tasks, sleep=clock.sleep, context=replies)
+
+
+def reverse_geocode(spark: SparkSession, base: str) -> DataFrame:
+    return nearest.reverse_geocode(t.provider_log(spark, base), t.gazetteer(spark, base))
+
+
 def distinct_locations(spark: SparkSession, base: str) -> DataFrame:
     return provider.distinct_locations(t.address_lines(spark, base))
 

@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from geoforge.functions.dates import utc_date
 from geoforge.functions.text import coordinate_text, csv_line
-from geoforge.operators import lookup, synth
-from geoforge.session import ensure_checkpoint_dir
+from geoforge.operators import lookup, provider, synth
+from geoforge.session import ensure_checkpoint_dir, stored
 from geoforge.sources.tables import read_parquet_if_exists
 
 CRLF = "\r\n"
@@ -263,6 +263,36 @@ def run_cutoffs(lines: DataFrame, runs: int) -> Sequence[datetime]:
     return [lo + step * (k + 1) for k in range(runs - 1)] + [hi]
 
 
+# Provider answers that are kept ---------------------------------------------------------
+
+def read_answers(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The best answer kept for each location: one with coordinates, else 'not_found', else the last error."""
+    kept = read_parquet_if_exists(spark, table_dir)
+    if kept is None:
+        return spark.createDataFrame([], f"{provider.PROVIDER_RESULT_SCHEMA}, called_at timestamp")
+    rank = F.element_at(F.create_map(*[F.lit(x) for x in ("error", 0, "not_found", 1, "ok", 2)]), F.col("status"))
+    return kept.groupBy("location").agg(F.max(F.struct(rank.alias("rank"), "called_at", *[c for c in kept.columns if c not in ("location", "called_at")])).alias("_a")).select(
+        "location", *[f"_a.{c}" for c in kept.columns if c != "location"])
+
+
+def call_unanswered(locations: DataFrame, client_factory, table_dir: str, parts: int = 1, **options) -> int:
+    """Call the provider for the locations that no earlier run got an answer for; returns the number of locations called.
+
+    The calls are made in ``parts``, and each part's answers are kept in the table before the next
+    begins, so a run that stops has paid for one part at most in vain.  A location without result counts
+    as answered, one whose call failed doesn't.  ``options`` are those of ``call_provider``; columns of ``locations``
+    that its ``context`` names go to the client.
+    """
+    spark = locations.sparkSession
+    answered = read_answers(spark, table_dir).where("status != 'error'").select("location")
+    todo = stored(locations.dropDuplicates(["location"]).join(answered, "location", "left_anti"), "locations")
+    for part in range(parts):
+        some = todo.where(F.pmod(F.xxhash64("location"), F.lit(parts)) == part)
+        answers = provider.call_provider(some, client_factory, **options)
+        answers.withColumn("called_at", F.current_timestamp()).write.mode("append").parquet(table_dir)
+    return todo.count()
+
+
 # Quarantines ------------------------------------------------------------------------
 
 def write_checked(rows: DataFrame, checks: DataFrame, key: list[str], out_dir: str) -> dict[str, str]:

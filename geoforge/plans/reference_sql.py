@@ -592,3 +592,36 @@ SELECT (SELECT coalesce(max(member_id), 0) FROM members) + row_id + 1, username,
        true, username || '@test.com', true FROM new"""
 
 BY_QUERY["load_generated_members"] = LOADED_MEMBERS
+
+_LOCATION = "address || ', ' || city || ' ' || state || ' ' || zip || ' ' || country"
+
+PROVIDER_GEOCODES = _PARSED_ONLY + f"""
+, asked AS (SELECT line_id, source, line_no, username, {_LOCATION} AS location FROM parsed WHERE n_fields >= 7),
+replied AS (
+  SELECT *, status = 'OK' AND lat IS NOT NULL AND lng IS NOT NULL AS ok FROM provider_replies
+  QUALIFY row_number() OVER (PARTITION BY location ORDER BY reply_id) = 1)
+SELECT location, line_id, source, line_no, username,
+       CASE WHEN r.ok THEN 'ok' WHEN r.status = 'ZERO_RESULTS' THEN 'not_found' ELSE 'error' END AS status, CAST(NULL AS VARCHAR) AS place,
+       CASE WHEN r.ok THEN lat END AS lat, CASE WHEN r.ok THEN lng END AS lng,
+       CASE WHEN r.status IS NULL THEN 'LookupError: no reply recorded' WHEN r.status = 'OK' AND NOT r.ok THEN 'ValueError: answer without coordinates'
+            WHEN r.status NOT IN ('OK', 'ZERO_RESULTS') THEN 'TransientError: ' || r.status END AS error, 1 AS calls
+FROM asked LEFT JOIN replied r USING (location)"""
+
+# Every point against every place.
+NEAREST_ENTRIES = f"""
+WITH places AS (
+  SELECT lat, lng, min(gaz_id) AS gaz_id, arg_min(address, gaz_id) AS address FROM gazetteer
+  WHERE lat BETWEEN -90 AND 90 AND lng BETWEEN -180 AND 180 AND NOT (lat = 0 AND lng = 0) GROUP BY lat, lng),
+calls AS (
+  SELECT DISTINCT call_id, lat, lng FROM provider_log
+  WHERE status = 'OK' AND lat BETWEEN -90 AND 90 AND lng BETWEEN -180 AND 180 AND NOT (lat = 0 AND lng = 0)),
+points AS (SELECT DISTINCT lat, lng FROM calls),
+nearest AS (
+  SELECT p.lat, p.lng, min({{'d': {_haversine('p.lat', 'p.lng', 'g.lat', 'g.lng')}, 'gaz_id': gaz_id, 'address': address}}) AS best
+  FROM points p CROSS JOIN places g GROUP BY p.lat, p.lng)
+SELECT call_id, best.gaz_id, best.address, best.d AS distance_m FROM calls JOIN nearest USING (lat, lng)"""
+
+BY_QUERY |= {
+    "geocode_provider": PROVIDER_GEOCODES,
+    "reverse_geocode": NEAREST_ENTRIES,
+}

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -57,12 +58,12 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return f"{ensure_checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def stored(df: DataFrame, name: str = "table") -> DataFrame:
-    """Write ``df`` once to the shared work folder and read it back.
+def stored(df: DataFrame, name: str = "table", partition_by: Sequence[str] = ()) -> DataFrame:
+    """Write ``df`` once to the shared work folder, in a folder per value of ``partition_by``, and read it back.
 
     Cuts the lineage like a checkpoint, but computes ``df`` only once, keeps columns
     prunable, and survives lost executors because the files are shared.
     """
     path = work_dir(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.partitionBy(*partition_by).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -37,6 +37,10 @@ def provider_log(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "provider_log")
 
 
+def provider_replies(spark: SparkSession, base: str) -> DataFrame:
+    return read_table(spark, base, "provider_replies")
+
+
 def members(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "members")
 

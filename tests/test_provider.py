@@ -65,3 +65,52 @@ def test_geocode_with_provider_joins_back(spark, scratch):
     assert done.count() == 5 and len(open(f"{scratch}/calls").readlines()) == 3
     assert len(out) == 5
     assert sum(1 for r in out if r["status"] == "ok") == 3
+
+
+def test_transient_failures_are_tried_again_after_growing_waits():
+    import pandas as pd
+
+    clock, waits = provider.SimulatedClock(), []
+
+    def sleep(seconds):
+        waits.append(seconds)
+        clock.sleep(seconds)
+
+    # Invented replies: one location fails twice, one always, one has no coordinates in its reply, one no reply.
+    reply = lambda status, lat=None: {"reply_id": 1, "status": status, "lat": lat, "lng": lat, "latency_ms": 100}
+    replies = [[reply("TIMEOUT"), reply("OVER_QUERY_LIMIT"), reply("OK", 1.5)], [reply("TIMEOUT")], [reply("OK")], None, [reply("ZERO_RESULTS")], [reply("REQUEST_DENIED")]]
+    batch = pd.DataFrame({"location": list("abcdef"), "replies": replies})
+    out = pd.concat(provider.lookup_batches(iter([batch]), provider.replaying_client(clock.sleep), 0.05, sleep, tries=3))
+    assert list(out["status"]) == ["ok", "error", "error", "error", "not_found", "error"]
+    assert list(out["calls"]) == [3, 3, 1, 1, 1, 1]
+    assert waits == [0.05, 1.0, 0.05, 2.0, 0.05] * 2 + [0.05] * 4
+    assert abs(clock.seconds - (sum(waits) + 0.1 * 9)) < 1e-9
+
+
+def test_rehearsal_calls_each_location_once_without_waiting(spark, scratch):
+    replies = spark.createDataFrame([(7, "1 A ST, T MA 01001 USA", "OK", 42.0, -71.0, 3_600_000), (3, "2 B ST, T MA 01001 USA", "ZERO_RESULTS", None, None, 3_600_000)],
+                                    "reply_id bigint, location string, status string, lat double, lng double, latency_ms int")
+    clock = provider.SimulatedClock()
+
+    def sleep(seconds):
+        with open(f"{scratch}/pauses", "a") as f:
+            f.write(f"{seconds}\n")
+
+    done = provider.geocode_with_provider(lines_df(spark, LINES), lambda: provider.replaying_client(clock.sleep), sleep=sleep,
+                                          context=provider.replies_by_location(replies)).collect()
+    assert sorted((r.username, r.status, r.lat, r.error) for r in done) == [
+        ("a", "ok", 42.0, None), ("b", "ok", 42.0, None), ("c", "ok", 42.0, None), ("d", "not_found", None, None), ("e", "error", None, "LookupError: no reply recorded")]
+    # One pause for each of three locations.
+    assert [float(x) for x in open(f"{scratch}/pauses")] == [0.05] * 3
+
+
+def test_second_run_calls_only_what_failed(spark, scratch):
+    from geoforge.plans import jobs
+
+    locations = spark.createDataFrame([(x,) for x in ("1 A ST", "1 A ST", "2 B ST", "3 BOOM ST")], "location string")
+    table, calls = f"{scratch}/answers", f"{scratch}/calls"
+    options = {"sleep": lambda s: None}
+    assert jobs.call_unanswered(locations, lambda: fake_client(calls), table, parts=2, **options) == 3
+    assert jobs.call_unanswered(locations, lambda: fake_client(calls), table, **options) == 1
+    assert sorted(open(calls).read().splitlines()) == ["1 A ST", "2 B ST", "3 BOOM ST", "3 BOOM ST"]
+    assert {r.location: r.status for r in jobs.read_answers(spark, table).collect()} == {"1 A ST": "ok", "2 B ST": "not_found", "3 BOOM ST": "error"}
