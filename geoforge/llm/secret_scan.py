@@ -20,6 +20,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from geoforge.llm.tokens import text_chunks
+from geoforge.session import stored
+
 KINDS = ("assign", "access", "hex", "learned")
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.IGNORECASE | re.ASCII)
 ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
@@ -28,6 +31,8 @@ CANDIDATE = re.compile(r"[A-Za-z0-9+/_.=-]{16,}")
 PLACEHOLDER = "[secret removed]"
 # Documents that training looks at, credentials per automaton, and ordinary tokens, at most.
 TRAINING_DOCUMENTS, CREDENTIALS, ORDINARY_TOKENS = 20_000, 1_000, 20_000
+# Longer values are learned in pieces of this length.
+PIECE = 200
 # Confidence of the merge test, and the chance given to a character never seen in a state.
 MERGE_ALPHA, UNSEEN = 0.05, 1e-4
 # A secret is at least so many times likelier as a credential than as an ordinary token.
@@ -43,9 +48,13 @@ def pattern_spans(text: str) -> list[tuple[str, int, int, str]]:
 
 
 def _candidates(text: str, taken: list[tuple]) -> Iterator[re.Match]:
-    """Tokens that could be credentials and touch no span found before."""
+    """Tokens that could be credentials and touch no span found before; ``taken`` is in order of start."""
+    at, reach = 0, 0
     for m in CANDIDATE.finditer(text):
-        if not any(s[1] < m.end() and m.start() < s[2] for s in taken):
+        while at < len(taken) and taken[at][1] < m.end():
+            reach = max(reach, taken[at][2])
+            at += 1
+        if reach <= m.start():
             yield m
 
 
@@ -67,6 +76,7 @@ class Automaton:
                 state = move[0]
             self.ends[state] += 1
         self._generalise()
+        self._forget_merged()
 
     def _total(self, state: int) -> int:
         return self.ends[state] + sum(n for _, n in self.moves[state].values())
@@ -119,6 +129,17 @@ class Automaton:
                 self.moves[s][c][0] = same
                 self._fold(same, tree)
 
+    def _forget_merged(self) -> None:
+        """Keep only states that can be reached; nearly all of the tree's are merged."""
+        number, todo = {0: 0}, [0]
+        for state in todo:
+            for to, _ in self.moves[state].values():
+                if to not in number:
+                    number[to] = len(number)
+                    todo.append(to)
+        self.moves = [{c: [number[to], n] for c, (to, n) in self.moves[s].items()} for s in todo]
+        self.ends = [self.ends[s] for s in todo]
+
     def log_likelihood(self, word: str) -> float:
         """Mean natural logarithm of the chances of a word's characters."""
         state, total = 0, 0.0
@@ -129,24 +150,37 @@ class Automaton:
         return total / max(1, len(word))
 
 
+@dataclass
+class Format:
+    """An automaton of credentials of one kind, their usual score, and how far below it one may lie.
+
+    A score is the mean over a token's characters, so short tokens stray further:
+    ``least`` applies to the distance times the root of the length.
+    """
+
+    automaton: Automaton
+    usual: float = 0.0
+    least: float = -math.inf
+
+
 @dataclass
 class SecretModel:
-    """Automata of credential formats, the characters of ordinary tokens, and the least score of a secret."""
+    """Formats of credentials, and the characters of ordinary tokens."""
 
-    automata: list[Automaton]
+    formats: list[Format]
     ordinary: dict[str, float]
-    least: float
 
-    def score(self, token: str) -> float:
-        usual = sum(self.ordinary.get(c, math.log(UNSEEN)) for c in token) / max(1, len(token))
+    def score(self, token: str, automaton: Automaton) -> float:
+        """How much likelier a token's characters are, in the mean of logarithms, than in ordinary ones."""
+        expected = sum(self.ordinary.get(c, math.log(UNSEEN)) for c in token) / max(1, len(token))
         if token.isdigit():
             # Plain numbers are ordinary, however rare digits are in other tokens.
-            usual = max(usual, -math.log(10))
-        return max((a.log_likelihood(token) for a in self.automata), default=-math.inf) - usual
+            expected = max(expected, -math.log(10))
+        return automaton.log_likelihood(token) - expected
 
     def is_secret(self, token: str) -> bool:
-        score = self.score(token)
-        return score >= self.least and score * len(token) >= math.log(LEAST_RATIO)
+        scores = ((self.score(token, f.automaton), f) for f in self.formats)
+        return any(s * len(token) >= math.log(LEAST_RATIO) and (s - f.usual) * math.sqrt(len(token)) >= f.least for s, f in scores)
 
 
 def _characters(tokens: Iterable[str]) -> dict[str, float]:
@@ -157,43 +191,57 @@ def _characters(tokens: Iterable[str]) -> dict[str, float]:
 
 
 def fit_secret_formats(credentials: dict[str, list[str]], ordinary: list[str]) -> SecretModel:
-    """Infer an automaton per kind, and set the limit where 98% of credentials pass that the automata haven't seen.
+    """Infer an automaton per kind, and set its limit where 98% of credentials pass that it hasn't seen.
 
     ``ordinary`` tokens may hold secrets, however many: those that look like one
     don't count as ordinary, and no share of them moves the limit.
     """
     kinds = [v for _, v in sorted(credentials.items()) if v]
-    model = SecretModel([Automaton(v) for v in kinds], _characters(ordinary), -math.inf)
+    model = SecretModel([Format(Automaton(v)) for v in kinds], _characters(ordinary))
     model.ordinary = _characters(t for t in ordinary if not model.is_secret(t))
-    scores = []
-    for half in (0, 1):
-        # A kind's only credential is scored by its own automaton.
-        other = SecretModel([Automaton(v[1 - half :: 2] or v) for v in kinds], model.ordinary, -math.inf)
-        scores += [other.score(t) for v in kinds for t in v[half::2]]
-    model.least = sorted(scores)[len(scores) // 50] if scores else math.inf
+    for values, found in zip(kinds, model.formats):
+        scores = []
+        for half in (0, 1):
+            # A kind's only credential is scored by its own automaton.
+            other = Automaton(values[1 - half :: 2] or values)
+            scores += [(model.score(t, other), len(t)) for t in values[half::2]]
+        found.usual = sum(s for s, _ in scores) / len(scores)
+        found.least = sorted((s - found.usual) * math.sqrt(n) for s, n in scores)[len(scores) // 50]
     return model
 
 
 def train_secret_formats(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", training_documents: int = TRAINING_DOCUMENTS) -> SecretModel:
-    """Fit on what the fixed patterns find in a bounded sample of documents, drawn by a hash of their ids."""
+    """Fit on what the fixed patterns find in a bounded sample of documents, drawn by a hash of their ids.
+
+    Values of more than ``PIECE`` characters are learned in pieces, each like a value of its own.
+    Null and empty texts teach nothing, repeated rows no more than one; rows without an id aren't drawn.
+    """
     ids = documents.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("id")).distinct().orderBy(F.xxhash64("id"), "id").limit(training_documents)
     texts = documents.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text")).join(F.broadcast(ids), "id").select("text")
 
     def values(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for _, part in _slices(batches, 0):
             found = set()
-            for text in batch.column(0).to_pylist():
+            for text in part.column(0).to_pylist():
                 spans = pattern_spans(text or "")
-                found |= {(s[0], s[3]) for s in spans} | {("ordinary", m[0]) for m in _candidates(text or "", spans)}
+                for kind, value in [(s[0], s[3]) for s in spans] + [("ordinary", m[0]) for m in _candidates(text or "", spans)]:
+                    found |= {(kind, value[k : k + PIECE]) for k in range(0, len(value), PIECE)}
             yield pa.RecordBatch.from_arrays([pa.array([k for k, _ in found], pa.string()), pa.array([v for _, v in found], pa.string())], ["kind", "value"])
 
-    found = texts.mapInArrow(values, "kind string, value string").distinct().where("length(value) <= 200")
+    found = stored(texts.mapInArrow(values, "kind string, value string").distinct(), "tokens")
     drawn: dict[str, list[str]] = {}
     for kind, most in (*((k, CREDENTIALS) for k in KINDS[:3]), ("ordinary", ORDINARY_TOKENS)):
         drawn[kind] = [r.value for r in found.where(F.col("kind") == kind).orderBy(F.xxhash64("value"), "value").limit(most).collect()]
     return fit_secret_formats({k: drawn[k] for k in KINDS[:3]}, drawn["ordinary"])
 
 
+def _slices(batches: Iterator[pa.RecordBatch], place: int) -> Iterator[tuple[pa.RecordBatch, pa.RecordBatch]]:
+    """(batch, part of it) with about a megabyte of text in a part, so that few texts are Python strings at once."""
+    for batch in batches:
+        for start, end, _, _ in text_chunks(batch.column(place)):
+            yield batch, batch.slice(start, end - start)
+
+
 def _all_spans(text: str, model: SecretModel) -> list[tuple[str, int, int]]:
     spans = pattern_spans(text)
     more = [("learned", *m.span()) for m in _candidates(text, spans) if model.is_secret(m[0])]
@@ -207,32 +255,46 @@ def find_secrets(documents: DataFrame, model: SecretModel, id_col: str = "doc_id
     empty texts have none.  Repeated rows are scanned alike.  Other columns are ignored.
     """
     rows = documents.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
-    shared = documents.sparkSession.sparkContext.broadcast(model)
     spans = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [[dict(zip(("kind", "start", "end"), s)) for s in _all_spans(t.as_py() or "", shared.value)] for t in batch.column(1)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, spans)], ["id", "secrets"])
+        for _, part in _slices(batches, 1):
+            found = [[dict(zip(("kind", "start", "end"), s)) for s in _all_spans(t.as_py() or "", model)] for t in part.column(1)]
+            yield pa.RecordBatch.from_arrays([part.column(0), pa.array(found, spans)], ["id", "secrets"])
 
     kind = rows.schema["id"].dataType.simpleString()
     return rows.mapInArrow(scan, f"id {kind}, secrets array<struct<kind:string,start:bigint,end:bigint>>").withColumnRenamed("id", id_col)
 
 
 def redact_secrets(documents: DataFrame, model: SecretModel, text_col: str = "text") -> DataFrame:
-    """``documents`` with a placeholder in each secret's place; all rows and other text stay."""
-    place, shared = documents.columns.index(text_col), documents.sparkSession.sparkContext.broadcast(model)
+    """``documents`` with a placeholder in each secret's place; all rows, columns and other text stay.
+
+    Spans that overlap get one placeholder.  Null and empty texts stay as they are, and
+    repeated rows are changed alike.
+    """
+    place = documents.columns.index(text_col)
 
     def redact(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = []
-            for text in batch.column(place).to_pylist():
-                parts, at = [], 0
-                for _, start, end in _all_spans(text or "", shared.value):
-                    if end > at:
-                        parts += [text[at:start], PLACEHOLDER] if start >= at else []
-                        at = end
-                texts.append("".join([*parts, text[at:]]) if parts else text)
-            yield batch.set_column(place, batch.schema.field(place), pa.array(texts, batch.schema.field(place).type))
+        for batch, part in _slices(batches, place):
+            column, changed = part.column(place), {}
+            for row, value in enumerate(column):
+                text = value.as_py() or ""
+                spans = _all_spans(text, model)
+                if spans:
+                    changed[row] = _without(text, spans)
+            if changed:
+                texts = [changed[row] if row in changed else value.as_py() for row, value in enumerate(column)]
+                part = part.set_column(place, batch.schema.field(place), pa.array(texts, column.type))
+            yield part
 
     return documents.mapInArrow(redact, documents.schema)
+
+
+def _without(text: str, spans: list[tuple[str, int, int]]) -> str:
+    """The text with a placeholder for each run of overlapping spans."""
+    parts, at = [], 0
+    for _, start, end in spans:
+        if end > at:
+            parts += [text[at:start], PLACEHOLDER] if start >= at else []
+            at = end
+    return "".join([*parts, text[at:]])
