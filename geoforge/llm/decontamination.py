@@ -153,18 +153,15 @@ def remove_contamination(documents: DataFrame, benchmark: DataFrame, text_col: s
     def cleaner(windows):
         def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                changed: dict[int, str | None] = {}
-                for a, _, data, borders in text_chunks(batch.column(place)):
-                    found = find_words(data, borders, ALPHANUMERIC)
+                for a, b, data, borders in text_chunks(batch.column(place)):
+                    part, found = batch.slice(a, b - a), find_words(data, borders, ALPHANUMERIC)
                     rows = {int(np.searchsorted(found.first, first, side="right")) - 1 for first, _, _ in windows.value.find(found)}
-                    changed |= {a + r: _cut(data[borders[r] : borders[r + 1]].tobytes(), windows.value) for r in rows}
-                if changed:
-                    texts = batch.column(place).to_pylist()
-                    for row, text in changed.items():
-                        texts[row] = text
-                    keep = pa.array([changed.get(r, "") is not None for r in range(len(texts))])
-                    batch = batch.set_column(place, batch.schema.field(place), pa.array(texts, batch.schema.field(place).type)).filter(keep)
-                yield batch
+                    if rows:
+                        changed = {r: _cut(data[borders[r] : borders[r + 1]].tobytes(), windows.value) for r in rows}
+                        texts = [changed[r] if r in changed else t.as_py() for r, t in enumerate(part.column(place))]
+                        keep = pa.array([changed.get(r, "") is not None for r in range(len(texts))])
+                        part = part.set_column(place, batch.schema.field(place), pa.array(texts, batch.schema.field(place).type)).filter(keep)
+                    yield part
         return clean
 
     for done, windows in _window_sets(benchmark, item_id_col, item_text_col, window, at_once):
