@@ -4,6 +4,10 @@ Every stage takes (session, documents, folder of the tables) and returns
 the documents it leaves; each result is written before the next stage reads it.
 The last stage returns the mix: a row per use of a document, with its output shard and
 place.
+
+Null and empty texts pass all filters, but aren't mixed, as they have no words to take.
+Of equal rows with words, one stays.  Columns that the stages don't
+know are carried along; ``shard``, ``place`` and ``words`` are replaced in the mix.
 """
 
 from __future__ import annotations
