@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import warnings
+from dataclasses import dataclass
 from functools import reduce
 from operator import and_, or_
 
@@ -231,34 +232,68 @@ def fellegi_sunter_em(counts: list[tuple[tuple[int, ...], int]], u: list[float],
     return p, m
 
 
-def duplicate_account_model(members: DataFrame, current: DataFrame) -> DataFrame:
-    """Probability that each candidate pair of accounts belongs to one person.
+@dataclass
+class AccountModel:
+    """Share of pairs that are one person, and how often accounts of one person, or of two, agree on each of ``EVIDENCE``."""
 
-    Candidate pairs come from ``candidate_pairs``, with an agreement
-    pattern over email, first name, last name, address key and ZIP.  The
-    pattern counts (at most 16 rows) are the only data brought to the driver,
+    p_same: float
+    same: list[float]
+    different: list[float]
+
+    def score(self) -> F.Column:
+        """The probability that a pair with the columns ``AGREEMENTS`` is one person."""
+        odds = F.lit(math.log(self.p_same / (1 - self.p_same)))
+        for detail, m, u in zip(EVIDENCE, self.same, self.different):
+            odds = odds + F.when(F.col(f"same_{detail}") == 1, math.log(m / u)).otherwise(math.log((1 - m) / (1 - u)))
+        return 1 / (1 + F.exp(-odds))
+
+
+def fit_account_model(accounts: DataFrame, candidates: DataFrame) -> AccountModel | None:
+    """Fit on ``account_details`` and their ``candidate_pairs``; None without any pair.
+
+    The pattern counts (at most 16 rows) are the only data brought to the driver,
     where EM fits the rates at which accounts of one person agree
     (Fellegi-Sunter); the rates of other pairs are those of random accounts.
-    Pairs are then scored by their pattern.  Output:
-    member_id, candidate_id, the agreements and p_same_person.
     """
-    accounts = stored(account_details(members, current), "accounts")
-    scored = stored(candidate_pairs(accounts), "pairs")
     evidence = [f"same_{c}" for c in EVIDENCE]
-    counts = [(tuple(r[c] for c in evidence), r["n"]) for r in scored.groupBy(*evidence).agg(F.count("*").alias("n")).collect()]
+    counts = [(tuple(r[c] for c in evidence), r["n"]) for r in candidates.groupBy(*evidence).agg(F.count("*").alias("n")).collect()]
     if not counts:
-        return scored.withColumn("p_same_person", F.lit(None).cast("double"))
+        return None
     chance = chance_agreement(accounts)
     u = [max(1e-12, min(1 - 1e-6, chance[c])) for c in EVIDENCE]
     n = accounts.count()
     p, m = fellegi_sunter_em(counts, u, n * (n - 1) / 2)
-    rows = []
-    for g, _ in counts:
-        wm, wu = p, 1 - p
-        for i, gi in enumerate(g):
-            wm *= m[i] if gi else 1 - m[i]
-            wu *= u[i] if gi else 1 - u[i]
-        rows.append((*g, wm / (wm + wu)))
-    spark = members.sparkSession
-    table = spark.createDataFrame(rows, ", ".join(f"{c} int" for c in evidence) + ", p_same_person double")
-    return scored.join(F.broadcast(table), evidence).select("member_id", "candidate_id", *AGREEMENTS, "p_same_person")
+    return AccountModel(p, m, u)
+
+
+def score_account_pairs(pairs: DataFrame, accounts: DataFrame, model: AccountModel) -> DataFrame:
+    """Given ``pairs(member_id, candidate_id)`` with ``AGREEMENTS`` and ``p_same_person``; other columns stay.
+
+    ``accounts`` are the ``account_details`` of all members of the pairs.
+    """
+    a = accounts.select("member_id", *[F.col(c).alias(f"a_{c}") for c in DETAILS])
+    b = accounts.select(F.col("member_id").alias("candidate_id"), *[F.col(c).alias(f"b_{c}") for c in DETAILS])
+    joined = pairs.join(a, "member_id").join(b, "candidate_id")
+    return joined.select(*pairs.columns, *[_agreement(f"a_{c}", f"b_{c}").alias(f"same_{c}") for c in DETAILS]).withColumn("p_same_person", model.score())
+
+
+def precision_and_recall(scored: DataFrame, label: str = "same", least: float = 0.5) -> tuple[float, float]:
+    """How many pairs scored ``least`` or more are one person by their label, and how many of those labelled so are found."""
+    found = F.col("p_same_person") >= least
+    hits, called, real = scored.agg(F.count_if(found & F.col(label)), F.count_if(found), F.count_if(label)).first()
+    return hits / max(1, called), hits / max(1, real)
+
+
+def duplicate_account_model(members: DataFrame, current: DataFrame) -> DataFrame:
+    """Probability that each candidate pair of accounts belongs to one person.
+
+    Candidate pairs come from ``candidate_pairs``, with an agreement
+    pattern over email, first name, last name, address key and ZIP, by which
+    they are scored (see ``fit_account_model``).  Output:
+    member_id, candidate_id, the agreements and p_same_person.
+    """
+    accounts = stored(account_details(members, current), "accounts")
+    pairs = stored(candidate_pairs(accounts), "pairs")
+    model = fit_account_model(accounts, pairs)
+    score = F.lit(None).cast("double") if model is None else model.score()
+    return pairs.select("member_id", "candidate_id", *AGREEMENTS, score.alias("p_same_person"))

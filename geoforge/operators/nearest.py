@@ -1,7 +1,7 @@
 """The nearest of many places to each of many points on the sphere, exactly.
 
 Positions are points of a unit sphere in space, so neither the poles nor the 180th
-meridian are special.  Space is cut into cubes, each of which holds 4 x 4 x 4 smaller
+meridian are special.  Space is cut into cubes, each of which holds 8 x 8 x 8 smaller
 ones, down to a side of 200 m.  A point is first compared with the places in the small cubes
 around it, which settles nearly all.  A point with no place near by looks for the smallest
 cube around it that holds any, and goes down from there: of the smaller cubes, only those
@@ -20,7 +20,7 @@ from geoforge.session import stored
 
 # Side of the smallest cubes, as a share of the Earth's radius.  The largest hold the whole sphere.
 SMALLEST = 200.0 / EARTH_RADIUS_M
-LARGEST_LEVEL = 9
+LARGEST_LEVEL = 6
 # All places within this share of a cube's side lie in few cubes (two on average).
 REACH = 0.25
 # More than rounding can change a distance by, in Earth radii (0.6 mm).
@@ -36,7 +36,7 @@ def _in_space(points: DataFrame) -> DataFrame:
 
 
 def _side(level: Column) -> Column:
-    return F.lit(SMALLEST) * F.pow(F.lit(4.0), level)
+    return F.lit(SMALLEST) * F.pow(F.lit(8.0), level)
 
 
 def _cubes_within(radius: Column, level: Column) -> Column:
@@ -79,30 +79,30 @@ def nearest_places(points: DataFrame, places: DataFrame, keep: list[str]) -> Dat
 def _far_candidates(far: DataFrame, places: DataFrame) -> DataFrame:
     """For points without a place near by, the places that may be the nearest."""
     levels = range(LARGEST_LEVEL + 1)
-    parents = F.array(*[F.struct(F.lit(k).alias("level"), *[F.shiftright(c, 2 * k).alias(c) for c in CUBE]) for k in levels])
+    parents = F.array(*[F.struct(F.lit(k).alias("level"), *[F.shiftright(c, 3 * k).alias(c) for c in CUBE]) for k in levels])
     small = places.groupBy(*CUBE).agg(F.min(F.struct("px", "py", "pz")).alias("place"))
     # Every cube that holds places, with one of them; a folder per level, so that Spark knows how small the upper ones are.
     cubes = stored(small.select("place", F.inline(parents)).groupBy("level", *CUBE).agg(F.min("place").alias("place")), "cubes", ["level"])
 
     reached = far.select("lat", "lng", "x", "y", "z", F.inline(F.flatten(F.array(*[_cubes_within(_side(F.lit(k)) * REACH, F.lit(k)) for k in levels]))))
     first = reached.join(cubes.select("level", *CUBE), ["level", *CUBE]).groupBy("lat", "lng", "x", "y", "z").agg(F.min("level").alias("first"))
-    # A place in that cube is less than two sides away; two levels up, few cubes cover all that is nearer.
+    # A place in that cube is less than two of its sides away; one level up, few cubes cover all that is nearer.
     radius = F.least(F.lit(2.0), 2 * _side(F.col("first")))
-    begun = stored(first.select("lat", "lng", "x", "y", "z", F.inline(_cubes_within(radius, F.least(F.lit(LARGEST_LEVEL), F.col("first") + 2)))), "begun")
+    begun = stored(first.select("lat", "lng", "x", "y", "z", F.inline(_cubes_within(radius, F.least(F.lit(LARGEST_LEVEL), F.col("first") + 1)))), "begun")
 
     point = ["lat", "lng", "x", "y", "z"]
     left = begun.where("false").select(*point, *CUBE)
     for level in range(begun.agg(F.max("level")).first()[0] or 0, 0, -1):
         here = begun.where(F.col("level") == level).select(*point, *CUBE).unionByName(left)
         inner = cubes.where(F.col("level") == level - 1).select(
-            *[F.shiftright(c, 2).alias(c) for c in CUBE], *[F.col(c).alias(f"inner_{c}") for c in CUBE], "place")
-        side = SMALLEST * 4.0 ** (level - 1)
+            *[F.shiftright(c, 3).alias(c) for c in CUBE], *[F.col(c).alias(f"inner_{c}") for c in CUBE], "place")
+        side = SMALLEST * 8.0 ** (level - 1)
         gaps = [F.greatest(F.lit(0.0), F.col(f"inner_{c}") * side - F.col(a), F.col(a) - (F.col(f"inner_{c}") + 1) * side) for c, a in zip(CUBE, "xyz")]
         known = [F.col(f"place.p{a}") - F.col(a) for a in "xyz"]
         least, most = (F.sqrt(sum((g * g for g in d[1:]), d[0] * d[0])) for d in (gaps, known))
-        met = here.join(inner, CUBE).select(*point, *[F.col(f"inner_{c}").alias(c) for c in CUBE], least.alias("least"), most.alias("most"))
-        met = met.withColumn("most", F.min("most").over(Window.partitionBy("lat", "lng")))
-        left = met.where(F.col("least") <= F.col("most") + ROUNDING).select(*point, *CUBE)
+        enough = F.min(most).over(Window.partitionBy("lat", "lng")) + ROUNDING
+        met = here.join(inner, CUBE).select(*point, *[F.col(f"inner_{c}").alias(c) for c in CUBE], (least <= enough).alias("open"))
+        left = met.where("open").drop("open")
     return left.join(places, CUBE)
 
 

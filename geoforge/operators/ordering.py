@@ -71,3 +71,24 @@ def next_in_order(df: DataFrame, group: list[str], order: list[str], values: lis
     tail = tail.select("*", *[F.col("_nf")[v].alias(prefix + v) for v in values])
     cols = df.columns + [prefix + v for v in values]
     return within.filter(~F.col("_last")).select(*cols).unionByName(tail.select(*cols))
+
+
+def last_before(df: DataFrame, group: list[str], order: list[str], value: str, name: str, partitions: int | None = None) -> DataFrame:
+    """Add ``name``: the last value of ``value`` that isn't null among the earlier rows of the same group.
+
+    Equivalent to ``last(value, ignoreNulls)`` over the rows before, without sending a whole group to
+    one task: the pieces of a group that several tasks hold pass on their last values.
+    ``group + order`` must identify a row uniquely.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    placed = df.repartitionByRange(n, *group, *order).withColumn("_pid", F.spark_partition_id()).checkpoint()
+    earlier = Window.partitionBy("_pid", *group).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    within = placed.withColumn(name, F.last(value, ignorenulls=True).over(earlier))
+    # Only the first group of a task can have begun in another one.
+    begun = placed.groupBy("_pid").agg(F.min(F.struct(*group)).alias("_group")).select("_pid", "_group.*")
+    ends = placed.where(F.col(value).isNotNull()).groupBy("_pid", *group).agg(F.max(F.struct(*order, value)).alias("_end"))
+    ends = ends.select(F.col("_pid").alias("_from"), *group, F.col(f"_end.{value}").alias("_value"))
+    carried = begun.join(ends, group).where("_from < _pid").groupBy("_pid", *group).agg(F.max_by("_value", "_from").alias("_carried"))
+    joined = within.join(F.broadcast(carried), ["_pid", *group], "left")
+    return joined.withColumn(name, F.coalesce(name, "_carried")).select(*df.columns, name)

@@ -6,14 +6,19 @@ performs the runs the job is about, and returns the resulting table.
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geoforge.functions.dates import utc_date
+from geoforge.operators.lookup import geocode_table
 from geoforge.plans import jobs
 from geoforge.session import work_dir
 from geoforge.sources import tables as t
 
+RELEASE_TIME = datetime(2026, 6, 1, tzinfo=timezone.utc)
+
 
 def geocode_new_lines(spark: SparkSession, base: str, runs: int = 3) -> DataFrame:
     """Geocode arrivals in ``runs`` successive windows of received_at, then repeat the last run."""
@@ -46,3 +51,12 @@ def export_geocoded_by_date(spark: SparkSession, base: str) -> DataFrame:
     jobs.export_geocoded_by_date(lines, gaz, out)
     jobs.export_geocoded_by_date(lines.filter(utc_date(F.col("exported_at")) >= utc_date(F.lit(middle))), gaz, out)
     return spark.read.parquet(out)
+
+
+def regeocode_after_release(spark: SparkSession, base: str, released_at: datetime = RELEASE_TIME) -> DataFrame:
+    """Geocode all lines with the gazetteer entries known at a time, then apply the later ones; returns the changed lines."""
+    gaz = t.gazetteer(spark, base)
+    old = gaz.where(F.col("updated_at") <= F.lit(released_at))
+    table = work_dir(spark, "geocoded-lines")
+    geocode_table(t.address_lines(spark, base), old).write.parquet(f"{table}/data")
+    return jobs.apply_gazetteer_release(spark, table, old, gaz)

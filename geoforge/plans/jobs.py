@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from geoforge.functions.dates import utc_date
 from geoforge.functions.text import coordinate_text, csv_line
 from geoforge.operators import lookup, provider, synth
+from geoforge.operators.release import release_changes
 from geoforge.session import ensure_checkpoint_dir, stored
 from geoforge.sources.tables import read_parquet_if_exists
 
@@ -106,9 +107,9 @@ def geocode_files(lines: DataFrame, gaz: DataFrame, out_dir: str, on_error: str
 
 def geocode_file(spark: SparkSession, paths, gaz: DataFrame, out_dir: str, on_error: str = "keep") -> dict[str, str]:
     """Geocode headerless address CSV files end to end: read, geocode, write outputs and rejects."""
-    from geoforge.sources.files import read_address_lines
+    from geoforge.sources.files import read_address_records
 
-    return geocode_files(read_address_lines(spark, paths), gaz, out_dir, on_error)
+    return geocode_files(read_address_records(spark, paths), gaz, out_dir, on_error)
 
 
 def member_text(members: DataFrame) -> DataFrame:
@@ -186,7 +187,29 @@ def geocode_new_lines(spark: SparkSession, lines: DataFrame, gaz: DataFrame, cut
 
 
 def read_geocoded_table(spark: SparkSession, table_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{table_dir}/data").select(*GEOCODED_COLUMNS)
+    """The geocoded lines, with the last correction of those that a gazetteer release changed."""
+    data = spark.read.parquet(f"{table_dir}/data").select(*GEOCODED_COLUMNS)
+    corrections = read_parquet_if_exists(spark, f"{table_dir}/corrections")
+    if corrections is None:
+        return data
+    last = corrections.groupBy("line_id").agg(F.max(F.struct("release", "lat", "lng", "status")).alias("_new"))
+    kept = [F.when(F.col("_new").isNull(), F.col(c)).otherwise(F.col(f"_new.{c}")).alias(c) if c in ("lat", "lng", "status") else c for c in GEOCODED_COLUMNS]
+    return data.join(last, "line_id", "left").select(*kept)
+
+
+def apply_gazetteer_release(spark: SparkSession, table_dir: str, old_gaz: DataFrame, new_gaz: DataFrame) -> DataFrame:
+    """Bring a geocoded table up to date after a gazetteer release; returns the lines that changed.
+
+    Only their new results are written, as corrections that readers of the table apply.
+    The same release applied again changes nothing.
+    """
+    changes = stored(release_changes(read_geocoded_table(spark, table_dir), old_gaz, new_gaz), "changes")
+    if not changes.isEmpty():
+        earlier = read_parquet_if_exists(spark, f"{table_dir}/corrections")
+        release = 1 if earlier is None else earlier.agg(F.max("release")).first()[0] + 1
+        new = changes.select("line_id", F.lit(release).cast("bigint").alias("release"), *[F.col(f"new_{c}").alias(c) for c in ("lat", "lng", "status")])
+        new.write.mode("append").parquet(f"{table_dir}/corrections")
+    return changes
 
 
 # Restartable run ----------------------------------------------------------------

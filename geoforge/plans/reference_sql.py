@@ -621,7 +621,16 @@ nearest AS (
   FROM points p CROSS JOIN places g GROUP BY p.lat, p.lng)
 SELECT call_id, best.gaz_id, best.address, best.d AS distance_m FROM calls JOIN nearest USING (lat, lng)"""
 
+# Both results of every line, with the entries known at the release and with all.
+RELEASE_CHANGES = f"""
+WITH old AS ({GEOCODED_LINES.replace("FROM gazetteer", "FROM (FROM gazetteer WHERE updated_at <= '2026-06-01 00:00:00+00'::TIMESTAMPTZ)")}),
+new AS ({GEOCODED_LINES})
+SELECT line_id, old.status AS old_status, old.lat AS old_lat, old.lng AS old_lng, new.status AS new_status, new.lat AS new_lat, new.lng AS new_lng
+FROM old JOIN new USING (line_id)
+WHERE (old.status, old.lat, old.lng) IS DISTINCT FROM (new.status, new.lat, new.lng)"""
+
 BY_QUERY |= {
+    "regeocode_after_release": RELEASE_CHANGES,
     "geocode_provider": PROVIDER_GEOCODES,
     "reverse_geocode": NEAREST_ENTRIES,
 }

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from geoforge.operators.ordering import ordered_row_numbers
 from geoforge.session import ensure_checkpoint_dir
+from geoforge.sources.records import join_quoted_lines
 
 
 def _placed_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
@@ -41,7 +42,18 @@ def read_address_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataF
     received_at the time of reading.  A trailing CR stays part of the line,
     as the parsing operators expect.
     """
-    placed = _placed_lines(spark, paths)
+    return _numbered(_placed_lines(spark, paths))
+
+
+def read_address_records(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+    """Like ``read_address_lines``, but a record whose quoted fields hold line breaks is one row.
+
+    line_no then counts records.  See ``join_quoted_lines`` for quotes that are never closed.
+    """
+    return _numbered(join_quoted_lines(_placed_lines(spark, paths)))
+
+
+def _numbered(placed: DataFrame) -> DataFrame:
     numbered = ordered_row_numbers(placed, ["source"], ["_block", "_mid"], "line_no")
     ids = ordered_row_numbers(numbered, [], ["source", "line_no"], "_id")
     return ids.select(
