@@ -1,28 +1,57 @@
 """Conversations from messages that quote each other, as in mail and forums.
 
-Lines that begin with ``>`` are quotes; as many marks, as many levels.  Quoted lines
-are normalised and hashed, and joined to the first message of the conversation that
-wrote them itself.  A message replies to the one that most of its outermost quotes come from.
-Its own text is what stays without quotes.  All steps are DataFrame operations.
+Lines that begin with ``>`` are quotes; as many marks, as many levels.  A message's
+lines of one level are a passage.  It is known by hashes of its lines, and, since mail programs break
+lines anew, by hashes of runs of its words.  Each hash is joined to the latest earlier message of
+the conversation that wrote it itself.  A message replies to the one that most of its outermost
+quotes come from.  Its own text is what stays without quotes and the lines that announce
+them.  All steps are DataFrame operations.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from geoforge.functions.text import strip_ws
+from geoforge.operators.ordering import last_before
 from geoforge.session import stored
 
+# Words in a run, and neighbouring runs of which the one with the smallest hash is kept: both sides
+# keep the same, so passages with RUN + NEIGHBOURS - 1 words in common always meet.
+RUN, NEIGHBOURS = 5, 6
 _MARKS = r"^((?:[ \t]*>)+)"
+# "Ann wrote:" and the like before a quote, also if the mail program broke the line.
+_ANNOUNCED = (r"(?im)^(?:On [^\n]{0,200}[^.!?:\n]\n)?(?![ \t]*>)[^\n]{0,300}\b(?:wrote|writes|schrieb|escribió|a écrit)\b[^\n:>]{0,100}:[ \t\r]*\n"
+              r"(?=(?:[ \t\r]*\n)?[ \t]*>)")
 
 
 def _level(line: Column) -> Column:
     return F.length(F.regexp_replace(F.regexp_extract(line, _MARKS, 1), r"[ \t]", ""))
 
 
-def _normal(line: Column) -> Column:
-    """A line without quote marks, case, punctuation and white space, so that rewrapped marks and signs don't matter."""
-    return F.lower(F.regexp_replace(F.regexp_replace(line, _MARKS, ""), r"[\s\p{Punct}]+", ""))
+def _let(value: Column, then: Callable[[Column], Column]) -> Column:
+    """``then`` applied to a value that is computed once, however often it is used."""
+    return F.transform(F.array(value), then)[0]
+
+
+def _hashes(lines: Column) -> Column:
+    """(passage, n) of a passage's lines and of some of its runs of words; ``n`` is its weight in characters."""
+    bare = F.transform(lines, lambda x: F.lower(F.regexp_replace(x, _MARKS, "")))
+    whole = F.filter(F.transform(bare, lambda x: F.regexp_replace(x, r"[\s\p{Punct}]+", "")), lambda x: x != "")
+    words = F.filter(F.split(F.array_join(bare, " "), r"[\s\p{Punct}]+"), lambda w: w != "")
+
+    def runs(w: Column) -> Column:
+        return F.when(F.size(w) >= RUN, F.transform(F.sequence(F.lit(1), F.size(w) - RUN + 1), lambda i: F.xxhash64(F.slice(w, i, RUN))))
+
+    def smallest(h: Column) -> Column:
+        return F.array_distinct(F.transform(F.sequence(F.lit(1), F.greatest(F.lit(1), F.size(h) - NEIGHBOURS + 1)), lambda i: F.array_min(F.slice(h, i, NEIGHBOURS))))
+
+    picked = F.coalesce(_let(_let(words, runs), lambda h: F.when(h.isNotNull(), smallest(h))), F.array().cast("array<bigint>"))
+    return F.concat(F.transform(whole, lambda x: F.struct(F.xxhash64(x).alias("passage"), F.length(x).alias("n"))),
+                    F.transform(picked, lambda h: F.struct(h.alias("passage"), F.lit(RUN * NEIGHBOURS).alias("n"))))
 
 
 def link_quotes(messages: DataFrame, conversation_col: str = "conv_id", turn_col: str = "turn", role_col: str = "role", text_col: str = "text") -> DataFrame:
@@ -33,14 +62,18 @@ def link_quotes(messages: DataFrame, conversation_col: str = "conv_id", turn_col
     Quotes of unknown origin are removed all the same.  Null and empty texts quote nothing; messages without conversation or turn
     are threads of their own, with a null thread where the turn is null.  Repeated rows are linked alike.  Other columns are ignored.
     """
-    rows = messages.select(F.col(conversation_col).alias("conv"), F.col(turn_col).alias("turn"), F.col(role_col).alias("role"), F.split(F.col(text_col).cast("string"), "\n").alias("lines"))
-    line = rows.where("conv is not null and turn is not null").select("conv", "turn", F.explode("lines").alias("line"))
-    line = line.select("conv", "turn", _level(F.col("line")).alias("level"), _normal(F.col("line")).alias("normal")).where("normal <> ''")
-    line = stored(line.select("conv", "turn", "level", F.xxhash64("normal").alias("passage"), F.length("normal").alias("n")), "lines")
-
-    # One origin per passage, so a line that everyone writes pairs no messages.
-    origin = line.where("level = 0").groupBy("conv", "passage").agg(F.min("turn").alias("origin"))
-    votes = line.where("level > 0").join(origin, ["conv", "passage"]).where("origin < turn").groupBy("conv", "turn", "level", "origin").agg(F.sum("n").alias("n"))
+    text = F.regexp_replace(F.col(text_col).cast("string"), _ANNOUNCED, "")
+    rows = messages.select(F.col(conversation_col).alias("conv"), F.col(turn_col).alias("turn"), F.col(role_col).alias("role"), F.split(text, "\n").alias("lines"))
+    rows = stored(rows, "messages")
+    levels = rows.where("conv is not null and turn is not null").select("conv", "turn", "lines", F.explode(F.array_distinct(F.transform("lines", _level))).alias("level"))
+    passages = levels.select("conv", "turn", "level", F.filter("lines", lambda x: _level(x) == F.col("level")).alias("lines"))
+    hashes = passages.select("conv", "turn", "level", F.inline(_hashes(F.col("lines"))))
+    # Once per message: did it write the passage itself, and at which level does it quote it?
+    quoted = F.min(F.when(F.col("level") > 0, F.col("level"))).alias("level")
+    once = hashes.groupBy("conv", "passage", "turn").agg(F.max(F.when(F.col("level") == 0, F.col("turn"))).alias("writer"), quoted, F.max("n").alias("n"))
+
+    votes = last_before(once, ["conv", "passage"], ["turn"], "writer", "origin").where("level is not null and origin is not null")
+    votes = votes.groupBy("conv", "turn", "level", "origin").agg(F.sum("n").alias("n"))
     reply = votes.groupBy("conv", "turn").agg(F.max(F.struct(-F.col("level"), "n", "origin")).alias("best")).select("conv", "turn", F.col("best.origin").alias("reply_to"))
 
     # Each round doubles the length of the chains known, so few rounds reach the first message.
@@ -53,7 +86,7 @@ def link_quotes(messages: DataFrame, conversation_col: str = "conv_id", turn_col
         if not chains.where("moved").limit(1).count():
             break
         chains = chains.drop("moved")
-    text = F.trim(F.array_join(F.filter("lines", lambda x: _level(x) == 0), "\n"))
+    own = strip_ws(F.array_join(F.filter("lines", lambda x: _level(x) == 0), "\n"))
     linked = rows.join(reply.join(chains.drop("moved"), ["conv", "turn"]), ["conv", "turn"], "left")
-    return linked.select(F.col("conv").alias(conversation_col), F.col("turn").alias(turn_col), F.col("role").alias(role_col), text.alias(text_col),
+    return linked.select(F.col("conv").alias(conversation_col), F.col("turn").alias(turn_col), F.col("role").alias(role_col), own.alias(text_col),
                          "reply_to", F.coalesce("thread", "turn").alias("thread"), F.coalesce("depth", F.lit(0)).cast("bigint").alias("depth"))
