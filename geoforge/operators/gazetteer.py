@@ -110,3 +110,18 @@ def city_points(gaz: DataFrame) -> DataFrame:
     p = lookup_points(gaz).filter(F.col("rule") == "city")
     return p.select("k_address", F.col("k2").alias("k_city"), F.col("k3").alias("k_state"), "k_country",
                     F.col("_pt").alias("_cp"))
+
+
+def answered_addresses(log: DataFrame) -> DataFrame:
+    """Addresses that the provider answered with: the five keys, the latest point, and the number of answers.
+
+    ``place`` reads 'address, city, state zip, country'; answers of another form are left out.
+    """
+    parts, last = F.split("place", ", "), F.col("_parts")[2]
+    usable = usable_coordinates(F.col("lat"), F.col("lng"))
+    calls = log.where((F.col("status") == "OK") & usable).dropDuplicates(["call_id"]).withColumn("_parts", parts).where(F.size("_parts") == 4)
+    zip_ = F.substring_index(last, " ", -1)
+    fields = {"address": F.col("_parts")[0], "city": F.col("_parts")[1], "state": F.left(last, F.length(last) - F.length(zip_)), "zip": zip_, "country": F.col("_parts")[3]}
+    keyed = with_keys(calls.select("call_id", "requested_at", "lat", "lng", *[c.alias(n) for n, c in fields.items()])).where("k_address != ''")
+    return keyed.groupBy(*KEY_COLUMNS).agg(F.max(F.struct("requested_at", "call_id", "lat", "lng")).alias("_p"), F.count("*").alias("answers")).select(
+        *KEY_COLUMNS, "_p.lat", "_p.lng", "answers")

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from geoforge.functions.keys import KEY_COLUMNS, with_keys
-from geoforge.operators.gazetteer import city_points, usable_gazetteer, zip_points
+from geoforge.operators.gazetteer import answered_addresses, city_points, usable_gazetteer, zip_points
 from geoforge.operators.uploads import LINE_META, parse_lines
 from geoforge.sources.tables import ADDRESS_FIELDS
 
@@ -85,6 +85,13 @@ def geocode_records(records: DataFrame, gaz: DataFrame, id_col: str) -> DataFram
     return m.withColumn("status", F.when(F.col("matched_by").isNotNull(), "ok").otherwise("not_found"))
 
 
+def extend_gazetteer(log: DataFrame, gaz: DataFrame) -> DataFrame:
+    """Addresses from past provider answers that the gazetteer can't resolve, as new entries by their keys."""
+    answered = answered_addresses(log).withColumnsRenamed({"lat": "_lat", "lng": "_lng"})
+    missing = match_keyed(answered.withColumn("_id", F.concat_ws("\u0001", *KEY_COLUMNS)), gaz, "_id").where("matched_by IS NULL")
+    return missing.select(*KEY_COLUMNS, F.col("_lat").alias("lat"), F.col("_lng").alias("lng"), "answers")
+
+
 def geocoded_pool(gaz: DataFrame) -> Callable[[DataFrame], DataFrame]:
     """A step that adds status, lat and lng to an address pool, so that drawn addresses are looked up once."""
     return lambda pool: geocode_records(pool, gaz, "pos").select(*pool.columns, "status", "lat", "lng")

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geoforge.operators import gazetteer as gz
-from geoforge.operators import lookup, members as mem, nearest, provider, repair, reports, sketches, synth, uploads
+from geoforge.operators import coordinates, lookup, members as mem, nearest, provider, repair, reports, sketches, synth, uploads
 from geoforge.operators.models import geocode_failure_model as fit_failure_model
 from geoforge.operators.models import member_location_clusters as cluster_members
 from geoforge.operators.ordering import ordered_row_numbers
@@ -129,6 +129,14 @@ def reverse_geocode(spark: SparkSession, base: str) -> DataFrame:
     return nearest.reverse_geocode(t.provider_log(spark, base), t.gazetteer(spark, base))
 
 
+def extend_gazetteer(spark: SparkSession, base: str) -> DataFrame:
+    return lookup.extend_gazetteer(t.provider_log(spark, base), t.gazetteer(spark, base))
+
+
+def load_member_coordinates(spark: SparkSession, base: str) -> DataFrame:
+    return coordinates.load_member_coordinates(t.address_lines(spark, base), t.gazetteer(spark, base), t.members(spark, base))
+
+
 def distinct_locations(spark: SparkSession, base: str) -> DataFrame:
     return provider.distinct_locations(t.address_lines(spark, base))
 

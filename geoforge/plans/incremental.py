@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geoforge.functions.dates import utc_date
+from geoforge.operators import provider
 from geoforge.operators.lookup import geocode_table
 from geoforge.plans import jobs
 from geoforge.session import work_dir
@@ -60,3 +61,12 @@ def regeocode_after_release(spark: SparkSession, base: str, released_at: datetim
     table = work_dir(spark, "geocoded-lines")
     geocode_table(t.address_lines(spark, base), old).write.parquet(f"{table}/data")
     return jobs.apply_gazetteer_release(spark, table, old, gaz)
+
+
+def refresh_member_coordinates(spark: SparkSession, base: str) -> DataFrame:
+    """Bring all members' coordinates up to date, with calls to a stand-in that gives the provider's recorded replies."""
+    out, clock = work_dir(spark, "member-coordinates"), provider.SimulatedClock()
+    jobs.refresh_member_coordinates(
+        t.address_lines(spark, base), t.gazetteer(spark, base), t.provider_log(spark, base), t.members(spark, base), lambda: provider.replaying_client(clock.sleep), out,
+        context=provider.replies_by_location(t.provider_replies(spark, base)), sleep=clock.sleep, partitions=spark.sparkContext.defaultParallelism)
+    return jobs.read_latest_version(spark, f"{out}/coordinates").select("member_id", "username", "line_id", "lat", "lng", "origin")

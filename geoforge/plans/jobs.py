@@ -15,8 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geoforge.functions.dates import utc_date
+from geoforge.functions.keys import KEY_COLUMNS
 from geoforge.functions.text import coordinate_text, csv_line
-from geoforge.operators import lookup, provider, synth
+from geoforge.operators import coordinates, lookup, provider, synth
+from geoforge.operators.ordering import ordered_row_numbers
 from geoforge.operators.release import release_changes
 from geoforge.session import ensure_checkpoint_dir, stored
 from geoforge.sources.tables import read_parquet_if_exists
@@ -398,3 +400,63 @@ def load_members_job(members: DataFrame, generated: DataFrame, path: str) -> int
     merged = load_generated_members(members, generated).checkpoint()
     commit_version(merged, path)
     return merged.filter("is_new").count()
+
+
+# Members' coordinates -----------------------------------------------------------------------
+
+def write_member_coordinates(points: DataFrame, out_dir: str) -> int:
+    """Put the points of ``with_members`` into a table with one row per member, and usernames without one aside with the reason.
+
+    Members without a new point keep theirs.  Returns the number of rows that are new or
+    changed; the same input again changes, and writes, nothing.
+    """
+    spark, points = points.sparkSession, stored(points, "points")
+    table, quarantine = f"{out_dir}/coordinates", f"{out_dir}/quarantine"
+    new = points.where("reason IS NULL").drop("reason")
+    aside = points.where("reason IS NOT NULL").select("username", "line_id", "reason")
+    earlier = read_latest_version(spark, table)
+    changed = new if earlier is None else new.exceptAll(earlier)
+    count = changed.count()
+    if count or earlier is None:
+        commit_version(new if earlier is None else new.unionByName(earlier.join(new.select("member_id"), "member_id", "left_anti")), table)
+    before = read_latest_version(spark, quarantine)
+    if before is None or not (aside.exceptAll(before).isEmpty() and before.exceptAll(aside).isEmpty()):
+        commit_version(aside, quarantine)
+    return count
+
+
+def refresh_member_coordinates(lines: DataFrame, gaz: DataFrame, log: DataFrame, members: DataFrame, client_factory, out_dir: str,
+                               context: DataFrame | None = None, **options) -> dict[str, int]:
+    """Bring members' coordinates up to date, calling the provider only for locations that gazetteer and log don't resolve.
+
+    Every answer is kept under ``out_dir``, so a second run calls only locations whose call failed.  ``context`` may
+    hold, by location, further columns for the client; ``options`` are those of ``call_unanswered``.  Returns
+    the numbers of lines by origin and without a point, of calls, and of members changed.
+    """
+    spark = lines.sparkSession
+    known = stored(coordinates.known_points(lines, gaz, log), "known-points")
+    requests = known.where("origin IS NULL").select("location").distinct()
+    if context is not None:
+        requests = requests.join(context, "location", "left")
+        options["context"] = [c for c in context.columns if c != "location"]
+    calls = call_unanswered(requests, client_factory, f"{out_dir}/answers", **options)
+    answers = read_answers(spark, f"{out_dir}/answers").where("status = 'ok'").select("location", F.lit("call").alias("_origin"), F.col("lat").alias("_lat"), F.col("lng").alias("_lng"))
+    called = known.where("origin IS NULL").drop("lat", "lng", "origin").join(answers, "location", "left").withColumnsRenamed({"_lat": "lat", "_lng": "lng", "_origin": "origin"})
+    located = stored(known.where("origin IS NOT NULL").unionByName(called), "located-lines")
+    counts = {f"lines_{r.origin or 'unresolved'}": r["count"] for r in located.groupBy("origin").count().collect()}
+    points = coordinates.latest_points(located.where("origin IS NOT NULL"), ["origin"])
+    return {**counts, "calls": calls, "members_changed": write_member_coordinates(coordinates.with_members(points, members), out_dir)}
+
+
+def add_gazetteer_entries(entries: DataFrame, gazetteer_dir: str) -> int:
+    """Append entries given by their keys to a gazetteer table; returns their number.  Existing entries stay as they are.
+
+    Ids continue after the largest one, in the order of the keys.
+    """
+    spark = entries.sparkSession
+    last = spark.read.parquet(gazetteer_dir).agg(F.coalesce(F.max("gaz_id"), F.lit(-1))).first()[0]
+    numbered = ordered_row_numbers(entries, [], KEY_COLUMNS, "_n")
+    names = [F.col(k).alias(k.removeprefix("k_")) for k in KEY_COLUMNS]
+    rows = stored(numbered.select((F.col("_n") + last).alias("gaz_id"), *names, "lat", "lng", F.lit("provider").alias("source"), F.current_timestamp().alias("updated_at")), "entries")
+    rows.write.mode("append").parquet(gazetteer_dir)
+    return rows.count()

@@ -629,7 +629,52 @@ SELECT line_id, old.status AS old_status, old.lat AS old_lat, old.lng AS old_lng
 FROM old JOIN new USING (line_id)
 WHERE (old.status, old.lat, old.lng) IS DISTINCT FROM (new.status, new.lat, new.lng)"""
 
+_HOLDERS = "holders AS (SELECT username, count(*) AS n, min(member_id) AS member_id FROM members GROUP BY username)"
+
+MEMBER_COORDINATES = _PREFIX[:-1] + f""",
+{_HOLDERS},
+last AS (SELECT username, line_id, lat, lng FROM geocoded WHERE status = 'ok'
+         QUALIFY row_number() OVER (PARTITION BY username ORDER BY exported_at DESC, received_at DESC, line_id DESC) = 1)
+SELECT last.username, line_id, lat, lng, CASE WHEN n = 1 THEN member_id END AS member_id,
+       CASE WHEN n IS NULL THEN 'no_member' WHEN n > 1 THEN 'ambiguous' END AS reason
+FROM last LEFT JOIN holders ON holders.username = last.username"""
+
+REFRESHED_COORDINATES = _PREFIX[:-1] + "," + _ANSWERS_CTE + f""",
+{_HOLDERS},
+replied AS (SELECT * FROM provider_replies QUALIFY row_number() OVER (PARTITION BY location ORDER BY reply_id) = 1),
+asked AS (SELECT *, {_LOCATION} AS location FROM geocoded WHERE n_fields >= 7),
+found AS (
+  SELECT a.username, a.line_id, a.exported_at, a.received_at,
+    CASE WHEN a.status = 'ok' THEN 'gazetteer' WHEN o.lat IS NOT NULL AND o.lng IS NOT NULL THEN 'log'
+         WHEN r.status = 'OK' AND r.lat IS NOT NULL AND r.lng IS NOT NULL THEN 'call' END AS origin,
+    CASE origin WHEN 'gazetteer' THEN a.lat WHEN 'log' THEN o.lat WHEN 'call' THEN r.lat END AS lat,
+    CASE origin WHEN 'gazetteer' THEN a.lng WHEN 'log' THEN o.lng WHEN 'call' THEN r.lng END AS lng
+  FROM asked a LEFT JOIN ok_ans o ON o.location = a.location LEFT JOIN replied r ON r.location = a.location)
+SELECT holders.member_id, f.username, line_id, lat, lng, origin FROM found f JOIN holders ON holders.username = f.username AND n = 1
+WHERE origin IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY f.username ORDER BY exported_at DESC, received_at DESC, line_id DESC) = 1"""
+
+# Provider answers by the keys of their address, but for those with a gazetteer match.
+MISSING_ENTRIES = f"""
+WITH {GAZETTEER_CTE},
+split AS (
+  SELECT *, string_split(place, ', ') AS p FROM (SELECT DISTINCT ON (call_id) * FROM provider_log ORDER BY call_id)
+  WHERE status = 'OK' AND lat BETWEEN -90 AND 90 AND lng BETWEEN -180 AND 180 AND NOT (lat = 0 AND lng = 0)),
+named AS (
+  SELECT call_id, requested_at, lat, lng, p[1] AS address, p[2] AS city, regexp_extract(p[3], '^(.*?)([^ ]*)$', 1) AS state,
+    regexp_extract(p[3], '[^ ]*$') AS zip, p[4] AS country FROM split WHERE len(p) = 4),
+keyed AS (SELECT *, {_keys()} FROM named),
+entries AS (
+  SELECT k_address, k_city, k_state, k_zip, k_country, arg_max({{'lat': lat, 'lng': lng}}, (requested_at, call_id)) AS best, count(*) AS answers
+  FROM keyed WHERE k_address <> '' GROUP BY ALL)
+SELECT k_address, k_city, k_state, k_zip, k_country, best.lat AS lat, best.lng AS lng, answers FROM entries e
+WHERE NOT EXISTS (SELECT 1 FROM zp WHERE zp.k_address = e.k_address AND zp.k_zip = e.k_zip AND zp.k_country = e.k_country)
+  AND NOT EXISTS (SELECT 1 FROM cp WHERE cp.k_address = e.k_address AND cp.k_city = e.k_city AND cp.k_state = e.k_state AND cp.k_country = e.k_country)"""
+
 BY_QUERY |= {
+    "load_member_coordinates": MEMBER_COORDINATES,
+    "refresh_member_coordinates": REFRESHED_COORDINATES,
+    "extend_gazetteer": MISSING_ENTRIES,
     "regeocode_after_release": RELEASE_CHANGES,
     "geocode_provider": PROVIDER_GEOCODES,
     "reverse_geocode": NEAREST_ENTRIES,
