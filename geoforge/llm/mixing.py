@@ -26,7 +26,8 @@ WORD = r"[^\x20\x09-\x0D]+"
 WEIGHTS = (5, 2, 1)
 SHARE = 1.5
 MAX_REPEATS = 2
-SHARD_WORDS = 1 << 26
+# Shards at least, and words in one at most.
+SHARDS, SHARD_WORDS = 16, 1 << 26
 BLOCKS_PER_SHARD = 64
 SLICE_DOCUMENTS = 2_000
 # Levels of the tree that run on one row before nodes are spread over tasks.
@@ -96,7 +97,7 @@ def deal_blocks(quotas: DataFrame, depth: int, seed: int = 0) -> DataFrame:
 
 
 def mixing_plan(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", weights: tuple[float, ...] = WEIGHTS,
-                share: float = SHARE, max_repeats: int = MAX_REPEATS, shard_words: int = SHARD_WORDS, seed: int = 0) -> DataFrame:
+                share: float = SHARE, max_repeats: int = MAX_REPEATS, shards: int = SHARDS, shard_words: int = SHARD_WORDS, seed: int = 0) -> DataFrame:
     """One row per document: id, ``digest``, ``source``, ``size``, ``source_size``, ``target``, ``taken``, ``copies``.
 
     ``copies`` lists the document's uses as (shard, place, words): where it goes, and how many
@@ -112,8 +113,9 @@ def mixing_plan(documents: DataFrame, id_col: str = "doc_id", text_col: str = "t
     targets = source_targets(sizes, weights, share, max_repeats)
     targets = stored(targets.withColumn("quota", F.round("target").cast("bigint")), "targets")
     total = targets.agg(F.sum("quota")).first()[0] or 0
-    depth = max(0, (max(1, total) - 1) // shard_words).bit_length()
-    block = max(1, shard_words // BLOCKS_PER_SHARD)
+    # The number of shards is a power of two.
+    depth = max(shards - 1, (max(1, total) - 1) // shard_words).bit_length()
+    block = max(1, total // (BLOCKS_PER_SHARD << depth))
     dealt = deal_blocks(targets.select("rank", F.ceil(F.col("quota") / block).cast("bigint").alias("blocks")), depth, seed)
 
     # Where each document begins in its source's stream: words of earlier slices, then of earlier documents.
@@ -131,10 +133,10 @@ def mixing_plan(documents: DataFrame, id_col: str = "doc_id", text_col: str = "t
         F.greatest(F.lit(0), F.least(F.col("size"), F.col("quota") - F.col("start") - c * F.col("source_size"))).alias("words")))
     begun = begun.withColumn("uses", F.filter(uses, lambda u: u["words"] > 0))
     keep = ["id", "digest", "source", "size", "source_size", "target"]
-    shards = [dealt.select("rank", F.col("block").alias(f"block_{k}"), F.col("shard").alias(f"shard_{k}")) for k in range(max_repeats)]
+    places = [dealt.select("rank", F.col("block").alias(f"block_{k}"), F.col("shard").alias(f"shard_{k}")) for k in range(max_repeats)]
     out = begun
-    for k, shard in enumerate(shards):
-        out = out.withColumn(f"block_{k}", F.floor(F.get("uses", F.lit(k))["at"] / block)).join(shard, ["rank", f"block_{k}"], "left")
+    for k, place in enumerate(places):
+        out = out.withColumn(f"block_{k}", F.floor(F.get("uses", F.lit(k))["at"] / block)).join(place, ["rank", f"block_{k}"], "left")
     copies = F.array(*[F.struct(F.col(f"shard_{k}").alias("shard"), _uniform(F.lit(seed + 1), "id", "digest", F.lit(k)).alias("place"),
                                 F.get("uses", F.lit(k))["words"].alias("words")) for k in range(max_repeats)])
     out = out.withColumn("copies", F.filter(copies, lambda c: c["words"].isNotNull()))
@@ -146,13 +148,24 @@ def mixed_corpus(documents: DataFrame, id_col: str = "doc_id", text_col: str = "
     """The mix itself: a row per use of a document, with its columns and ``shard``, ``place`` and ``words``.
 
     Write it partitioned by ``shard`` and sorted by ``place``.  A text of which only some
-    words are taken ends after them.  Equal rows get equal uses.
+    words are taken ends after them.  Rows that are equal in id, text and source each get their own uses;
+    should they differ in another column, all show the smallest of these rows.
     """
+    key = ["_id", "_source", "_digest"]
     plan = mixing_plan(documents, id_col, text_col, source_col, **options)
-    plan = plan.groupBy(F.col(id_col).alias("_id"), F.col("digest").alias("_digest"), F.col("size").alias("_size")).agg(F.min("copies").alias("_copies")).where("size(_copies) > 0")
+    plan = stored(plan.select(F.col(id_col).alias("_id"), F.col("source").alias("_source"), F.col("digest").alias("_digest"), F.col("size").alias("_size"), F.col("copies").alias("_copies")), "plan")
+    repeated = stored(plan.groupBy(*key).count().where("count > 1").select(*key), "repeated")
     text = F.col(text_col).cast("string")
-    joined = documents.join(plan, F.col(id_col).eqNullSafe(F.col("_id")) & (F.xxhash64(text) == F.col("_digest")))
-    rows = joined.withColumn("_use", F.explode("_copies"))
+    own = F.struct(F.col(id_col).alias("_id"), F.col(source_col).alias("_source"), F.xxhash64(text).alias("_digest"))
+    rows = documents.select(F.struct(*documents.columns).alias("_row"), own.alias("_key")).select("_row", "_key.*")
+
+    def same(other: DataFrame) -> Column:
+        return rows["_id"].eqNullSafe(other["_id"]) & rows["_source"].eqNullSafe(other["_source"]) & (rows["_digest"].eqNullSafe(other["_digest"]))
+
+    one = rows.join(repeated, same(repeated), "left_semi").groupBy(*key).agg(F.min("_row").alias("_row"))
+    rows = rows.join(repeated, same(repeated), "left_anti").unionByName(one)
+    uses = plan.where("size(_copies) > 0").select(*key, "_size", F.explode("_copies").alias("_use"))
+    rows = rows.join(uses, same(uses)).select("_row.*", "_size", "_use")
     words = F.filter(F.split(text, r"[\x20\x09-\x0D]+"), lambda w: w != "")
     part = F.when(F.col("_use.words") < F.col("_size"), F.array_join(F.slice(words, 1, F.col("_use.words").cast("int")), " ")).otherwise(text)
     return rows.select(*[part.alias(c) if c == text_col else F.col(c) for c in documents.columns if c not in ("shard", "place", "words")],

@@ -59,6 +59,27 @@ def test_corpus_has_the_planned_words(spark):
     assert words == {i: n for i, n in plan.items() if n}
 
 
+def test_equal_rows_each_get_their_uses(spark):
+    # The same row five times in one source and twice in another, next to others; "b" is taken in part only.
+    data = [(1, "one two three four five six seven", "a")] * 5 + [(1, "one two three four five six seven", "b")] * 2 + [(i, "x " * 30, "b") for i in range(5, 15)]
+    df = spark.createDataFrame(data, "doc_id bigint, text string, source string")
+    planned, got = {}, {}
+    for r in mixing_plan(df, weights=(5, 1)).collect():
+        planned[r.source] = planned.get(r.source, 0) + r.taken
+    for r in mixed_corpus(df, weights=(5, 1)).collect():
+        assert len(r.text.split()) == r.words
+        got[r.source] = got.get(r.source, 0) + r.words
+    assert got == planned and planned["a"] == 70 and 0 < planned["b"] < 628
+
+
+def test_small_mixes_fill_several_shards(spark):
+    df = spark.createDataFrame([(i, "w " * 40, "ab"[i % 2]) for i in range(600)], "doc_id bigint, text string, source string")
+    words = {}
+    for r in mixed_corpus(df).collect():
+        words[r.shard] = words.get(r.shard, 0) + r.words
+    assert len(words) == 16 and max(words.values()) < 1.5 * min(words.values())
+
+
 def test_blocks_are_dealt_once_and_evenly(spark):
     quotas = {1: 100, 2: 1, 3: 0, 4: 27}
     got = deal_blocks(spark.createDataFrame(list(quotas.items()), "rank bigint, blocks bigint"), 3, seed=2).collect()
