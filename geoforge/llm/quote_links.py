@@ -28,8 +28,11 @@ _ANNOUNCED = (r"(?im)^(?:On [^\n]{0,200}[^.!?:\n]\n)?(?![ \t]*>)[^\n]{0,300}\b(?
               r"(?=(?:[ \t\r]*\n)?[ \t]*>)")
 
 
-def _level(line: Column) -> Column:
-    return F.length(F.regexp_replace(F.regexp_extract(line, _MARKS, 1), r"[ \t]", ""))
+def _leveled(line: Column) -> Column:
+    """A line as its number of quote marks and what follows them."""
+    marks = F.regexp_extract(line, _MARKS, 1)
+    return F.when(line.contains(">"), F.struct(F.length(F.regexp_replace(marks, r"[ \t]", "")).alias("level"), F.substring(line, F.length(marks) + 1, F.length(line)).alias("text"))
+                  ).otherwise(F.struct(F.lit(0).alias("level"), line.alias("text")))
 
 
 def _let(value: Column, then: Callable[[Column], Column]) -> Column:
@@ -39,7 +42,7 @@ def _let(value: Column, then: Callable[[Column], Column]) -> Column:
 
 def _hashes(lines: Column) -> Column:
     """(passage, n) of a passage's lines and of some of its runs of words; ``n`` is its weight in characters."""
-    bare = F.transform(lines, lambda x: F.lower(F.regexp_replace(x, _MARKS, "")))
+    bare = F.transform(lines, lambda x: F.lower(x["text"]))
     whole = F.filter(F.transform(bare, lambda x: F.regexp_replace(x, r"[\s\p{Punct}]+", "")), lambda x: x != "")
     words = F.filter(F.split(F.array_join(bare, " "), r"[\s\p{Punct}]+"), lambda w: w != "")
 
@@ -63,10 +66,10 @@ def link_quotes(messages: DataFrame, conversation_col: str = "conv_id", turn_col
     are threads of their own, with a null thread where the turn is null.  Repeated rows are linked alike.  Other columns are ignored.
     """
     text = F.regexp_replace(F.col(text_col).cast("string"), _ANNOUNCED, "")
-    rows = messages.select(F.col(conversation_col).alias("conv"), F.col(turn_col).alias("turn"), F.col(role_col).alias("role"), F.split(text, "\n").alias("lines"))
+    rows = messages.select(F.col(conversation_col).alias("conv"), F.col(turn_col).alias("turn"), F.col(role_col).alias("role"), F.transform(F.split(text, "\n"), _leveled).alias("lines"))
     rows = stored(rows, "messages")
-    levels = rows.where("conv is not null and turn is not null").select("conv", "turn", "lines", F.explode(F.array_distinct(F.transform("lines", _level))).alias("level"))
-    passages = levels.select("conv", "turn", "level", F.filter("lines", lambda x: _level(x) == F.col("level")).alias("lines"))
+    levels = rows.where("conv is not null and turn is not null").select("conv", "turn", "lines", F.explode(F.array_distinct(F.transform("lines", lambda x: x["level"]))).alias("level"))
+    passages = levels.select("conv", "turn", "level", F.filter("lines", lambda x: x["level"] == F.col("level")).alias("lines"))
     hashes = passages.select("conv", "turn", "level", F.inline(_hashes(F.col("lines"))))
     # Once per message: did it write the passage itself, and at which level does it quote it?
     quoted = F.min(F.when(F.col("level") > 0, F.col("level"))).alias("level")
@@ -76,17 +79,19 @@ def link_quotes(messages: DataFrame, conversation_col: str = "conv_id", turn_col
     votes = votes.groupBy("conv", "turn", "level", "origin").agg(F.sum("n").alias("n"))
     reply = votes.groupBy("conv", "turn").agg(F.max(F.struct(-F.col("level"), "n", "origin")).alias("best")).select("conv", "turn", F.col("best.origin").alias("reply_to"))
 
-    # Each round doubles the length of the chains known, so few rounds reach the first message.
-    chains = stored(reply.select("conv", "turn", F.col("reply_to").alias("thread"), F.lit(1).cast("bigint").alias("depth")), "chains")
-    reply = chains.select("conv", "turn", F.col("thread").alias("reply_to"))
+    # Each round doubles the length of the chains known, so few rounds reach the first message; chains that have reached it rest.
+    moving = stored(reply.select("conv", "turn", F.col("reply_to").alias("thread"), F.lit(1).cast("bigint").alias("depth")), "chains")
+    reply, ended = moving.select("conv", "turn", F.col("thread").alias("reply_to")), None
     while True:
+        chains = moving if ended is None else ended.unionByName(moving)
         further = chains.select("conv", F.col("turn").alias("thread"), F.col("thread").alias("_next"), F.col("depth").alias("_more"))
-        chains = stored(chains.join(further, ["conv", "thread"], "left").select(
+        jumped = stored(moving.join(further, ["conv", "thread"], "left").select(
             "conv", "turn", F.coalesce("_next", "thread").alias("thread"), (F.col("depth") + F.coalesce("_more", F.lit(0))).alias("depth"), F.col("_next").isNotNull().alias("moved")), "chains")
-        if not chains.where("moved").limit(1).count():
+        moving, rested = jumped.where("moved").drop("moved"), jumped.where("NOT moved").drop("moved")
+        ended = rested if ended is None else ended.unionByName(rested)
+        if moving.isEmpty():
             break
-        chains = chains.drop("moved")
-    own = strip_ws(F.array_join(F.filter("lines", lambda x: _level(x) == 0), "\n"))
-    linked = rows.join(reply.join(chains.drop("moved"), ["conv", "turn"]), ["conv", "turn"], "left")
+    own = strip_ws(F.array_join(F.transform(F.filter("lines", lambda x: x["level"] == 0), lambda x: x["text"]), "\n"))
+    linked = rows.join(reply.join(ended, ["conv", "turn"]), ["conv", "turn"], "left")
     return linked.select(F.col("conv").alias(conversation_col), F.col("turn").alias(turn_col), F.col("role").alias(role_col), own.alias(text_col),
                          "reply_to", F.coalesce("thread", "turn").alias("thread"), F.coalesce("depth", F.lit(0)).cast("bigint").alias("depth"))
