@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import json
 import re
+from collections import Counter
 from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression
@@ -76,6 +77,8 @@ LEAST_SHARED = 0.6
 HELD_OUT, LEAST_RIGHT = 5, 0.99
 # Words of licence names that don't tell one from the other.
 COMMON = {"dedication", "domain", "general", "international", "license", "public", "universal", "unported", "v", "version"}
+# Names that are everyday words of another language unless they are in capitals or stand before "license".
+HOMOGRAPHS = {"mit"}
 
 
 def _words(text: Column) -> Column:
@@ -94,7 +97,7 @@ def _grams(text: Column) -> Column:
 
 @dataclass
 class LicenceModel:
-    """Families, their intercepts and each word group's weights, the least chance of a family, templates, and everyday words.
+    """Families, their intercepts and each word group's weights, the least chance of a family, and the templates.
 
     A template is a family, its word groups, and the words that a text must have to mean it.
     """
@@ -104,7 +107,6 @@ class LicenceModel:
     weights: dict[str, list[float]]
     least_chance: float
     templates: list[tuple[str, list[str], list[str]]]
-    everyday: set[str]
 
 
 def train_licences(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", training_documents: int = TRAINING_DOCUMENTS) -> LicenceModel:
@@ -139,7 +141,7 @@ def train_licences(documents: DataFrame, id_col: str = "doc_id", text_col: str =
     names = spark.createDataFrame([(f, t, n) for f, ns in NAMES.items() for n in ns for t in (p.format(n) for p in PHRASES)] +
                                   [(f, t, "") for f, ts in SENTENCES.items() for t in ts], "family string, text string, name string")
     shapes = names.select("family", _grams(F.col("text")).alias("grams"), _words(F.col("name")).alias("name")).collect()
-    return LicenceModel(families, [float(v) for v in model.interceptVector], weights, least, [(r.family, r.grams, sorted(set(r.name) - COMMON)) for r in shapes], everyday)
+    return LicenceModel(families, [float(v) for v in model.interceptVector], weights, least, [(r.family, r.grams, [w for w in dict.fromkeys(r.name) if w not in COMMON]) for r in shapes])
 
 
 def _least_chance(called: list[tuple[float, bool]]) -> float:
@@ -152,6 +154,27 @@ def _least_chance(called: list[tuple[float, bool]]) -> float:
     return min(least, 0.5)
 
 
+def _necessary_words(templates: list[tuple[str, list[str], list[str]]]) -> str:
+    """A pattern for words of which every text that a template can confirm has one; nearly all other text lacks them."""
+    words = set()
+    often = Counter(w for _, _, name in templates for w in name)
+    for _, grams, name in templates:
+        if name:
+            # The whole name must occur; most names share their first word with others.
+            words.add(max(name, key=lambda w: (not w[0].isdigit(), often[w], -name.index(w))))
+            continue
+        # Some word groups may be missing; of the others, one has a word of the list.
+        left = [g for g in grams if not words & set(g.split())]
+        while len(left) >= LEAST_SHARED * len(grams):
+            words.add(min((w for g in left for w in g.split()), key=lambda w: (-len(w), w)))
+            left = [g for g in grams if not words & set(g.split())]
+    # Grouped by first letter, the pattern gives up on most words at once.
+    plain = sorted(words - HOMOGRAPHS)
+    letters = {w[0]: "|".join(re.escape(x[1:]) for x in plain if x[0] == w[0]) for w in plain}
+    either = [f"[{a}{a.upper()}](?i:{rest})" for a, rest in letters.items()] + [f"{w.upper()}|(?i:{w}) [Ll]icen[cs]e" for w in sorted(words & HOMOGRAPHS)]
+    return rf"(?<![\p{{L}}\p{{N}}])(?:{'|'.join(either)})(?![\p{{L}}])"
+
+
 def _variants(text: str) -> list[str]:
     """A template whole, with other words around it, and without its first or last word."""
     words = text.split()
@@ -168,16 +191,8 @@ def find_licences(documents: DataFrame, model: LicenceModel, id_col: str = "doc_
     # Tables as JSON are constants that Spark reads once, whatever their size.
     weights = F.from_json(F.lit(json.dumps(model.weights)), "map<string,array<double>>")
     templates = F.from_json(F.lit(json.dumps([{"family": f, "grams": g, "name": n} for f, g, n in model.templates])), "array<struct<family:string,grams:array<string>,name:array<string>>>")
-    # Every weighted word group has one of these words, so lines without them are unknown and need no sum.
-    rare: set[str] = set()
-    for gram in sorted(model.weights):
-        words = set(gram.split()) - model.everyday
-        if not rare & words:
-            rare.add(max(words, key=lambda w: (len(w), w)))
     listed = F.lit(sorted(model.weights)) if model.weights else F.array().cast("array<string>")
-    # Grouped by first letter, the pattern gives up on most words at once.
-    letters = {w[0]: "|".join(sorted(re.escape(x[1:]) for x in rare if x[0] == w[0])) for w in sorted(rare)}
-    pattern = r"(?<![\p{L}\p{N}])(?:" + "|".join(f"[{re.escape(a)}{re.escape(a.upper())}](?i:{rest})" for a, rest in letters.items()) + ")" if rare else "(?!)"
+    pattern = _necessary_words(model.templates)
 
     # One step after the other, so that no value is computed anew wherever it is used.
     def weigh(x: Column) -> Column:
