@@ -14,7 +14,7 @@ from __future__ import annotations
 import argparse
 import sys
 
-from geoforge.session import local_session
+from geoforge.session import command_session
 
 
 def main(argv: list[str] | None = None) -> int:
@@ -40,7 +40,7 @@ def main(argv: list[str] | None = None) -> int:
     from geoforge.plans import jobs
     from geoforge.sources.files import read_address_pool, read_name_pool
 
-    spark = local_session()
+    spark = command_session()
     if args.command == "geocode":
         gaz = spark.read.parquet(args.gazetteer)
         out = jobs.geocode_file(spark, args.files, gaz, args.out, "stop" if args.stop_on_error else "keep")

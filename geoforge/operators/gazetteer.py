@@ -10,8 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from geoforge.functions.geo import haversine_m, usable_coordinates
+from geoforge.functions.geo import EARTH_RADIUS_M, haversine_m, usable_coordinates
 from geoforge.functions.keys import KEY_COLUMNS, with_keys
+from geoforge.session import stored
 from geoforge.sources.tables import spread
 
 
@@ -56,17 +57,17 @@ def validate_gazetteer(gaz: DataFrame) -> DataFrame:
 def gazetteer_conflicts(gaz: DataFrame, threshold_m: float = 50.0) -> DataFrame:
     """Keys whose distinct usable points lie more than ``threshold_m`` apart.
 
-    The largest distance between two distinct points of a key is computed
-    inside one array expression over that key's distinct points, so no pair
-    rows are ever produced; a key is one street address, whose distinct
-    points are few.
+    Keys whose points all lie in a small rectangle, nearly all of them, are done with after one
+    grouped pass.  For the others the largest distance between two distinct points is computed
+    inside one array expression, so no pair rows are ever produced; a key is one street
+    address, whose distinct points are few.
     """
     pts = usable_gazetteer(gaz).select(*KEY_COLUMNS, "lat", "lng").distinct()
-    per_key = (
-        pts.groupBy(*KEY_COLUMNS)
-        .agg(F.count("*").alias("n_points"), F.collect_list(F.struct("lat", "lng")).alias("_p"))
-        .filter("n_points >= 2")
-    )
+    # No two points are further apart than the sides of their rectangle together.
+    sides = F.radians(F.max("lat") - F.min("lat") + F.max("lng") - F.min("lng")) * EARTH_RADIUS_M
+    wide = pts.groupBy(*KEY_COLUMNS).agg(F.count("*").alias("n_points"), sides.alias("_sides")).filter(F.col("_sides") > threshold_m)
+    wide = stored(wide.drop("_sides"), "wide-keys")
+    per_key = pts.join(wide, KEY_COLUMNS).groupBy(*KEY_COLUMNS, "n_points").agg(F.collect_list(F.struct("lat", "lng")).alias("_p"))
     p = F.col("_p")
     farthest = F.aggregate(
         p,

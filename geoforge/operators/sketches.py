@@ -9,6 +9,7 @@ from geoforge.functions.dates import utc_date
 from geoforge.functions.draws import keep_with_probability
 from geoforge.functions.keys import with_keys
 from geoforge.operators.uploads import filter_blank_rows, location_text, parse_lines, well_formed_lines
+from geoforge.session import stored
 
 # Relative standard deviation asked of HyperLogLog++: 0.5 % keeps a 2 % bound
 # at four standard deviations, with 2^15 registers (32 KiB) per group.
@@ -37,7 +38,7 @@ def heavy_hitter_addresses(lines: DataFrame, min_share: float = 0.01) -> DataFra
     total comes from the same grouped rows, so the table is read once.
     """
     k = with_keys(well_formed_lines(lines, ["line_id"]))
-    counts = k.groupBy("k_address", "k_zip").agg(F.count("*").alias("_n")).cache()
+    counts = stored(k.groupBy("k_address", "k_zip").agg(F.count("*").alias("_n")), "address-counts")
     total = counts.agg(F.sum("_n")).first()[0] or 0
     out = counts.filter(F.col("_n") >= F.lit(min_share * total)) if total else counts.limit(0)
     res = out.select("k_address", "k_zip", (F.col("_n") / F.lit(float(max(total, 1)))).alias("share"))

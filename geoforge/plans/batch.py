@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geoforge.operators import gazetteer as gz
-from geoforge.operators import coordinates, lookup, members as mem, nearest, provider, repair, reports, sketches, synth, uploads
+from geoforge.operators import coordinates, density, lookup, members as mem, nearest, provider, repair, reports, sketches, synth, uploads
 from geoforge.operators.models import geocode_failure_model as fit_failure_model
 from geoforge.operators.models import member_location_clusters as cluster_members
 from geoforge.operators.ordering import ordered_row_numbers
@@ -237,6 +237,12 @@ def household_groups(spark: SparkSession, base: str) -> DataFrame:
     return mem.household_groups(t.address_changes(spark, base), t.members(spark, base))
 
 
+def dense_member_areas(spark: SparkSession, base: str) -> DataFrame:
+    """Areas in which many members live close together, by their geocoded current addresses."""
+    located = mem.geocode_member_addresses(t.address_changes(spark, base), t.members(spark, base), t.gazetteer(spark, base))
+    return density.dense_areas(located.where("status = 'ok'").select("member_id", "lat", "lng"))
+
+
 def member_location_clusters(spark: SparkSession, base: str) -> DataFrame:
     g = mem.geocode_member_addresses(t.address_changes(spark, base), t.members(spark, base), t.gazetteer(spark, base))
     return cluster_members(g)

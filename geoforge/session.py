@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 import uuid
 from collections.abc import Sequence
@@ -34,6 +35,16 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "geofo
     return spark
 
 
+def command_session() -> SparkSession:
+    """The session of a command line: the cluster's if it was started by spark-submit, else a local one."""
+    if "PYSPARK_GATEWAY_PORT" not in os.environ:
+        return local_session()
+    builder = SparkSession.builder
+    for key, value in RECOMMENDED_CONF.items():
+        builder = builder.config(key, value)
+    return builder.getOrCreate()
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Return the session's checkpoint folder, choosing one only in local mode when none is set.
 
