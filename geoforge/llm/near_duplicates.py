@@ -42,8 +42,6 @@ SKETCH_BITS = 256
 # Shares of the pairs at the threshold that may share no band, and that may differ in more sketch bits than allowed.
 # The second leaves a wide margin, as the samples of real texts aren't quite independent.
 BAND_MISSES, SKETCH_MISSES = 1e-6, 1e-13
-# A list of document ids up to this many rows (16 MB) is broadcast; a longer one is joined by shuffling.
-BROADCAST_IDS = 2_000_000
 
 _rng = np.random.default_rng(20240229)
 _FLIP = _rng.integers(0, 1 << 32, SAMPLES, dtype=np.uint32)
@@ -203,9 +201,8 @@ def near_duplicate_groups(documents: DataFrame, id_col: str = "doc_id", text_col
     bands = signed.select("key", F.posexplode("bands").alias("band", "value"))
     met = bands.groupBy("band", "value").agg(F.min("key").alias("low"), F.max("key").alias("high")).where("low <> high")
     mates = stored(bands.join(met, ["band", "value"]).select("key").distinct().join(classes, "key").where("id is not null").select("key", "id"), "mates")
-    wanted = mates.select("id").distinct()
-    if mates.count() <= BROADCAST_IDS:
-        wanted = F.broadcast(wanted)
+    # Stored on their own, the ids have a known size, and Spark chooses how to join them.
+    wanted = stored(mates.select("id").distinct(), "wanted")
     brief = signed.groupBy("key").agg(F.first("n").alias("n"), F.first("sketch").alias("sketch"))
     full = docs.join(wanted, "id").select("text").mapInArrow(_shingle_sets, "key binary, shingles array<bigint>")
     sets = stored(full.join(mates.select("key"), "key").groupBy("key").agg(F.first("shingles").alias("shingles")).join(brief, "key"), "sets")
