@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geoforge.operators import gazetteer as gz
-from geoforge.operators import coordinates, density, lookup, members as mem, nearest, provider, repair, reports, sketches, synth, uploads
+from geoforge.operators import coordinates, density, lookup, members as mem, misplaced, nearest, provider, repair, reports, sketches, synth, uploads
 from geoforge.operators.models import geocode_failure_model as fit_failure_model
 from geoforge.operators.models import member_location_clusters as cluster_members
 from geoforge.operators.ordering import ordered_row_numbers
@@ -89,6 +89,10 @@ def validate_gazetteer(spark: SparkSession, base: str) -> DataFrame:
     return gz.validate_gazetteer(t.gazetteer(spark, base))
 
 
+def misplaced_gazetteer_entries(spark: SparkSession, base: str) -> DataFrame:
+    return misplaced.misplaced_entries(t.gazetteer(spark, base))
+
+
 def gazetteer_conflicts(spark: SparkSession, base: str) -> DataFrame:
     return gz.gazetteer_conflicts(t.gazetteer(spark, base))
 

@@ -18,6 +18,7 @@ from geoforge.functions.dates import utc_date
 from geoforge.functions.keys import KEY_COLUMNS
 from geoforge.functions.text import coordinate_text, csv_line
 from geoforge.operators import coordinates, lookup, provider, synth
+from geoforge.operators.misplaced import misplaced_entries
 from geoforge.operators.ordering import ordered_row_numbers
 from geoforge.operators.release import release_changes
 from geoforge.session import ensure_checkpoint_dir, stored
@@ -342,6 +343,14 @@ def validate_gazetteer_job(gaz: DataFrame, out_dir: str) -> dict[str, str]:
     return write_checked(gaz.dropDuplicates(["gaz_id"]), validate_gazetteer(gaz), ["gaz_id"], out_dir)
 
 
+def set_misplaced_aside(gaz: DataFrame, out_dir: str) -> dict[str, str]:
+    """Split the gazetteer: entries far from the rest of their town go to the quarantine."""
+    gaz = gaz.dropDuplicates(["gaz_id"])
+    far = misplaced_entries(gaz).where("misplaced").select("gaz_id", "misplaced")
+    reason = F.when(F.col("misplaced"), "far from the rest of its town")
+    return write_checked(gaz, gaz.select("gaz_id").join(far, "gaz_id", "left").select("gaz_id", reason.isNull().alias("valid"), reason.alias("reason")), ["gaz_id"], out_dir)
+
+
 def check_member_emails_job(members: DataFrame, out_dir: str) -> dict[str, str]:
     from geoforge.operators.members import member_email_check
 
