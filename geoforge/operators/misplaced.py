@@ -16,8 +16,10 @@ from geoforge.operators.gazetteer import usable_gazetteer
 from geoforge.session import stored
 
 TOWN = ["k_city", "k_state"]
-# A town rests when a round lowers its sum by less than this share and this many Earth radii (6 mm).
-LEAST_GAIN, LEAST_FALL = 1e-6, 1e-9
+# A town rests when a round lowers its sum by less than this share and this many Earth radii (10 cm).
+LEAST_GAIN, LEAST_FALL = 1e-5, 1.6e-8
+# Steps are longer than the plain method's, which approaches the median from one side.
+STRETCH = 1.5
 # Closer than this, an entry counts as being at the centre.
 SAME_PLACE = 1e-12
 
@@ -36,7 +38,7 @@ def _evaluated(points: DataFrame, centres: DataFrame) -> DataFrame:
     pull = F.sqrt(F.col("tx") * F.col("tx") + F.col("ty") * F.col("ty") + F.col("tz") * F.col("tz"))
     sums = sums.withColumn("pull", pull)
     # Entries at the centre hold it back; if they are enough, it is the median.
-    step = F.when(F.col("pull") > F.col("here"), (F.col("pull") - F.col("here")) / F.col("weight")).otherwise(0.0)
+    step = F.when(F.col("pull") > F.col("here"), STRETCH * (F.col("pull") - F.col("here")) / F.col("weight")).otherwise(0.0)
     moved = [F.col(f"c{a}") * F.cos("step") + F.when(F.col("step") > 0, F.col(f"t{a}") / F.col("pull") * F.sin("step")).otherwise(0.0) for a in "xyz"]
     return sums.withColumn("step", step).select(*TOWN, "cx", "cy", "cz", "total", "nearest", *[m.alias(f"n{a}") for a, m in zip("xyz", moved)])
 
