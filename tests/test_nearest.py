@@ -4,7 +4,7 @@ import math
 import random
 
 from geoforge.functions.geo import EARTH_RADIUS_M
-from geoforge.operators.nearest import nearest_places, reverse_geocode
+from geoforge.operators.nearest import WIDEST, _in_space, _own_cube, _smallest_side, nearest_places, reverse_geocode
 
 from helpers import T0, gaz_df
 
@@ -36,6 +36,24 @@ def test_equal_to_all_pairs_anywhere_on_the_sphere(spark):
         assert abs(distance((r.lat, r.lng), places[r.gaz_id]) - least) < 1e-3 and abs(r.distance_m - least) < 1e-3
 
 
+def test_close_places_share_a_cube_with_few_others(spark):
+    rnd = random.Random(9)
+
+    def somewhere():
+        return 42 + rnd.uniform(0, 0.002), -71 + rnd.uniform(0, 0.002)
+
+    rows = [(i, *somewhere()) for i in range(3000)]
+    places = spark.createDataFrame(rows, "gaz_id int, lat double, lng double")
+    side = _smallest_side(_in_space(places))
+    assert side < WIDEST / 4
+    assert max(r["count"] for r in _in_space(places).groupBy(*_own_cube(side).values()).count().collect()) < 60
+    points = [somewhere() for _ in range(100)]
+    found = nearest_places(spark.createDataFrame(points, "lat double, lng double"), places, ["gaz_id"]).collect()
+    assert len(found) == 100
+    for r in found:
+        assert abs(r.distance_m - min(distance((r.lat, r.lng), p[1:]) for p in rows)) < 1e-3
+
+
 def test_one_row_per_call_and_smallest_entry(spark):
     gaz = gaz_df(spark, [("1 A ST", "T", "MA", "01001", "USA", *p) for p in ((42.0, -71.0), (42.0, -71.0), (0.0, 0.0), (None, 3.0), (91.0, 3.0))])
     calls = [(1, "OK", 42.00001, -71.0), (1, "OK", 42.00001, -71.0), (2, "OK", 42.00001, -71.0), (3, "OK", None, None), (4, "TIMEOUT", 42.0, -71.0), (5, "OK", -42.0, 109.0)]
