@@ -16,6 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from geoforge.functions.dates import hours_between
 from geoforge.functions.text import is_blank
 from geoforge.operators import lookup
+from geoforge.operators.gazetteer import stored_lookup_points
 from geoforge.operators.members import CHANGE_FIELDS, normalized_op
 from geoforge.streaming.commits import commit_batch, read_committed
 
@@ -37,14 +38,16 @@ def geocode_upload_stream(lines: DataFrame, gaz: DataFrame, out_dir: str, checkp
     Blank lines are dropped.  Each micro-batch keeps the smallest line_id of
     every file line that no earlier micro-batch has committed, so a re-sent file
     adds nothing; the output itself is the memory, and no stream state grows.
+    The gazetteer is keyed once, when the query starts.
     """
+    points = stored_lookup_points(gaz)
     columns = ["line_id", *[c for c in lines.columns if c != "line_id"]]
 
     def handle(batch: DataFrame, epoch: int) -> None:
         done = read_committed(batch.sparkSession, out_dir, GEOCODED_SCHEMA, before_epoch=epoch)
         first = batch.groupBy("source", "line_no").agg(F.min(F.struct(*columns)).alias("_first")).select("_first.*")
         new = first.join(done.select("source", "line_no"), ["source", "line_no"], "left_anti")
-        commit_batch(lookup.geocode_table(new.select(*lines.columns), gaz), out_dir, epoch)
+        commit_batch(lookup.geocode_table(new.select(*lines.columns), points), out_dir, epoch)
 
     return _start(lines.filter(~is_blank(F.col("line"))), handle, checkpoint, trigger=trigger)
 

@@ -73,3 +73,12 @@ def test_dedupe_gazetteer(spark):
     rows = gz.dedupe_gazetteer(gaz_df(spark, GAZ)).collect()
     main = [r for r in rows if r["k_address"] == "12 MAIN ST"]
     assert len(main) == 1 and (main[0]["lat"], main[0]["n_rows"], main[0]["n_points"]) == (42.4, 2, 2)
+
+
+def test_many_stored_points_are_joined_without_sorting_the_lines(spark, monkeypatch):
+    lines, gaz = lines_df(spark, LINES), gaz_df(spark, GAZ)
+    monkeypatch.setattr(gz, "FEW_POINTS", 0)
+    found = lookup.geocode_table(lines, gz.stored_lookup_points(gaz))
+    assert sorted(map(tuple, found.collect())) == sorted(map(tuple, lookup.geocode_table(lines, gaz).collect()))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan

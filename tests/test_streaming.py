@@ -6,7 +6,7 @@ from datetime import timedelta
 
 from pyspark.sql import functions as F
 
-from geoforge.operators import lookup
+from geoforge.operators import gazetteer, lookup
 from geoforge.operators import members as mem
 from geoforge.streaming import jobs as sj
 
@@ -44,6 +44,18 @@ def test_resent_lines_emitted_once_across_restart(spark, scratch):
     assert got == {("a", 1): (0, "ok"), ("a", 2): (1, "not_found"), ("b", 1): (12, "ok")}
 
 
+def test_micro_batches_share_one_keyed_gazetteer(spark, scratch, monkeypatch):
+    keyed, keys = [], gazetteer.gazetteer_keys
+    monkeypatch.setattr(gazetteer, "gazetteer_keys", lambda gaz: keyed.append(1) or keys(gaz))
+    src, gaz = f"{scratch}/in", gaz_df(spark, [("1 A ST", "T", "MA", "01001", "USA", 42.0, -71.0)])
+    for k in range(2):
+        _drop(spark, src, [_line(k, "a.csv", k, "u,1 A St,,T,MA,01001,USA")], LINE_SCHEMA, k)
+    stream = spark.readStream.schema(LINE_SCHEMA).option("recursiveFileLookup", "true").option("maxFilesPerTrigger", 1).parquet(src)
+    sj.geocode_upload_stream(stream, gaz, f"{scratch}/out", f"{scratch}/ckpt").awaitTermination()
+    assert [r.status for r in sj.read_geocoded_uploads(spark, f"{scratch}/out").collect()] == ["ok", "ok"]
+    assert len(keyed) == 1
+
+
 def test_upload_volume_drops_late_lines(spark, scratch):
     src = f"{scratch}/in"
     os.makedirs(src)
