@@ -18,6 +18,7 @@ from geoforge.functions.dates import utc_date
 from geoforge.functions.keys import KEY_COLUMNS
 from geoforge.functions.text import coordinate_text, csv_line
 from geoforge.operators import coordinates, lookup, provider, synth
+from geoforge.operators.gazetteer import stored_lookup_points
 from geoforge.operators.misplaced import misplaced_entries
 from geoforge.operators.ordering import ordered_row_numbers
 from geoforge.operators.release import release_changes
@@ -235,6 +236,8 @@ def geocode_restartable(lines: DataFrame, gaz: DataFrame, out_dir: str, n_batche
     spark = lines.sparkSession
     committed = set(r["part"] for r in _commits(spark, out_dir).select("part").collect())
     done: list[int] = []
+    if not committed.issuperset(range(n_batches)):
+        gaz = stored_lookup_points(gaz)
     for part in range(n_batches):
         if part in committed:
             continue

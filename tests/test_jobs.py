@@ -2,11 +2,12 @@
 
 import glob
 import os
+from datetime import timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
-from geoforge.operators import lookup
+from geoforge.operators import gazetteer, lookup
 from geoforge.plans import jobs
 
 from helpers import T0, gaz_df, lines_df
@@ -65,8 +66,6 @@ def test_generate_files_bytes(spark, scratch):
 
 
 def test_incremental_runs_cover_each_line_once(spark, scratch):
-    from datetime import timedelta
-
     l1 = lines_df(spark, LINES, received_delay=timedelta(hours=1))
     l2 = lines_df(spark, LINES, source="b.csv", start_id=10, received_delay=timedelta(hours=5))
     lines, g = l1.unionByName(l2), gaz_df(spark, GAZ)
@@ -80,6 +79,24 @@ def test_incremental_runs_cover_each_line_once(spark, scratch):
     assert sorted(map(tuple, table.collect())) == sorted(map(tuple, full.collect()))
 
 
+def test_run_stopped_before_its_record_is_not_doubled(spark, scratch):
+    l1 = lines_df(spark, LINES, source="a.csv")
+    l2 = lines_df(spark, LINES, source="b.csv", start_id=10, received_delay=timedelta(hours=5))
+    lines, g = l1.unionByName(l2), gaz_df(spark, GAZ)
+    jobs.geocode_new_lines(spark, lines, g, T0 + timedelta(hours=2), scratch)
+    lookup.geocode_table(l2.where("line_id < 12"), g).write.mode("append").parquet(f"{scratch}/data")
+    left = lookup.geocode_table(l2.where("line_id >= 12"), g).count()
+    assert jobs.geocode_new_lines(spark, lines, g, T0 + timedelta(hours=6), scratch) == left
+    assert sorted(map(tuple, jobs.read_geocoded_table(spark, scratch).collect())) == sorted(map(tuple, lookup.geocode_table(lines, g).collect()))
+
+
+def test_parts_share_one_keyed_gazetteer(spark, scratch, monkeypatch):
+    keyed, keys = [], gazetteer.gazetteer_keys
+    monkeypatch.setattr(gazetteer, "gazetteer_keys", lambda gaz: keyed.append(1) or keys(gaz))
+    assert len(jobs.geocode_restartable(lines_df(spark, LINES), gaz_df(spark, GAZ), scratch, n_batches=3)) == 3
+    assert len(keyed) == 1
+
+
 def test_restart_after_stop_equals_full_run(spark, scratch):
     srcs = [lines_df(spark, LINES, source=f"s{i}.csv", start_id=10 * i) for i in range(6)]
     lines = srcs[0]
@@ -97,8 +114,6 @@ def test_restart_after_stop_equals_full_run(spark, scratch):
 
 
 def test_export_replaces_only_dates_present(spark, scratch):
-    from datetime import timedelta
-
     day1 = lines_df(spark, LINES)
     day2 = lines_df(spark, LINES, source="d2.csv", start_id=50).withColumn(
         "exported_at", F.col("exported_at") + F.expr("INTERVAL 1 DAY"))
@@ -115,8 +130,6 @@ CHANGE_SCHEMA = ("change_id bigint, member_id bigint, op string, address string,
 
 
 def test_upserting_change_batches_equals_one_merge(spark, scratch):
-    from datetime import timedelta
-
     from geoforge.operators import members as mem
 
     members = spark.createDataFrame([(1,), (2,)], "member_id bigint")
