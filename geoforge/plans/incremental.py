@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from geoforge.functions.dates import utc_date
 from geoforge.operators import provider
+from geoforge.operators.gazetteer import stored_lookup_points
 from geoforge.operators.lookup import geocode_table
 from geoforge.plans import jobs
 from geoforge.session import work_dir
@@ -23,7 +24,7 @@ RELEASE_TIME = datetime(2026, 6, 1, tzinfo=timezone.utc)
 
 def geocode_new_lines(spark: SparkSession, base: str, runs: int = 3) -> DataFrame:
     """Geocode arrivals in ``runs`` successive windows of received_at, then repeat the last run."""
-    lines, gaz = t.address_lines(spark, base), t.gazetteer(spark, base)
+    lines, gaz = t.address_lines(spark, base), stored_lookup_points(t.gazetteer(spark, base))
     table = work_dir(spark, "geocoded-lines")
     cutoffs = list(jobs.run_cutoffs(lines, runs))
     for cutoff in cutoffs + cutoffs[-1:]:
@@ -33,7 +34,7 @@ def geocode_new_lines(spark: SparkSession, base: str, runs: int = 3) -> DataFram
 
 def geocode_restart_after_stop(spark: SparkSession, base: str, parts: int = 4) -> DataFrame:
     """Run the part-committed geocoding job, pause it after half the parts, then resume it."""
-    lines, gaz = t.address_lines(spark, base), t.gazetteer(spark, base)
+    lines, gaz = t.address_lines(spark, base), stored_lookup_points(t.gazetteer(spark, base))
     out = work_dir(spark, "geocoded-restartable")
     jobs.geocode_restartable(lines, gaz, out, parts, stop_after=parts // 2)
     jobs.geocode_restartable(lines, gaz, out, parts)

@@ -179,15 +179,17 @@ def geocode_new_lines(spark: SparkSession, lines: DataFrame, gaz: DataFrame, cut
     window = F.col("received_at") <= F.lit(cutoff)
     if last is not None:
         window = window & (F.col("received_at") > F.lit(last))
-    batch = lookup.geocode_table(lines.filter(window), gaz)
+    lines = lines.filter(window)
     done = read_parquet_if_exists(spark, f"{table_dir}/data")
-    if done is not None:
-        batch = batch.join(done.select("line_id"), "line_id", "left_anti")
-    batch = batch.checkpoint()
-    added = batch.count()
-    batch.write.mode("append").parquet(f"{table_dir}/data")
+    before = 0 if done is None else done.count()
+    if before:
+        # Only a run that stopped before it recorded its cut-off leaves any.
+        left_over = stored(lines.select("line_id").join(done.select("line_id"), "line_id", "left_semi"), "left-over")
+        if not left_over.isEmpty():
+            lines = lines.join(left_over, "line_id", "left_anti")
+    lookup.geocode_table(lines, gaz).write.mode("append").parquet(f"{table_dir}/data")
     spark.createDataFrame([(cutoff,)], "cutoff timestamp").write.mode("append").parquet(f"{table_dir}/_progress")
-    return added
+    return spark.read.parquet(f"{table_dir}/data").count() - before
 
 
 def read_geocoded_table(spark: SparkSession, table_dir: str) -> DataFrame:
