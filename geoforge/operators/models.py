@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from functools import reduce
 from operator import and_, or_
 
-from pyspark.ml import Pipeline
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF, NGram, RegexTokenizer, VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -72,8 +72,8 @@ def _is_held_out(location: F.Column, share: float = 0.2) -> F.Column:
     return F.pmod(draw_hash(7, "holdout", location), F.lit(1000)) < F.lit(int(share * 1000))
 
 
-def _features() -> Pipeline:
-    """Words, word pairs (a street name with its suffix) and character trigrams, hashed, plus shape flags."""
+def location_features(df: DataFrame) -> DataFrame:
+    """Add ``features`` of the location: words, word pairs (a street name with its suffix) and character trigrams, hashed, plus shape flags."""
     words = RegexTokenizer(inputCol="location", outputCol="_words", pattern=r"[\s,]+", toLowercase=True)
     pairs = NGram(n=2, inputCol="_words", outputCol="_pairs")
     chars = RegexTokenizer(inputCol="location", outputCol="_chars", pattern="", toLowercase=False, minTokenLength=1)
@@ -82,8 +82,8 @@ def _features() -> Pipeline:
     tf_p = HashingTF(inputCol="_pairs", outputCol="_fp", numFeatures=1 << 16)
     tf_c = HashingTF(inputCol="_tri", outputCol="_fc", numFeatures=1 << 16)
     assemble = VectorAssembler(inputCols=["_fw", "_fp", "_fc", "_shape"], outputCol="features")
-    lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=100, regParam=0.003)
-    return Pipeline(stages=[words, pairs, chars, trigrams, tf_w, tf_p, tf_c, assemble, lr])
+    stages = PipelineModel([words, pairs, chars, trigrams, tf_w, tf_p, tf_c, assemble])
+    return stages.transform(_with_shape(df)).select(*df.columns, "features").withMetadata("features", {})
 
 
 def _with_shape(df: DataFrame) -> DataFrame:
@@ -107,12 +107,14 @@ def geocode_failure_model(log: DataFrame) -> tuple[DataFrame, DataFrame]:
     held out before fitting.  Scores cover every distinct logged location.
     """
     calls = provider_calls(log).filter(F.col("status").isin("OK", "ZERO_RESULTS"))
-    rows = _with_shape(calls.select("location", (F.col("status") == "ZERO_RESULTS").cast("double").alias("label")))
-    train = rows.filter(~_is_held_out(F.col("location")))
-    model = _features().fit(train)
-    locs = _with_shape(log.select("location").distinct())
+    rows = calls.select("location", (F.col("status") == "ZERO_RESULTS").cast("double").alias("label"))
+    # The assembler's plan names each of 200,000 features, and every task of every training step would
+    # load these names, which takes longer than the step. Rows read from files come without that plan.
+    train = stored(location_features(rows.filter(~_is_held_out(F.col("location")))).select("label", "features"), "features")
+    model = LogisticRegression(featuresCol="features", labelCol="label", maxIter=100, regParam=0.003).fit(train)
+    locs = location_features(log.select("location").distinct())
     scored = model.transform(locs).select("location", vector_to_array("probability")[1].alias("p_no_result"))
-    held = model.transform(rows.filter(_is_held_out(F.col("location")))).select(
+    held = model.transform(location_features(rows.filter(_is_held_out(F.col("location"))))).select(
         "location", "label", vector_to_array("probability")[1].alias("p_no_result")
     )
     return scored, held
