@@ -37,6 +37,8 @@ PIECE = 200
 MERGE_ALPHA, UNSEEN = 0.05, 1e-4
 # A secret is at least so many times likelier as a credential than as an ordinary token.
 LEAST_RATIO = 1_000
+# Distances from the usual score that are chance, even if a format's credentials all score nearly alike.
+CHANCE = 0.1
 KNOWN = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_.=-"
 
 
@@ -206,7 +208,7 @@ def fit_secret_formats(credentials: dict[str, list[str]], ordinary: list[str]) -
             other = Automaton(values[1 - half :: 2] or values)
             scores += [(model.score(t, other), len(t)) for t in values[half::2]]
         found.usual = sum(s for s, _ in scores) / len(scores)
-        found.least = sorted((s - found.usual) * math.sqrt(n) for s, n in scores)[len(scores) // 50]
+        found.least = min(-CHANCE, sorted((s - found.usual) * math.sqrt(n) for s, n in scores)[len(scores) // 50])
     return model
 
 
